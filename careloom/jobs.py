@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.operators import claims as claim_ops
+from careloom.operators import privacy as privacy_ops
+from careloom.operators import quality as quality_ops
+from careloom.operators import roster as roster_ops
 from careloom.sources.tables import read_table
 
 
@@ -56,3 +59,81 @@ def lookup_diagnosis_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rx_claims_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One pharmacy claim per claim id with its lines."""
     return claim_ops.rx_claims_nested(_t(spark, tables_dir, "rx_claim_stage"))
+
+
+# -- member roster and usage reports ----------------------------------------
+
+
+def roster_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct payers of the staged roster with deterministic keys."""
+    return roster_ops.roster_payers(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+def roster_physicians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One practitioner per NPI of the staged roster."""
+    return roster_ops.roster_physicians(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+def standardize_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard demographic codes per roster row."""
+    return roster_ops.standardize_demographics(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+def attribute_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One attributed provider per member from the usage reports."""
+    return roster_ops.attribute_members(_t(spark, tables_dir, "attribution_usage"))
+
+
+# -- data quality -------------------------------------------------------------
+
+
+def check_staged_expectations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expectation report per staged medical-claim batch."""
+    return quality_ops.check_expectations(_t(spark, tables_dir, "medical_claim_stage"), quality_ops.MEDICAL_CLAIM_SUITE)
+
+
+def require_batch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank-key check per staged roster batch."""
+    return quality_ops.require_batch_keys(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+def validate_roster_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-rule errors of the staged roster."""
+    return quality_ops.validate_fields(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+# -- privacy ------------------------------------------------------------------
+
+
+def encrypt_member_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member identifiers and names of staged claims encrypted under fresh tenant keys."""
+    claims = _t(spark, tables_dir, "medical_claim_stage")
+    tenants = [r.tenant_id for r in claims.select("tenant_id").distinct().collect()]
+    keys = privacy_ops.new_tenant_keys(spark, tenants)
+    enc = privacy_ops.encrypt_columns(claims.select("row_id", "tenant_id", *privacy_ops.MEMBER_COLUMNS), keys)
+    return enc
+
+
+def mask_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked tax and plan ids of the staged roster."""
+    return privacy_ops.mask_identifiers(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+def generalize_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generalised roster birth and death dates and ages."""
+    return privacy_ops.generalize_demographics(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+def shift_claim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim dates shifted around the claim start, distances kept."""
+    return privacy_ops.shift_claim_dates(_t(spark, tables_dir, "medical_claim_stage"))
+
+
+def mask_member_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster names, address and phone replaced by placeholders."""
+    return privacy_ops.mask_member_contact(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+def deidentify_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roster with every identifying value masked, generalised or shifted."""
+    return privacy_ops.deidentify_roster(_t(spark, tables_dir, "beneficiary_stage"))
