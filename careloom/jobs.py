@@ -14,6 +14,7 @@ from careloom.operators import claims as claim_ops
 from careloom.operators import privacy as privacy_ops
 from careloom.operators import quality as quality_ops
 from careloom.operators import roster as roster_ops
+from careloom.plans import analytical
 from careloom.sources.tables import read_table
 
 
@@ -137,3 +138,110 @@ def mask_member_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deidentify_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roster with every identifying value masked, generalised or shifted."""
     return privacy_ops.deidentify_roster(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+# -- analytical tables from stored resources ---------------------------------
+
+
+def _resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "fhir_resource")
+
+
+def flatten_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical patient rows, one per patient and contact."""
+    return analytical.flatten_patient(_resources(spark, tables_dir))
+
+
+def flatten_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical encounter rows."""
+    return analytical.flatten_encounter(_resources(spark, tables_dir))
+
+
+def flatten_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical observation rows, one per observation and component."""
+    return analytical.flatten_observation(_resources(spark, tables_dir))
+
+
+def flatten_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical condition rows."""
+    return analytical.flatten_condition(_resources(spark, tables_dir))
+
+
+def flatten_procedure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical procedure rows."""
+    return analytical.flatten_procedure(_resources(spark, tables_dir))
+
+
+def flatten_allergy_intolerance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical allergy rows."""
+    return analytical.flatten_allergy_intolerance(_resources(spark, tables_dir))
+
+
+def flatten_immunization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical immunization rows."""
+    return analytical.flatten_immunization(_resources(spark, tables_dir))
+
+
+def flatten_medication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical medication rows, one per medication and ingredient."""
+    return analytical.flatten_medication(_resources(spark, tables_dir))
+
+
+def flatten_medication_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical prescription rows."""
+    return analytical.flatten_medication_request(_resources(spark, tables_dir))
+
+
+def flatten_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical coverage rows."""
+    return analytical.flatten_coverage(_resources(spark, tables_dir))
+
+
+def flatten_insurance_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical insurance-plan rows."""
+    return analytical.flatten_insurance_plan(_resources(spark, tables_dir))
+
+
+def flatten_medical_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical medical-claim headers."""
+    return analytical.flatten_medical_claim(_resources(spark, tables_dir))
+
+
+def flatten_medical_claim_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical medical-claim lines."""
+    return analytical.flatten_medical_claim_line(_resources(spark, tables_dir))
+
+
+def flatten_rx_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical pharmacy claims."""
+    return analytical.flatten_rx_claim(_resources(spark, tables_dir))
+
+
+def flatten_practice_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organizations routed to the practice and payer tables."""
+    return analytical.flatten_practice_payer(_resources(spark, tables_dir))
+
+
+def flatten_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical facility rows."""
+    return analytical.flatten_facility(_resources(spark, tables_dir))
+
+
+def flatten_payer_practice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payer-practice affiliations, one per practice."""
+    return analytical.flatten_payer_practice(_resources(spark, tables_dir))
+
+
+def flatten_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical provider rows."""
+    return analytical.flatten_provider(_resources(spark, tables_dir))
+
+
+def flatten_provider_practice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical provider-practice rows."""
+    return analytical.flatten_provider_practice(_resources(spark, tables_dir))
+
+
+def flatten_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytical measure rows from calculation events and their reports."""
+    return analytical.flatten_measure(_t(spark, tables_dir, "change_event"), _resources(spark, tables_dir))
