@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.operators import claims as claim_ops
+from careloom.operators import events as event_ops
 from careloom.operators import privacy as privacy_ops
 from careloom.operators import quality as quality_ops
 from careloom.operators import roster as roster_ops
 from careloom.plans import analytical
-from careloom.sources.tables import read_table
+from careloom.operators.upsert import SnapshotTable
+from careloom.session import scratch_path
+from careloom.sources.tables import read_table, stream_source
+from careloom.streaming import change_events as change_streams
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -245,3 +249,34 @@ def flatten_provider_practice(spark: SparkSession, tables_dir: str) -> DataFrame
 def flatten_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analytical measure rows from calculation events and their reports."""
     return analytical.flatten_measure(_t(spark, tables_dir, "change_event"), _resources(spark, tables_dir))
+
+
+# -- change events and streaming refresh --------------------------------------
+
+
+def changed_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct resources named by create or update events."""
+    return event_ops.changed_resources(_t(spark, tables_dir, "change_event"))
+
+
+def route_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the change events through the routing job and read what it wrote."""
+    schema = _t(spark, tables_dir, "change_event").schema
+    run = scratch_path(spark, "route_change_events")
+    events = change_streams.read_event_stream(spark, stream_source(spark, tables_dir, "change_event"), schema)
+    query = change_streams.start_routing(events, f"{run}/routed", f"{run}/checkpoint")
+    query.awaitTermination()
+    return change_streams.read_routed(spark, f"{run}/routed")
+
+
+def refresh_analytical_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the change events into the patient analytical table and read it back."""
+    schema = _t(spark, tables_dir, "change_event").schema
+    resources = _resources(spark, tables_dir)
+    run = scratch_path(spark, "refresh_analytical_tables")
+    spec = analytical.ANALYTICAL_TABLES["patient"]
+    table = SnapshotTable(spark, f"{run}/patient", spec.build(resources).schema)
+    events = change_streams.read_event_stream(spark, stream_source(spark, tables_dir, "change_event"), schema)
+    query = change_streams.start_refresh(events, resources, table, spec.build, spec.resource_type, spec.parent, f"{run}/checkpoint")
+    query.awaitTermination()
+    return table.current().select("patient_id", "contact_index", "member_id", "gender", "birth_month", "practice_id")

@@ -36,3 +36,17 @@ def resources_of(spark: SparkSession, tables_dir: str, resource_type: str) -> Da
     """Stored resources of one type (the filter reaches the Parquet scan)."""
     df = read_table(spark, tables_dir, "fhir_resource")
     return df.filter(df.resource_type == resource_type)
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path to hand to a file stream for table ``name``.
+
+    A table stored as a folder is streamed as the folder; a table stored as
+    one file is streamed through a glob that matches exactly that file.
+    """
+    from careloom.sources import storage
+
+    path = table_path(tables_dir, name)
+    if storage.is_dir(spark, path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
