@@ -18,8 +18,10 @@ from careloom.operators import roster as roster_ops
 from careloom.plans import analytical
 from careloom.operators.upsert import SnapshotTable
 from careloom.session import scratch_path
+from careloom.sources import landing
 from careloom.sources.tables import read_table, stream_source
 from careloom.streaming import change_events as change_streams
+from careloom.streaming import landing as landing_streams
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -280,3 +282,47 @@ def refresh_analytical_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     query = change_streams.start_refresh(events, resources, table, spec.build, spec.resource_type, spec.parent, f"{run}/checkpoint")
     query.awaitTermination()
     return table.current().select("patient_id", "contact_index", "member_id", "gender", "birth_month", "practice_id")
+
+
+# -- landed files ---------------------------------------------------------------
+
+
+def route_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file with tenant, source, format, type, layout and line count."""
+    return landing.route_files(_t(spark, tables_dir, "landing_line"))
+
+
+def stage_crosswalk_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed identifier-crosswalk rows."""
+    return landing.stage_crosswalk(_t(spark, tables_dir, "landing_line"))
+
+
+def stage_hedis_diagnosis_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed quality-program diagnosis rows."""
+    return landing.stage_hedis_diagnosis(_t(spark, tables_dir, "landing_line"))
+
+
+def stage_surgical_history_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed surgical-history rows."""
+    return landing.stage_surgical_history(_t(spark, tables_dir, "landing_line"))
+
+
+def stage_tilde_vital_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed tilde-quoted vital rows."""
+    return landing.stage_tilde_vital(_t(spark, tables_dir, "landing_line"))
+
+
+def stage_practice_roster_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed practice-roster rows with the control-count check."""
+    return landing.stage_practice_roster(_t(spark, tables_dir, "landing_line"))
+
+
+def ingest_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed lines into per-layout staging tables; report rows staged per file."""
+    schema = _t(spark, tables_dir, "landing_line").schema
+    run = scratch_path(spark, "ingest_landing_stream")
+    query = landing_streams.start_ingest(
+        spark, stream_source(spark, tables_dir, "landing_line"), schema, f"{run}/staging", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return landing_streams.staged_summary(spark, f"{run}/staging")
