@@ -9,13 +9,18 @@ DataFrames of the same shape.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from careloom.operators import bundles as bundle_ops
 from careloom.operators import claims as claim_ops
+from careloom.operators import identity as identity_ops
+from careloom.operators import normalize as normalize_ops
 from careloom.operators import events as event_ops
 from careloom.operators import privacy as privacy_ops
 from careloom.operators import quality as quality_ops
 from careloom.operators import roster as roster_ops
 from careloom.plans import analytical
+from careloom.plans import bundles as bundle_plans
 from careloom.operators.upsert import SnapshotTable
 from careloom.session import scratch_path
 from careloom.sources import landing
@@ -326,3 +331,80 @@ def ingest_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return landing_streams.staged_summary(spark, f"{run}/staging")
+
+
+# -- incoming bundles and patient identity ----------------------------------------
+
+
+def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundle_ops.read_bundles(_t(spark, tables_dir, "inbound_bundle"))
+
+
+def read_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming bundles split into one row per entry."""
+    return _entries(spark, tables_dir).drop("tenant_id")
+
+
+def type_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers of incoming patients with type codes."""
+    return bundle_ops.type_identifiers(_entries(spark, tables_dir))
+
+
+def validate_bundle_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required-field errors of every incoming entry."""
+    return bundle_ops.validate_bundle_resources(_entries(spark, tables_dir))
+
+
+def rewrite_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolution of every first-level reference of incoming entries."""
+    return bundle_ops.rewrite_references(_entries(spark, tables_dir))
+
+
+def match_or_create_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored or new id of every incoming patient."""
+    return identity_ops.match_or_create_patients(_entries(spark, tables_dir), _resources(spark, tables_dir))
+
+
+def link_patient_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and incoming patient records grouped into identities."""
+    return identity_ops.link_patient_identities(_entries(spark, tables_dir), _resources(spark, tables_dir))
+
+
+def resolve_claim_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored patient of every staged claim member."""
+    return identity_ops.resolve_claim_members(_t(spark, tables_dir, "medical_claim_stage"), _resources(spark, tables_dir))
+
+
+def resolve_scoped_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored patient of every EHR vital row by record number within its practice."""
+    return identity_ops.resolve_scoped_patients(_t(spark, tables_dir, "vital_feed"), _resources(spark, tables_dir))
+
+
+def complete_race_ethnicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race categories and text of every stored patient."""
+    patients = _resources(spark, tables_dir).filter("resource_type = 'Patient'")
+    return normalize_ops.complete_race_ethnicity(patients)
+
+
+def normalize_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised dates, names, gender, periods and type defaults of incoming entries."""
+    return normalize_ops.normalize_resources(_entries(spark, tables_dir))
+
+
+def assemble_patient_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bundle per stored patient with its resources."""
+    return bundle_plans.assemble_patient_bundles(_resources(spark, tables_dir))
+
+
+def load_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of loading every incoming entry into the resource store."""
+    return bundle_plans.load_bundles(_t(spark, tables_dir, "inbound_bundle"), _resources(spark, tables_dir))
+
+
+def bundle_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded resource ids per bundle and type, appended to a status table."""
+    loaded = bundle_plans.load_bundles(_t(spark, tables_dir, "inbound_bundle"), _resources(spark, tables_dir))
+    status = bundle_plans.bundle_load_status(loaded).withColumn("loaded_ts", F.current_timestamp())
+    path = scratch_path(spark, "bundle_load_status")
+    status.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
