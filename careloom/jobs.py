@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from careloom.operators import bundles as bundle_ops
 from careloom.operators import claims as claim_ops
 from careloom.operators import identity as identity_ops
+from careloom.operators import messages as message_ops
 from careloom.operators import normalize as normalize_ops
 from careloom.operators import events as event_ops
 from careloom.operators import privacy as privacy_ops
@@ -408,3 +409,50 @@ def bundle_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "bundle_load_status")
     status.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# -- HL7 and X12 messages ---------------------------------------------------------
+
+
+def _hl7(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return message_ops.hl7_segments(_t(spark, tables_dir, "inbound_message"))
+
+
+def hl7_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered messages and segments of HL7 files."""
+    return _hl7(spark, tables_dir).drop("component_sep", "repetition_sep")
+
+
+def hl7_admission_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One encounter per HL7 admission message."""
+    return message_ops.hl7_admission_encounters(_hl7(spark, tables_dir))
+
+
+def hl7_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One result per OBX of HL7 result messages."""
+    return message_ops.hl7_results(_hl7(spark, tables_dir))
+
+
+def hl7_vaccinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One immunization per RXA of HL7 vaccination messages."""
+    return message_ops.hl7_vaccinations(_hl7(spark, tables_dir))
+
+
+def hl7_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sending facilities of HL7 files per tenant."""
+    return message_ops.hl7_senders(_hl7(spark, tables_dir), _t(spark, tables_dir, "inbound_message"))
+
+
+def lab_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient, encounter and test: first test time, last result time and results."""
+    return message_ops.lab_panels(_hl7(spark, tables_dir))
+
+
+def x12_claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service lines of 837 professional claims with their loop context."""
+    return message_ops.x12_claim_lines(message_ops.x12_segments(_t(spark, tables_dir, "inbound_message")))
+
+
+def x12_claim_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ordered diagnoses of each 837 claim."""
+    return message_ops.x12_claim_diagnoses(message_ops.x12_segments(_t(spark, tables_dir, "inbound_message")))
