@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.operators import bundles as bundle_ops
+from careloom.operators import cda as cda_ops
 from careloom.operators import claims as claim_ops
 from careloom.operators import identity as identity_ops
 from careloom.operators import messages as message_ops
@@ -20,6 +21,7 @@ from careloom.operators import events as event_ops
 from careloom.operators import privacy as privacy_ops
 from careloom.operators import quality as quality_ops
 from careloom.operators import roster as roster_ops
+from careloom.operators import vitals as vital_ops
 from careloom.plans import analytical
 from careloom.plans import bundles as bundle_plans
 from careloom.operators.upsert import SnapshotTable
@@ -456,3 +458,33 @@ def x12_claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def x12_claim_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ordered diagnoses of each 837 claim."""
     return message_ops.x12_claim_diagnoses(message_ops.x12_segments(_t(spark, tables_dir, "inbound_message")))
+
+
+# -- C-CDA documents and EHR vitals -------------------------------------------------
+
+
+def cda_section_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coded entries of C-CDA documents by section."""
+    return cda_ops.cda_section_entries(_t(spark, tables_dir, "inbound_message")).drop("tenant_id")
+
+
+def cda_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated resources built from C-CDA documents."""
+    return cda_ops.cda_to_resources(_t(spark, tables_dir, "inbound_message"))
+
+
+def standardize_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coded numeric components of free-text vital values."""
+    return vital_ops.standardize_vitals(_t(spark, tables_dir, "vital_feed"))
+
+
+def code_vitals_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vital-name codes from the code table."""
+    return vital_ops.code_vitals_by_name(_t(spark, tables_dir, "vital_feed"), _t(spark, tables_dir, "value_set"))
+
+
+def vitals_to_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation resources for EHR vitals matched to stored patients."""
+    vitals = _t(spark, tables_dir, "vital_feed")
+    patients = identity_ops.resolve_scoped_patients(vitals, _resources(spark, tables_dir))
+    return vital_ops.vitals_to_observations(vitals, patients)
