@@ -24,6 +24,7 @@ from careloom.operators import roster as roster_ops
 from careloom.operators import vitals as vital_ops
 from careloom.plans import analytical
 from careloom.plans import bundles as bundle_plans
+from careloom.plans import feeds
 from careloom.operators.upsert import SnapshotTable
 from careloom.session import scratch_path
 from careloom.sources import landing
@@ -488,3 +489,73 @@ def vitals_to_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     vitals = _t(spark, tables_dir, "vital_feed")
     patients = identity_ops.resolve_scoped_patients(vitals, _resources(spark, tables_dir))
     return vital_ops.vitals_to_observations(vitals, patients)
+
+
+# -- staged feeds to resources ------------------------------------------------------
+
+
+def medical_claim_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bundle of linked resources per staged medical claim."""
+    return feeds.bundles_of(feeds.medical_claim_resources(_t(spark, tables_dir, "medical_claim_stage")))
+
+
+def rx_claim_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked medication, request, claim and response resources of staged pharmacy claims."""
+    return feeds.rx_claim_resources(_t(spark, tables_dir, "rx_claim_stage"))
+
+
+def member_roster_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payer, practitioner, patient and coverage resources of the staged roster."""
+    return feeds.member_roster_resources(_t(spark, tables_dir, "beneficiary_stage"))
+
+
+def hl7_admissions_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked patient, encounter, practitioner and condition resources of HL7 admissions."""
+    return feeds.hl7_admission_resources(_t(spark, tables_dir, "inbound_message"))
+
+
+def x12_claims_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked claim, patient and payer resources of 837 files."""
+    return feeds.x12_claim_resources(_t(spark, tables_dir, "inbound_message"))
+
+
+def cclf_claims_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients with current and previous identifiers from landed shared-savings crosswalk files."""
+    return feeds.crosswalk_patient_resources(landing.stage_crosswalk(_t(spark, tables_dir, "landing_line")))
+
+
+def quality_program_feeds_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients and conditions from landed quality-program diagnosis files."""
+    return feeds.hedis_diagnosis_resources(landing.stage_hedis_diagnosis(_t(spark, tables_dir, "landing_line")))
+
+
+def ehr_feeds_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vital observations and surgical-history procedures from EHR feeds."""
+    vitals = _t(spark, tables_dir, "vital_feed")
+    scoped = vitals.select("row_id", F.lit(None).cast("string").alias("_p"), "tenant_id", "apuid", "patient_id")
+    patients = scoped.select("row_id", identity_ops_patient_id().alias("patient_resource_id"))
+    obs = feeds.vital_observation_resources(vitals, vital_ops.vitals_to_observations(vitals, patients))
+    procs = feeds.surgical_history_resources(landing.stage_surgical_history(_t(spark, tables_dir, "landing_line")))
+    return obs.unionByName(procs)
+
+
+def identity_ops_patient_id():
+    """Practice-scoped patient id of an EHR row (tenant, practice, record number)."""
+    from careloom.functions.keys import natural_id
+
+    return natural_id("Patient", F.col("tenant_id"), F.col("apuid"), F.col("patient_id"))
+
+
+def migrate_legacy_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy resource exports checked and carried into the store; rejects flagged."""
+    resources = _resources(spark, tables_dir)
+    return feeds.migrate_records(resources, resources)
+
+
+def claims_to_analytical_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged claims through resources and load into the claim-line analytical table."""
+    built = feeds.medical_claim_resources(_t(spark, tables_dir, "medical_claim_stage"))
+    store = feeds.load_resources(_resources(spark, tables_dir), built, "2026-01-01 00:00:00")
+    claims = built.filter(F.col("resource_type") == "Claim").select("resource_id")
+    loaded = store.join(claims, "resource_id", "left_semi")
+    return analytical.flatten_medical_claim_line(loaded)
