@@ -123,11 +123,9 @@ def validate_roster_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encrypt_member_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member identifiers and names of staged claims encrypted under fresh tenant keys."""
-    claims = _t(spark, tables_dir, "medical_claim_stage")
-    tenants = [r.tenant_id for r in claims.select("tenant_id").distinct().collect()]
-    keys = privacy_ops.new_tenant_keys(spark, tenants)
-    enc = privacy_ops.encrypt_columns(claims.select("row_id", "tenant_id", *privacy_ops.MEMBER_COLUMNS), keys)
-    return enc
+    claims = _t(spark, tables_dir, "medical_claim_stage").select("row_id", "tenant_id", *privacy_ops.MEMBER_COLUMNS)
+    keys = privacy_ops.generate_tenant_keys(claims)
+    return privacy_ops.encrypt_columns(claims, keys)
 
 
 def mask_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,6 @@ from careloom.functions.keys import stable_id
 from careloom.operators.bundles import ENTRY_KEY, identifiers_of, type_identifiers
 from careloom.session import checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _trimmed_key(tenant, type_code, system, value):
     return F.struct(
@@ -49,19 +47,26 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
     """Component of every node in the graph where nodes sharing a key are linked.
 
     Returns (node, component) with component = the smallest node of the
-    group.  Labels only decrease, so the loop stops when a round changes none.
+    group.  Each round hooks every node to the smallest label among the keys
+    it shares, then jumps every label to its own label (so chains shorten
+    geometrically).  Labels only decrease and are node ids, so the loop ends
+    exactly when a round changes nothing; there is no round limit.
     """
     spark = memberships.sparkSession
     checkpoint_dir(spark)
     edges = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = edges.join(key_labels, "key").groupBy("node").agg(F.min("klabel").alias("plabel"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"), (F.col("plabel") < F.col("label")).alias("changed")
+        hooked = labels.join(proposed, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+        )
+        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = hooked.join(parent, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
         )
-        updated = updated.checkpoint()
+        updated = jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
         changed = updated.filter("changed").limit(1).count()
         labels = updated.drop("changed")
         if changed == 0:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from careloom.functions.dates import parse_date
+from careloom.functions.joins import broadcast_if_small
+from careloom.session import checkpoint_dir
 
 # Member columns of staged claims that are encrypted per field.
 MEMBER_COLUMNS = ["member_id", "member_mbi", "member_ssn", "member_last_name", "member_first_name"]
@@ -36,14 +38,31 @@ def new_tenant_keys(spark: SparkSession, tenants) -> DataFrame:
     return tenant_keys(spark, {t: secrets.token_bytes(32) for t in tenants})
 
 
+def _fresh_keys(batches):
+    for pdf in batches:
+        yield pdf.assign(key=[secrets.token_bytes(32) for _ in range(len(pdf))])
+
+
+def generate_tenant_keys(df: DataFrame) -> DataFrame:
+    """A fresh random 256-bit key for every tenant of ``df``.
+
+    Keys are drawn on the executors from the operating system's secure
+    random source, so they appear in no query text or plan, and the key table
+    is checkpointed so a retried task can never see a different key.
+    """
+    checkpoint_dir(df.sparkSession)
+    tenants = df.select("tenant_id").distinct()
+    return tenants.mapInPandas(_fresh_keys, KEY_SCHEMA).checkpoint()
+
+
 def encrypt_columns(df: DataFrame, keys: DataFrame, columns=MEMBER_COLUMNS, mode: str = "GCM") -> DataFrame:
     """Replace ``columns`` by hex text of their AES encryption under the row's tenant key.
 
     GCM (random IV) is the default; ECB is accepted for compatibility with
     stores that need equal values to encrypt alike.  NULL stays NULL.  The key
-    table is broadcast: it has one row per tenant.
+    table has one row per tenant and is broadcast once its size is checked.
     """
-    joined = df.join(F.broadcast(keys.withColumnRenamed("key", "_key")), "tenant_id", "left")
+    joined = df.join(broadcast_if_small(keys.withColumnRenamed("key", "_key")), "tenant_id", "left")
     padding = "DEFAULT" if mode == "GCM" else "PKCS"
     enc = {c: F.hex(F.aes_encrypt(F.col(c).cast("string"), F.col("_key"), F.lit(mode), F.lit(padding))) for c in columns}
     return joined.withColumns(enc).drop("_key").select(*df.columns)
@@ -51,7 +70,7 @@ def encrypt_columns(df: DataFrame, keys: DataFrame, columns=MEMBER_COLUMNS, mode
 
 def decrypt_columns(df: DataFrame, keys: DataFrame, columns=MEMBER_COLUMNS, mode: str = "GCM") -> DataFrame:
     """Inverse of :func:`encrypt_columns`; text that does not decrypt gives NULL."""
-    joined = df.join(F.broadcast(keys.withColumnRenamed("key", "_key")), "tenant_id", "left")
+    joined = df.join(broadcast_if_small(keys.withColumnRenamed("key", "_key")), "tenant_id", "left")
     padding = "DEFAULT" if mode == "GCM" else "PKCS"
     dec = {
         c: F.try_aes_decrypt(F.unhex(F.col(c)), F.col("_key"), F.lit(mode), F.lit(padding)).cast("string") for c in columns

@@ -105,3 +105,16 @@ def test_loading_twice_creates_nothing_new(spark, odd):
     again = bundle_plans.load_bundles(bundles_df, store)
     assert again.filter("action = 'created'").count() == 0
     assert again.filter("action = 'rejected'").count() == loaded.filter("action = 'rejected'").count()
+
+
+def test_long_chain_converges_to_one_component(spark):
+    # Made-up records: record i shares key i with record i + 1, a chain far
+    # longer than any fixed number of label-propagation rounds.
+    n = 150
+    rows = [(f"r{i:04d}", f"k{i}") for i in range(n)] + [(f"r{i + 1:04d}", f"k{i}") for i in range(n - 1)]
+    rows += [("s1", "q"), ("s2", "q"), ("alone", "w")]
+    df = spark.createDataFrame(rows, "node string, key string")
+    out = {r.node: r.component for r in identity.connected_components(df).collect()}
+    assert {out[f"r{i:04d}"] for i in range(n)} == {"r0000"}
+    assert out["s1"] == out["s2"] == "s1"
+    assert out["alone"] == "alone"

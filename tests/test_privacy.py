@@ -10,8 +10,8 @@ from careloom.sources.tables import read_table
 
 def test_decrypt_inverts_encrypt(spark, odd):
     claims = read_table(spark, odd, "medical_claim_stage").select("row_id", "tenant_id", *privacy.MEMBER_COLUMNS)
-    tenants = [r.tenant_id for r in claims.select("tenant_id").distinct().collect()]
-    keys = privacy.new_tenant_keys(spark, tenants)
+    keys = privacy.generate_tenant_keys(claims)
+    assert keys.count() == claims.select("tenant_id").distinct().count()
     enc = privacy.encrypt_columns(claims, keys)
     back = privacy.decrypt_columns(enc, keys)
     diff = back.exceptAll(claims).count() + claims.exceptAll(back).count()
