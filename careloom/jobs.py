@@ -26,7 +26,7 @@ from careloom.plans import analytical
 from careloom.plans import bundles as bundle_plans
 from careloom.plans import feeds
 from careloom.operators.upsert import SnapshotTable
-from careloom.session import scratch_path
+from careloom.session import checkpoint_dir, scratch_path
 from careloom.sources import landing
 from careloom.sources.tables import read_table, stream_source
 from careloom.streaming import change_events as change_streams
@@ -551,8 +551,14 @@ def migrate_legacy_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def claims_to_analytical_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged claims through resources and load into the claim-line analytical table."""
-    built = feeds.medical_claim_resources(_t(spark, tables_dir, "medical_claim_stage"))
+    """Staged claims through resources and load into the claim-line analytical table.
+
+    The built resources are the hand-off between the two halves, so they are
+    written once to the shared checkpoint folder; the load and the claim
+    filter read that copy instead of building the resources again.
+    """
+    checkpoint_dir(spark)
+    built = feeds.medical_claim_resources(_t(spark, tables_dir, "medical_claim_stage")).checkpoint()
     store = feeds.load_resources(_resources(spark, tables_dir), built, "2026-01-01 00:00:00")
     claims = built.filter(F.col("resource_type") == "Claim").select("resource_id")
     loaded = store.join(claims, "resource_id", "left_semi")

@@ -55,6 +55,31 @@ def _rows(df: DataFrame, tenant, bundle, rtype: str, rid, resource) -> DataFrame
     ).filter(F.col("resource_id").isNotNull())
 
 
+def _many_rows(df: DataFrame, tenant, bundle, specs, extra=None) -> DataFrame:
+    """Several resources from each row of ``df`` in one pass.
+
+    ``specs`` holds ``(resource_type, id, body)`` or ``(resource_type, id,
+    body, keep)`` entries.  All are built from the same row and exploded,
+    so the (aggregated) input is computed once instead of once per type.
+    ``extra`` is an optional array of further ``(resource_type, resource_id,
+    resource_json)`` structs of the row, such as one per diagnosis.
+    """
+    items = []
+    for spec in specs:
+        rtype, rid, body = spec[:3]
+        keep = spec[3] if len(spec) > 3 else None
+        item = F.struct(F.lit(rtype).alias("resource_type"), rid.alias("resource_id"), b.resource_json(body).alias("resource_json"))
+        cond = rid.isNotNull() if keep is None else (rid.isNotNull() & F.coalesce(keep, F.lit(False)))
+        items.append(F.when(cond, item))
+    tenant_col = F.col(tenant) if isinstance(tenant, str) else tenant
+    every = F.array_compact(F.array(*items))
+    if extra is not None:
+        every = F.concat(every, F.filter(extra, lambda r: r["resource_id"].isNotNull()))
+    built = df.select(tenant_col.alias("_tenant"), bundle.alias("_bundle"), every.alias("_every"))
+    out = built.select(F.col("_tenant").alias("tenant_id"), F.col("_bundle").alias("bundle_id"), F.explode("_every").alias("r"))
+    return out.select("tenant_id", "bundle_id", "r.resource_type", "r.resource_id", "r.resource_json")
+
+
 def bundles_of(resources: DataFrame) -> DataFrame:
     """One batch bundle per bundle id with its entries in load-tier order (duplicates collapse)."""
     once = resources.dropDuplicates(["bundle_id", "resource_type", "resource_id"])
@@ -141,22 +166,38 @@ def medical_claim_resources(claims: DataFrame) -> DataFrame:
             ]
         ).alias("adjudication"),
     )
-    items = numbered.groupBy(*key).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("seq", item.alias("i")))), lambda x: x["i"]).alias("items"),
-        F.transform(F.sort_array(F.collect_list(F.struct("seq", adjudication.alias("a")))), lambda x: x["a"]).alias("adjudications"),
-        F.min(service_start).alias("first_service"),
-        F.max(F.coalesce(service_end, service_start)).alias("last_service"),
-    )
-    dx = seq.groupBy(*key).agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("sequence", "diagnosis_code"))),
-            lambda x: F.struct(x["sequence"].alias("sequence"), b.concept(ICD10, x["diagnosis_code"]).alias("diagnosisCodeableConcept")),
-        ).alias("diagnosis")
-    )
-    rank = F.struct(n.isNull(), n, F.col("row_id"))
-    header_cols = [c for c in claims.columns if c not in claim_ops.REPLAY_COLUMNS + ["line_number", "service_start_date", "service_end_date"]]
-    headers = lines.groupBy(*key).agg(F.min_by(F.struct(*[F.col(c) for c in header_cols if c not in key]), rank).alias("h"))
-    claim = headers.join(items, key, "left").join(dx, key, "left")
+    # Header fields the resources read; only these travel through the shuffle.
+    header_cols = [
+        "claim_type", "claim_disposition", "previous_claim_id", "member_id", "member_mbi", "member_last_name",
+        "member_first_name", "member_dob", "member_gender", "member_zip", "insurance_company_id",
+        "insurance_company_name", "claim_start_date", "claim_end_date", "principal_procedure_code",
+        "claim_total_charges", "claim_total_paid", "claim_deduct_amount", "claim_copay_amount",
+        "rendering_facility_npi", "rendering_facility_name",
+    ]
+    # Per-line values are computed once in a projection, then one aggregate
+    # per claim carries the items, their adjudications, the service span and
+    # the header row, so the lines are grouped only once.
+    prepared = numbered.select(
+        *key,
+        F.struct("seq", item.alias("i")).alias("_item"),
+        F.struct("seq", adjudication.alias("a")).alias("_adj"),
+        service_start.alias("_start"),
+        F.coalesce(service_end, service_start).alias("_end"),
+        F.struct(n.isNull().alias("blank"), n.alias("n"), F.col("row_id")).alias("_rank"),
+        F.struct(*[F.col(c) for c in header_cols]).alias("_h"),
+    )
+    per_claim = prepared.groupBy(*key).agg(
+        F.transform(F.sort_array(F.collect_list("_item")), lambda x: x["i"]).alias("items"),
+        F.transform(F.sort_array(F.collect_list("_adj")), lambda x: x["a"]).alias("adjudications"),
+        F.min("_start").alias("first_service"),
+        F.max("_end").alias("last_service"),
+        F.min_by("_h", "_rank").alias("h"),
+    )
+    dx = seq.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("sequence", "diagnosis_code"))).alias("dx"))
+    diagnosis = F.transform(
+        "dx", lambda x: F.struct(x["sequence"].alias("sequence"), b.concept(ICD10, x["diagnosis_code"]).alias("diagnosisCodeableConcept"))
+    )
+    claim = per_claim.join(dx, key, "left")
     h = _h
     cs, ce = complete_period(parse_date(h("claim_start_date")), parse_date(h("claim_end_date")))
     kind = claim_ops.claim_kind(h("claim_type"))
@@ -178,7 +219,7 @@ def medical_claim_resources(claims: DataFrame) -> DataFrame:
         b.reference("Organization", payer_rid).alias("insurer"),
         b.reference("Organization", facility_rid).alias("provider"),
         b.compact(b.reference("Claim", natural_id("Claim", F.col("tenant_id"), clean(h("previous_claim_id"))))).alias("related"),
-        F.col("diagnosis").alias("diagnosis"),
+        diagnosis.alias("diagnosis"),
         b.compact(F.when(principal.isNotNull(), F.struct(F.lit(1).alias("sequence"), b.concept(ICD10, principal).alias("procedureCodeableConcept")))).alias("procedure"),
         F.array(F.struct(F.lit(1).alias("sequence"), F.lit(True).alias("focal"), b.reference("Coverage", coverage_rid).alias("coverage"))).alias("insurance"),
         F.col("items").alias("item"),
@@ -252,31 +293,33 @@ def medical_claim_resources(claims: DataFrame) -> DataFrame:
         b.reference("Patient", patient_rid).alias("subject"),
         b.period(cs, ce).alias("performedPeriod"),
     )
-    out = [
-        _rows(claim, "tenant_id", bundle, "Claim", claim_rid, claim_body),
-        _rows(claim, "tenant_id", bundle, "ClaimResponse", response_rid, response_body),
-        _rows(claim, "tenant_id", bundle, "Patient", patient_rid, patient_body),
-        _rows(claim, "tenant_id", bundle, "Organization", payer_rid, payer_body),
-        _rows(claim, "tenant_id", bundle, "Organization", facility_rid, facility_body),
-        _rows(claim, "tenant_id", bundle, "Coverage", coverage_rid, coverage_body),
-        _rows(claim.filter(principal.isNotNull()), "tenant_id", bundle, "Procedure", procedure_rid, procedure_body),
-    ]
     # One condition per claim diagnosis, on the claim's patient.
-    members = headers.select(*key, F.col("h.member_id").alias("member_id"))
-    conds = seq.join(members, key)
-    cond_rid = natural_id("Condition", F.col("tenant_id"), F.col("claim_id"), F.col("diagnosis_code"))
-    cond_body = F.struct(
-        F.lit("Condition").alias("resourceType"),
-        cond_rid.alias("id"),
-        b.concept("http://terminology.hl7.org/CodeSystem/condition-clinical", F.lit("active")).alias("clinicalStatus"),
-        b.concept(ICD10, F.col("diagnosis_code")).alias("code"),
-        b.reference("Patient", natural_id("Patient", F.col("tenant_id"), clean("member_id"))).alias("subject"),
+    def condition(x):
+        rid = natural_id("Condition", F.col("tenant_id"), F.col("claim_id"), x["diagnosis_code"])
+        body = F.struct(
+            F.lit("Condition").alias("resourceType"),
+            rid.alias("id"),
+            b.concept("http://terminology.hl7.org/CodeSystem/condition-clinical", F.lit("active")).alias("clinicalStatus"),
+            b.concept(ICD10, x["diagnosis_code"]).alias("code"),
+            b.reference("Patient", patient_rid).alias("subject"),
+        )
+        return F.struct(F.lit("Condition").alias("resource_type"), rid.alias("resource_id"), b.resource_json(body).alias("resource_json"))
+
+    return _many_rows(
+        claim,
+        "tenant_id",
+        bundle,
+        [
+            ("Claim", claim_rid, claim_body),
+            ("ClaimResponse", response_rid, response_body),
+            ("Patient", patient_rid, patient_body),
+            ("Organization", payer_rid, payer_body),
+            ("Organization", facility_rid, facility_body),
+            ("Coverage", coverage_rid, coverage_body),
+            ("Procedure", procedure_rid, procedure_body, principal.isNotNull()),
+        ],
+        extra=F.transform(F.coalesce("dx", F.array().cast("array<struct<sequence:int,diagnosis_code:string>>")), condition),
     )
-    out.append(_rows(conds, "tenant_id", bundle, "Condition", cond_rid, cond_body))
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
 
 
 # -- pharmacy claims -------------------------------------------------------------
