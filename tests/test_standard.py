@@ -4,10 +4,14 @@ made-up rows, including blank, junk and repeated values."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from careloom.functions import builders as b
+from careloom.functions import resources as res
 from careloom.functions import standard as st
 from careloom.operators import mapping, reshape
 from careloom.sources import files
@@ -159,3 +163,21 @@ def test_batches_and_id_lists(spark):
     out = {r.id: r for r in files.split_id_lists(events, ["patients"], "ts").collect()}
     assert out["e1"].patients == ["a", "b", "c"] and out["e1"].ts == dt.datetime(2024, 1, 2, 3, 4, 5)
     assert out["e2"].patients == [] and out["e2"].ts is None
+
+
+def test_resource_builders_check_elements_and_round_trip(spark):
+    # Made-up member row.
+    df = spark.createDataFrame([("p1", "Lee", "Ann", "female", None)], "id string, family string, given string, gender string, dob string")
+    patient = res.build_patient(
+        F.col("id"),
+        name=F.array(F.struct(F.col("family").alias("family"), F.array(F.col("given")).alias("given"))),
+        gender=F.col("gender"),
+        birthDate=F.col("dob"),
+        identifier=b.compact(b.identifier("RI", "urn:src:member", F.col("id"))),
+    )
+    body = json.loads(df.select(F.to_json(patient)).first()[0])
+    assert list(body) == ["resourceType", "id", "identifier", "name", "gender"]
+    assert body["name"] == [{"family": "Lee", "given": ["Ann"]}]
+    with pytest.raises(ValueError):
+        res.build_condition(F.lit("c1"), subjekt=F.lit("x"))
+    assert res.build_practitioner_role.__name__ == "build_practitioner_role"
