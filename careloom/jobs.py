@@ -512,6 +512,21 @@ def hl7_admissions_to_resources(spark: SparkSession, tables_dir: str) -> DataFra
     return feeds.hl7_admission_resources(_t(spark, tables_dir, "inbound_message"))
 
 
+def hl7_results_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and result observations of HL7 result messages, one bundle per message."""
+    return feeds.hl7_result_resources(_t(spark, tables_dir, "inbound_message"))
+
+
+def hl7_vaccinations_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Immunizations of HL7 vaccination messages, one bundle per message."""
+    return feeds.hl7_vaccination_resources(_t(spark, tables_dir, "inbound_message"))
+
+
+def practice_roster_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practice and payer organizations and their affiliations from landed practice rosters."""
+    return feeds.practice_roster_resources(landing.stage_practice_roster(_t(spark, tables_dir, "landing_line")))
+
+
 def x12_claims_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked claim, patient and payer resources of 837 files."""
     return feeds.x12_claim_resources(_t(spark, tables_dir, "inbound_message"))

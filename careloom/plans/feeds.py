@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions import builders as b
+from careloom.functions import resources as res
 from careloom.functions.codes import gender_code
-from careloom.functions.dates import complete_period, parse_date
+from careloom.functions.dates import complete_period, parse_compact_date, parse_date
 from careloom.functions.keys import natural_id, stable_id
 from careloom.functions.numbers import line_order, to_decimal, to_double, to_int
 from careloom.functions.text import clean, clean_upper
@@ -540,6 +541,196 @@ def hl7_admission_resources(messages: DataFrame) -> DataFrame:
     return result
 
 
+# Result interpretation flags of HL7 observations.
+INTERPRETATION_SYSTEM = "http://terminology.hl7.org/CodeSystem/v3-ObservationInterpretation"
+LOINC = "http://loinc.org"
+CVX = "http://hl7.org/fhir/sid/cvx"
+# HL7 result status (OBX-11) to observation status.
+RESULT_STATUS = {"F": "final", "P": "preliminary", "C": "corrected", "X": "cancelled", "R": "registered"}
+# RXA-20 completion status to immunization status.
+COMPLETION_STATUS = {"CP": "completed", "PA": "completed", "RE": "not-done", "NA": "not-done"}
+
+
+# HL7 administrative sex (PID-8) to FHIR gender.
+HL7_GENDER = {"M": "male", "F": "female", "O": "other", "U": "unknown", "A": "other", "N": "unknown"}
+
+
+def _message_patient(segments: DataFrame) -> DataFrame:
+    """Patient of every HL7 message from its first PID: record number (PID-3, first
+    repetition, component 1), family and given name (PID-5), birth date (PID-7)
+    and sex (PID-8)."""
+    pid = segments.filter(F.col("segment_type") == "PID")
+    name = message_ops.first_repetition(message_ops.field(5))
+    person = F.struct(
+        message_ops.component(message_ops.first_repetition(message_ops.field(3)), 1).alias("patient_mrn"),
+        message_ops.component(name, 1).alias("family"),
+        message_ops.component(name, 2).alias("given"),
+        parse_compact_date(F.substring(message_ops.field(7), 1, 8)).alias("birth_date"),
+        message_ops.field(8).alias("sex"),
+    )
+    first = pid.groupBy("file_id", "message_index").agg(F.min_by(person, F.col("segment_index")).alias("p"))
+    return first.select("file_id", "message_index", "p.*")
+
+
+def _hl7_patient(patient_rid):
+    """Patient resource of an HL7 message row carrying the columns of :func:`_message_patient`."""
+    blank = F.lit(None).cast("string")
+    family = F.when(F.trim("family") != "", F.col("family")).otherwise(blank)
+    given = F.when(F.trim("given") != "", F.col("given")).otherwise(blank)
+    return res.build_patient(
+        patient_rid,
+        identifier=b.compact(b.identifier("MR", "urn:hl7:mrn", F.col("patient_mrn"))),
+        name=b.compact(F.when(family.isNotNull() | given.isNotNull(), F.struct(family.alias("family"), b.compact(given).alias("given")))),
+        gender=decode_status(F.col("sex"), HL7_GENDER),
+        birthDate=F.date_format("birth_date", "yyyy-MM-dd"),
+    )
+
+
+def hl7_result_resources(messages: DataFrame) -> DataFrame:
+    """Service requests (one per order) and observations (one per result) of HL7 result
+    messages; each observation is based on the order it follows and belongs to the
+    message's patient.  One bundle per message."""
+    segs = message_ops.hl7_segments(messages)
+    files = messages.select("file_id", "tenant_id")
+    results = message_ops.hl7_results(segs)
+    placed = segs.filter(F.col("segment_type") == "OBX").select("file_id", "segment_index", "message_index")
+    rows = results.join(placed, ["file_id", "segment_index"]).join(_message_patient(segs), ["file_id", "message_index"], "left").join(files, "file_id")
+    bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"))
+    order_rid = natural_id("ServiceRequest", F.col("tenant_id"), F.col("order_id"))
+    obs_rid = natural_id("Observation", F.col("tenant_id"), F.col("file_id"), F.col("segment_index"))
+    status = F.coalesce(decode_status(F.col("status"), RESULT_STATUS), F.lit("unknown"))
+    observation = res.build_observation(
+        obs_rid,
+        status=status,
+        code=b.concept(LOINC, F.col("code"), F.col("name")),
+        subject=b.reference("Patient", patient_rid),
+        valueQuantity=F.when(F.col("value_number").isNotNull(), F.struct(F.col("value_number").alias("value"), F.col("unit").alias("unit"))),
+        valueString=F.when(F.col("value_number").isNull(), F.col("value_text")),
+        interpretation=b.compact(b.concept(INTERPRETATION_SYSTEM, F.col("interpretation"))),
+        referenceRange=b.compact(
+            F.when(
+                F.col("range_low").isNotNull(),
+                F.struct(F.struct(F.col("range_low").alias("value")).alias("low"), F.struct(F.col("range_high").alias("value")).alias("high")),
+            )
+        ),
+    ).withField("basedOn", b.compact(b.reference("ServiceRequest", order_rid)))
+    order = res.build_service_request(
+        order_rid,
+        identifier=b.compact(b.identifier("PLAC", "urn:hl7:placer", F.col("order_id"))),
+        status=F.lit("completed"),
+        intent=F.lit("order"),
+        subject=b.reference("Patient", patient_rid),
+    )
+    patient = _hl7_patient(patient_rid)
+    return _many_rows(
+        rows,
+        "tenant_id",
+        bundle,
+        [("Observation", obs_rid, observation), ("ServiceRequest", order_rid, order), ("Patient", patient_rid, patient)],
+    ).dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+
+
+def hl7_vaccination_resources(messages: DataFrame) -> DataFrame:
+    """One immunization per administered vaccine of HL7 vaccination messages, with its
+    patient; one bundle per message."""
+    segs = message_ops.hl7_segments(messages)
+    vax = message_ops.hl7_vaccinations(segs)
+    placed = segs.filter(F.col("segment_type") == "RXA").select("file_id", "segment_index", "message_index")
+    rows = (
+        vax.drop("patient_mrn")
+        .join(placed, ["file_id", "segment_index"])
+        .join(_message_patient(segs), ["file_id", "message_index"], "left")
+        .join(messages.select("file_id", "tenant_id"), "file_id")
+    )
+    bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"))
+    imm_rid = natural_id("Immunization", F.col("tenant_id"), F.col("file_id"), F.col("segment_index"))
+    immunization = res.build_immunization(
+        imm_rid,
+        status=F.coalesce(decode_status(F.col("completion"), COMPLETION_STATUS), F.lit("completed")),
+        vaccineCode=b.concept(CVX, F.col("vaccine_code")),
+        patient=b.reference("Patient", patient_rid),
+        occurrenceDateTime=F.date_format(F.col("administered_ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        lotNumber=F.col("lot"),
+        manufacturer=F.when(F.col("manufacturer").isNotNull(), F.struct(F.col("manufacturer").alias("display"))),
+        site=b.concept("http://terminology.hl7.org/CodeSystem/v3-ActSite", F.col("site")),
+        route=b.concept("http://terminology.hl7.org/CodeSystem/v3-RouteOfAdministration", F.col("route")),
+        doseQuantity=F.when(F.col("dose").isNotNull(), F.struct(F.col("dose").alias("value"), F.col("dose_unit").alias("unit"))),
+    )
+    patient = _hl7_patient(patient_rid)
+    return _many_rows(
+        rows, "tenant_id", bundle, [("Immunization", imm_rid, immunization), ("Patient", patient_rid, patient)]
+    ).dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+
+
+def decode_status(c, vocabulary: dict):
+    """Status text looked up in a literal vocabulary after trimming and upper-casing."""
+    return F.create_map(*[F.lit(x) for kv in vocabulary.items() for x in kv])[F.upper(F.trim(c))]
+
+
+ORG_TYPE_SYSTEM = "http://terminology.hl7.org/CodeSystem/organization-type"
+TAX_SYSTEM = "urn:oid:2.16.840.1.113883.4.4"
+PRACTICE_SYSTEM = "urn:src:practice"
+
+
+def practice_roster_resources(staged: DataFrame) -> DataFrame:
+    """Practice and payer organizations of staged practice rosters, linked by an
+    affiliation keyed on payer id and practice tax id; one bundle per practice.
+
+    The tenant is read from the landed path.  Rows repeated across files give
+    the same ids, so their resources collapse.
+    """
+    from careloom.sources.landing import path_parts
+
+    rows = staged.withColumn("tenant_id", path_parts()["tenant"]).filter(F.col("practice_id").isNotNull())
+    practice_rid = natural_id("Organization", F.col("tenant_id"), F.lit("practice"), F.col("practice_id"))
+    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("payer_id"))
+    affiliation_rid = natural_id("OrganizationAffiliation", F.col("tenant_id"), F.col("payer_id"), F.col("tax_id"))
+    bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.lit("practice"), F.col("practice_id"))
+    address = b.compact(
+        F.when(
+            F.coalesce(F.col("address_line_1"), F.col("city"), F.col("state"), F.col("zip")).isNotNull(),
+            F.struct(
+                b.compact(F.col("address_line_1")).alias("line"),
+                F.col("city").alias("city"),
+                F.upper(F.col("state")).alias("state"),
+                F.col("zip").alias("postalCode"),
+            ),
+        )
+    )
+    practice = res.build_organization(
+        practice_rid,
+        identifier=b.compact(b.identifier("RI", PRACTICE_SYSTEM, F.col("practice_id")), b.identifier("TAX", TAX_SYSTEM, F.col("tax_id"))),
+        active=F.lit(True),
+        type=F.array(b.concept(ORG_TYPE_SYSTEM, F.lit("prov"))),
+        name=F.col("practice_name"),
+        address=address,
+    )
+    payer = res.build_organization(
+        payer_rid,
+        identifier=b.compact(b.identifier("RI", PAYER_SYSTEM, F.col("payer_id"))),
+        active=F.lit(True),
+        type=F.array(b.concept(ORG_TYPE_SYSTEM, F.lit("pay"))),
+    )
+    affiliation = res.build_organization_affiliation(
+        affiliation_rid,
+        active=F.lit(True),
+        organization=b.reference("Organization", payer_rid),
+        participatingOrganization=b.reference("Organization", practice_rid),
+    )
+    return _many_rows(
+        rows,
+        "tenant_id",
+        bundle,
+        [
+            ("Organization", practice_rid, practice),
+            ("Organization", payer_rid, payer),
+            ("OrganizationAffiliation", affiliation_rid, affiliation, F.col("tax_id").isNotNull()),
+        ],
+    ).dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+
+
 def x12_claim_resources(messages: DataFrame) -> DataFrame:
     """Patient, payer, claim with lines and diagnoses for every 837 claim."""
     segs = message_ops.x12_segments(messages)
