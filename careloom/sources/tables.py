@@ -27,15 +27,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan one table; Catalyst prunes columns and pushes filters into the scan.
 
     A table stored as fewer splits than the cluster has cores (one small file
-    with a single row group, say) would run every step before the first
-    shuffle in one task.  With ``spread`` such a scan is dealt round-robin
-    over the cluster's default parallelism; filters and column pruning still
-    reach the scan below it.  A large table already has more splits than
-    cores and is read as it is, with no extra shuffle.
+    with a single row group, say) runs every step before the first shuffle in
+    one task.  With ``spread`` such a scan is dealt round-robin over the
+    cluster's default parallelism; filters and column pruning still reach the
+    scan below it.  It is off by default: a large table already has more
+    splits than cores, and for small ones the extra shuffle costs about what
+    it saves.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if spread:
