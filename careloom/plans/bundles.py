@@ -20,6 +20,7 @@ from careloom.functions.keys import stable_id
 from careloom.operators import bundles as bundle_ops
 from careloom.operators.bundles import ENTRY_KEY
 from careloom.operators.identity import match_or_create_patients
+from careloom.session import checkpoint_dir
 
 # Load order of resource types: referenced types before the types that point at them.
 TIER_ORDER = [
@@ -190,19 +191,37 @@ def _rewrite_json(json, id_map):
     return F.aggregate(id_map, json, step)
 
 
+# Temporary ids named by the references of an entry's JSON, bare or after ``Type/``.
+_TEMP_REF = r'"reference"\s*:\s*"(?:[A-Za-z]+/)?([^"]+)"'
+_ID_MAP = "array<struct<temp_id:string,resource_type:string,resource_id:string>>"
+
+
 def load_bundles(bundles: DataFrame, resources: DataFrame) -> DataFrame:
     """Every incoming entry with its load outcome: matched, created or rejected.
 
     Rows carry the tier, the stored id, the validation errors and the
-    resource JSON with stored ids in place of temporary ones.
+    resource JSON with stored ids in place of temporary ones.  The id
+    assignment is written once to the shared checkpoint folder, since both
+    the id map and the entries read it.  Each entry only looks up the
+    temporary ids it names (its own id and its references), through a join on
+    (bundle, temporary id), so no bundle's whole id map is gathered in a row.
     """
+    checkpoint_dir(bundles.sparkSession)
     entries = bundle_ops.read_bundles(bundles)
     validated = bundle_ops.validate_entries(entries)
-    with_ids = assign_ids(validated, resources)
-    id_map = with_ids.filter(F.col("temp_id").isNotNull()).groupBy("bundle_id").agg(
+    with_ids = assign_ids(validated, resources).checkpoint()
+    id_map = (
+        with_ids.filter(F.col("temp_id").isNotNull())
+        .groupBy("bundle_id", "temp_id")
+        .agg(F.min_by(F.struct("resource_type", "resource_id"), F.col("position")).alias("m"))
+        .select("bundle_id", "temp_id", "m.resource_type", "m.resource_id")
+    )
+    named = F.array_distinct(F.concat(F.regexp_extract_all("resource_json", F.lit(_TEMP_REF), 1), F.array_compact(F.array("temp_id"))))
+    wanted = with_ids.select(*ENTRY_KEY, F.explode(named).alias("temp_id"))
+    needed = wanted.join(id_map, ["bundle_id", "temp_id"]).groupBy(*ENTRY_KEY).agg(
         F.collect_list(F.struct("temp_id", "resource_type", "resource_id")).alias("id_map")
     )
-    joined = with_ids.join(id_map, "bundle_id", "left")
+    joined = with_ids.join(needed, ENTRY_KEY, "left")
     action = F.when(~F.col("valid"), F.lit("rejected")).when(F.col("matched"), F.lit("matched")).otherwise(F.lit("created"))
     return joined.select(
         *ENTRY_KEY,
@@ -213,7 +232,7 @@ def load_bundles(bundles: DataFrame, resources: DataFrame) -> DataFrame:
         "resource_id",
         action.alias("action"),
         "errors",
-        _rewrite_json(F.col("resource_json"), F.coalesce("id_map", F.array().cast("array<struct<temp_id:string,resource_type:string,resource_id:string>>"))).alias("resource_json"),
+        _rewrite_json(F.col("resource_json"), F.coalesce("id_map", F.array().cast(_ID_MAP))).alias("resource_json"),
     )
 
 
