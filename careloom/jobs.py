@@ -494,7 +494,7 @@ def vitals_to_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def medical_claim_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One bundle of linked resources per staged medical claim."""
-    return feeds.bundles_of(feeds.medical_claim_resources(_t(spark, tables_dir, "medical_claim_stage")))
+    return feeds.medical_claim_resources(_t(spark, tables_dir, "medical_claim_stage"), as_bundles=True)
 
 
 def rx_claim_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careloom.functions._util import explode_rows
 from careloom.functions.dates import parse_compact_date
 from careloom.functions.keys import stable_id
 
@@ -45,12 +46,17 @@ def _blank_null(c):
 def cda_section_entries(messages: DataFrame) -> DataFrame:
     """One row per entry of C-CDA documents in document order, with code, narrative and date."""
     docs = messages.filter(F.col("kind") == "ccda").select("file_id", "tenant_id", F.from_xml("body", CDA_SCHEMA).alias("d"))
-    sections = docs.select(
-        "file_id",
-        "tenant_id",
-        F.col("d.recordTarget.patientRole.id._extension").alias("patient_mrn"),
-        _blank_null(F.col("d.author.assignedAuthor.id._extension")).alias("author_npi"),
-        F.posexplode("d.component.structuredBody.component").alias("spos", "c"),
+    sections = explode_rows(
+        docs,
+        [
+            "file_id",
+            "tenant_id",
+            F.col("d.recordTarget.patientRole.id._extension").alias("patient_mrn"),
+            _blank_null(F.col("d.author.assignedAuthor.id._extension")).alias("author_npi"),
+        ],
+        F.col("d.component.structuredBody.component"),
+        "c",
+        "spos",
     )
     entries = sections.select(
         "file_id",

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careloom.functions._util import explode_rows
 from careloom.functions.dates import parse_compact_date, parse_compact_ts
 from careloom.functions.numbers import to_decimal, to_double, to_int
 
@@ -34,7 +35,7 @@ def hl7_segments(messages: DataFrame) -> DataFrame:
     """One row per non-empty segment of HL7 files, with its message's type and control id."""
     files = messages.filter(F.col("kind") == "hl7")
     segs = F.filter(F.split(F.col("body"), SEGMENT_BREAK), lambda s: F.trim(s) != "")
-    rows = files.select("file_id", F.posexplode(segs).alias("pos", "text"))
+    rows = explode_rows(files, ["file_id"], segs, "text", "pos")
     w = _running("file_id", "pos")
     is_msh = F.col("text").startswith("MSH")
     rows = rows.select(
@@ -236,7 +237,7 @@ def x12_segments(messages: DataFrame) -> DataFrame:
     files = messages.filter(F.col("kind") == "x12")
     body = F.regexp_replace(F.col("body"), r"[\r\n]", "")
     segs = F.filter(F.split(body, "~"), lambda s: F.trim(s) != "")
-    rows = files.select("file_id", F.posexplode(segs).alias("pos", "text"))
+    rows = explode_rows(files, ["file_id"], segs, "text", "pos")
     isa = F.first(F.when(F.col("text").startswith("ISA"), F.col("text")), ignorenulls=True).over(Window.partitionBy("file_id"))
     rows = rows.select("file_id", (F.col("pos") + 1).cast("int").alias("segment_index"), F.trim("text").alias("text"), isa.alias("isa"))
     elems = F.split(F.col("text"), r"\*", -1)
@@ -319,9 +320,7 @@ PRINCIPAL_QUALIFIER = "ABK"
 def x12_claim_diagnoses(segments: DataFrame) -> DataFrame:
     """Distinct diagnoses of each claim from its HI segments, in first-occurrence order."""
     ctx = _with_loop_context(segments).filter((F.col("segment_id") == "HI") & F.col("claim_id").isNotNull())
-    codes = ctx.select(
-        "file_id", "claim_id", "segment_index", F.posexplode(F.slice(F.col("elements"), 2, 1_000_000)).alias("pos", "el"), "component_sep"
-    )
+    codes = explode_rows(ctx, ["file_id", "claim_id", "segment_index", "component_sep"], F.slice(F.col("elements"), 2, 1_000_000), "el", "pos")
     parts = codes.select(
         "file_id",
         "claim_id",

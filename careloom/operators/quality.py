@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions._util import explode_rows
 from careloom.functions.codes import US_STATES
 from careloom.functions.numbers import PLAIN_NUMBER
 from careloom.functions.text import is_blank
@@ -171,7 +172,7 @@ def validate_fields(df: DataFrame, rules=ROSTER_RULES, key: str = "row_id", batc
             for r in rules
         ]
     )
-    out = df.select(key, batch_column, F.explode(F.array_compact(errs)).alias("e"))
+    out = explode_rows(df, [key, batch_column], F.array_compact(errs), "e")
     return out.select(key, batch_column, "e.field", "e.rule", "e.value")
 
 

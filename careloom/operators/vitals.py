@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions._util import explode_rows
 from careloom.functions.keys import stable_id
 from careloom.functions.text import squash
 
@@ -91,7 +92,8 @@ def standardize_vitals(vitals: DataFrame) -> DataFrame:
     """One row per vital row and component with a numeric value and unit."""
     once = vitals.dropDuplicates(["row_id"])
     kind = F.upper(F.trim("standard_vital"))
-    return once.select("row_id", F.inline(vital_components(kind, F.col("vitals_value"))))
+    comps = explode_rows(once, ["row_id"], vital_components(kind, F.col("vitals_value")), "c")
+    return comps.select("row_id", "c.component", "c.value", "c.unit")
 
 
 def code_vitals_by_name(vitals: DataFrame, value_set: DataFrame) -> DataFrame:

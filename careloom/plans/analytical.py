@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions import fhir as fx
+from careloom.functions._util import explode_rows
 from careloom.functions.dates import parse_instant
 from careloom.functions.fhir import (
     ADDRESS,
@@ -477,7 +478,7 @@ def flatten_medical_claim_line(resources: DataFrame) -> DataFrame:
     """One row per item of a medical claim, with the diagnosis its own pointer names."""
     p = _claims(resources).filter(F.col("claim_type").isin(*MEDICAL_CLAIM_TYPES))
     r = F.col("r")
-    items = p.select(F.col("resource_id").alias("claim_id"), r["diagnosis"].alias("dx"), F.explode(r["item"]).alias("it"))
+    items = explode_rows(p, [F.col("resource_id").alias("claim_id"), r["diagnosis"].alias("dx")], r["item"], "it")
     it = F.col("it")
     pointer = fx.first(it["diagnosisSequence"])
     named = fx.first(F.filter("dx", lambda d: d["sequence"] == pointer))

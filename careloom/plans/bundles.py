@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions import fhir as fx
+from careloom.functions._util import explode_rows
 from careloom.functions.fhir import REFERENCE
 from careloom.functions.keys import stable_id
 from careloom.operators import bundles as bundle_ops
@@ -103,7 +104,7 @@ def assemble_patient_bundles(resources: DataFrame) -> DataFrame:
     )
     members = selves.unionByName(owned)
     store_ids = resources.select(F.col("resource_id").alias("ref_id")).distinct()
-    refs = members.select("patient_id", "resource_id", F.explode(referenced_ids("body")).alias("ref_id"))
+    refs = explode_rows(members, ["patient_id", "resource_id"], referenced_ids("body"), "ref_id")
     dangling = refs.join(store_ids, "ref_id", "left_anti")
     per_entry = dangling.groupBy("patient_id", "resource_id").agg(
         F.count(F.lit(1)).alias("n_dangling"), F.collect_set("ref_id").alias("dangling_ids")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions import builders as b
+from careloom.functions._util import explode_rows
 from careloom.functions import resources as res
 from careloom.functions.codes import gender_code
 from careloom.functions.dates import complete_period, parse_compact_date, parse_date
@@ -56,14 +57,16 @@ def _rows(df: DataFrame, tenant, bundle, rtype: str, rid, resource) -> DataFrame
     ).filter(F.col("resource_id").isNotNull())
 
 
-def _many_rows(df: DataFrame, tenant, bundle, specs, extra=None) -> DataFrame:
+def _many_rows(df: DataFrame, tenant, bundle, specs, extra=None, as_bundles: bool = False) -> DataFrame:
     """Several resources from each row of ``df`` in one pass.
 
     ``specs`` holds ``(resource_type, id, body)`` or ``(resource_type, id,
     body, keep)`` entries.  All are built from the same row and exploded,
     so the (aggregated) input is computed once instead of once per type.
     ``extra`` is an optional array of further ``(resource_type, resource_id,
-    resource_json)`` structs of the row, such as one per diagnosis.
+    resource_json)`` structs of the row, such as one per diagnosis.  With
+    ``as_bundles`` each input row becomes one bundle row instead (see
+    :func:`_bundle_of_row`).
     """
     items = []
     for spec in specs:
@@ -77,8 +80,53 @@ def _many_rows(df: DataFrame, tenant, bundle, specs, extra=None) -> DataFrame:
     if extra is not None:
         every = F.concat(every, F.filter(extra, lambda r: r["resource_id"].isNotNull()))
     built = df.select(tenant_col.alias("_tenant"), bundle.alias("_bundle"), every.alias("_every"))
-    out = built.select(F.col("_tenant").alias("tenant_id"), F.col("_bundle").alias("bundle_id"), F.explode("_every").alias("r"))
-    return out.select("tenant_id", "bundle_id", "r.resource_type", "r.resource_id", "r.resource_json")
+    if as_bundles:
+        return _bundle_of_row(built)
+    # An inner generator makes the optimizer infer a ``size(array) > 0`` filter
+    # below it, which would build every resource twice; the outer form infers
+    # none, and its one all-NULL row for an empty array is dropped after it.
+    out = built.select(F.col("_tenant").alias("tenant_id"), F.col("_bundle").alias("bundle_id"), F.inline_outer("_every"))
+    return out.filter(F.col("resource_id").isNotNull()).select("tenant_id", "bundle_id", "resource_type", "resource_id", "resource_json")
+
+
+def _bundle_of_row(built: DataFrame) -> DataFrame:
+    """One batch bundle per row of (``_tenant``, ``_bundle``, ``_every``): the row's
+    resources in load-tier order, a repeated (type, id) kept once.  Same columns
+    as :func:`bundles_of`, with no regrouping when a row already holds a bundle."""
+    entries = F.array_sort(
+        F.transform(
+            "_every",
+            lambda r: F.struct(
+                tier_of(r["resource_type"]).alias("t"), r["resource_type"].alias("resource_type"),
+                r["resource_id"].alias("resource_id"), r["resource_json"].alias("resource_json"),
+            ),
+        )
+    )
+    staged = built.select("_tenant", "_bundle", entries.alias("_e"))
+
+    def first_of_id(x, i):
+        prev = F.get(F.col("_e"), i - 1)
+        same = (x["resource_type"] == prev["resource_type"]) & (x["resource_id"] == prev["resource_id"])
+        return ~F.coalesce(same, F.lit(False))
+
+    kept = staged.select("_tenant", "_bundle", F.filter("_e", first_of_id).alias("_e"))
+    entry = F.transform(
+        "_e",
+        lambda x: F.concat(
+            F.lit('{"fullUrl":"'), x["resource_type"], F.lit("/"), x["resource_id"], F.lit('","resource":'), x["resource_json"],
+            F.lit(',"request":{"method":"PUT","url":"'), x["resource_type"], F.lit("/"), x["resource_id"], F.lit('"}}'),
+        ),
+    )
+    body = F.concat(
+        F.lit('{"resourceType":"Bundle","id":"'), F.col("_bundle"), F.lit('","type":"batch","entry":['), F.array_join(entry, ","), F.lit("]}"),
+    )
+    return kept.select(
+        F.col("_tenant").alias("tenant_id"),
+        F.col("_bundle").alias("bundle_id"),
+        F.size("_e").cast("bigint").alias("entry_count"),
+        F.array_sort(F.array_distinct(F.transform("_e", lambda x: x["resource_type"]))).alias("resource_types"),
+        body.alias("bundle_json"),
+    )
 
 
 def bundles_of(resources: DataFrame) -> DataFrame:
@@ -117,55 +165,39 @@ def _payer_id(tenant="tenant_id", payer="insurance_company_id"):
 # -- medical claims -------------------------------------------------------------
 
 
-def medical_claim_resources(claims: DataFrame) -> DataFrame:
+def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> DataFrame:
     """Patient, payer and facility organizations, coverage, conditions, procedure,
-    claim and claim response of every staged medical claim; one bundle per claim."""
+    claim and claim response of every staged medical claim; one bundle per claim.
+
+    Replayed lines collapse first; then each claim's lines are grouped once,
+    and numbering, diagnosis sequencing, line pointers, items and the header
+    are array work inside the claim's row (a Claim resource holds all its
+    lines anyway), so the plan has two shuffles instead of one per step.
+    With ``as_bundles`` the bundle of each claim is also built inside its row
+    (no regrouping of the resources); otherwise one row per resource.
+    """
     key = claim_ops.CLAIM_KEY
     lines = claim_ops.distinct_lines(claims)
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("claim_id"))
     claim_rid = natural_id("Claim", F.col("tenant_id"), F.col("claim_id"))
 
-    # Diagnoses numbered per claim, and each line's pointers into that numbering.
-    seq = claim_ops.claim_diagnosis_sequence(claims)
-    slots = lines.select(
-        *key, "row_id", F.posexplode(F.array(*[clean_upper(c) for c in claim_ops.DIAGNOSIS_SLOTS])).alias("slot", "code")
-    ).filter(F.col("code").isNotNull())
-    pointers = slots.join(seq.withColumnRenamed("diagnosis_code", "code"), [*key, "code"]).groupBy(*key, "row_id").agg(
-        F.array_distinct(F.transform(F.array_sort(F.collect_list(F.struct("slot", "sequence"))), lambda x: x["sequence"])).alias("pointers")
-    )
-
     service_start = parse_date("service_start_date")
     service_end = parse_date("service_end_date")
     ss, se = complete_period(service_start, service_end)
     n = line_order(F.col("line_number"))
-    w = Window.partitionBy(*key).orderBy(n.isNull(), n, service_start.isNull(), service_start, F.col("row_id"))
-    numbered = lines.join(pointers, [*key, "row_id"], "left").withColumn("seq", F.row_number().over(w))
     units = to_double("service_units")
     charges = to_decimal("service_line_charges")
     product = F.coalesce(b.concept(CPT, clean("cpt_code")), b.concept(HCPCS, clean("hcpcs_code")))
-    item = F.struct(
-        F.col("seq").alias("sequence"),
-        product.alias("productOrService"),
-        b.concept(REVENUE, clean("revenue_code")).alias("revenue"),
-        b.period(ss, se).alias("servicedPeriod"),
-        F.when(units.isNotNull(), F.struct(units.alias("value"))).alias("quantity"),
-        b.money(F.when(units > 0, F.bround(charges / units, 2))).alias("unitPrice"),
-        b.money(charges).alias("net"),
-        F.col("pointers").alias("diagnosisSequence"),
-    )
-    adjudication = F.struct(
-        F.col("seq").alias("itemSequence"),
-        b.compact(
-            *[
-                F.when(v.isNotNull(), F.struct(b.concept(None, F.lit(cat)).alias("category"), b.money(v).alias("amount")))
-                for cat, v in [
-                    ("submitted", charges),
-                    ("benefit", to_decimal("line_amount_paid")),
-                    ("deductible", to_decimal("line_deduct_amount")),
-                    ("copay", to_decimal("line_copay_amount")),
-                ]
+    adjudication = b.compact(
+        *[
+            F.when(v.isNotNull(), F.struct(b.concept(None, F.lit(cat)).alias("category"), b.money(v).alias("amount")))
+            for cat, v in [
+                ("submitted", charges),
+                ("benefit", to_decimal("line_amount_paid")),
+                ("deductible", to_decimal("line_deduct_amount")),
+                ("copay", to_decimal("line_copay_amount")),
             ]
-        ).alias("adjudication"),
+        ]
     )
     # Header fields the resources read; only these travel through the shuffle.
     header_cols = [
@@ -175,30 +207,75 @@ def medical_claim_resources(claims: DataFrame) -> DataFrame:
         "claim_total_charges", "claim_total_paid", "claim_deduct_amount", "claim_copay_amount",
         "rendering_facility_npi", "rendering_facility_name",
     ]
-    # Per-line values are computed once in a projection, then one aggregate
-    # per claim carries the items, their adjudications, the service span and
-    # the header row, so the lines are grouped only once.
-    prepared = numbered.select(
+    # Per-line values, computed once in a projection.  ``order`` numbers the
+    # items (numeric line number, blank last, then service start, then row
+    # id); ``rank`` orders lines for diagnoses and the header (line number,
+    # then row id).
+    line = F.struct(
+        F.struct(n.isNull().alias("a"), n.alias("b"), service_start.isNull().alias("c"), service_start.alias("d"), F.col("row_id").alias("e")).alias("order"),
+        F.struct(n.isNull().alias("a"), n.alias("b"), F.col("row_id").alias("c")).alias("rank"),
+        F.array(*[clean_upper(c) for c in claim_ops.DIAGNOSIS_SLOTS]).alias("slots"),
+        clean_upper("primary_diagnosis").alias("primary"),
+        clean_upper("admitting_diagnosis").alias("admitting"),
+        product.alias("product"),
+        b.concept(REVENUE, clean("revenue_code")).alias("revenue"),
+        b.period(ss, se).alias("period"),
+        F.when(units.isNotNull(), F.struct(units.alias("value"))).alias("quantity"),
+        b.money(F.when(units > 0, F.bround(charges / units, 2))).alias("unit_price"),
+        b.money(charges).alias("net"),
+        adjudication.alias("adjudication"),
+        service_start.alias("start"),
+        F.coalesce(service_end, service_start).alias("end"),
+        F.struct(*[F.col(c) for c in header_cols]).alias("h"),
+    )
+    grouped = lines.groupBy(*key).agg(F.collect_list(line).alias("lines"))
+
+    ordered = F.array_sort("lines")
+    by_rank = F.array_sort(F.transform("lines", lambda x: F.struct(x["rank"].alias("rank"), x["slots"].alias("slots"), x["primary"].alias("p"), x["admitting"].alias("a"))))
+    # Diagnosis candidates: slot codes by line and slot, then principal, then admitting codes.
+    candidates = F.concat(
+        F.flatten(F.transform(by_rank, lambda x: x["slots"])),
+        F.transform(by_rank, lambda x: x["p"]),
+        F.transform(by_rank, lambda x: x["a"]),
+    )
+    stage = grouped.select(
         *key,
-        F.struct("seq", item.alias("i")).alias("_item"),
-        F.struct("seq", adjudication.alias("a")).alias("_adj"),
-        service_start.alias("_start"),
-        F.coalesce(service_end, service_start).alias("_end"),
-        F.struct(n.isNull().alias("blank"), n.alias("n"), F.col("row_id")).alias("_rank"),
-        F.struct(*[F.col(c) for c in header_cols]).alias("_h"),
-    )
-    per_claim = prepared.groupBy(*key).agg(
-        F.transform(F.sort_array(F.collect_list("_item")), lambda x: x["i"]).alias("items"),
-        F.transform(F.sort_array(F.collect_list("_adj")), lambda x: x["a"]).alias("adjudications"),
-        F.min("_start").alias("first_service"),
-        F.max("_end").alias("last_service"),
-        F.min_by("_h", "_rank").alias("h"),
-    )
-    dx = seq.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("sequence", "diagnosis_code"))).alias("dx"))
+        ordered.alias("_lines"),
+        F.array_distinct(F.filter(candidates, lambda c: c.isNotNull())).alias("_codes"),
+        F.array_min(F.transform("lines", lambda x: x["start"])).alias("first_service"),
+        F.array_max(F.transform("lines", lambda x: x["end"])).alias("last_service"),
+        F.array_min(F.transform("lines", lambda x: F.struct(x["rank"].alias("rank"), x["h"].alias("h"))))["h"].alias("h"),
+    )
+
+    def pointers(x):
+        present = F.filter(x["slots"], lambda c: c.isNotNull())
+        seqs = F.array_distinct(F.transform(present, lambda c: F.array_position("_codes", c).cast("int")))
+        return F.when(F.size(seqs) > 0, seqs)
+
+    def item(x, i):
+        return F.struct(
+            (i + 1).alias("sequence"),
+            x["product"].alias("productOrService"),
+            x["revenue"].alias("revenue"),
+            x["period"].alias("servicedPeriod"),
+            x["quantity"].alias("quantity"),
+            x["unit_price"].alias("unitPrice"),
+            x["net"].alias("net"),
+            pointers(x).alias("diagnosisSequence"),
+        )
+
+    claim = stage.select(
+        *key,
+        "first_service",
+        "last_service",
+        "h",
+        F.transform("_lines", item).alias("items"),
+        F.transform("_lines", lambda x, i: F.struct((i + 1).alias("itemSequence"), x["adjudication"].alias("adjudication"))).alias("adjudications"),
+        F.transform("_codes", lambda c, i: F.struct((i + 1).cast("int").alias("sequence"), c.alias("diagnosis_code"))).alias("dx"),
+    )
     diagnosis = F.transform(
         "dx", lambda x: F.struct(x["sequence"].alias("sequence"), b.concept(ICD10, x["diagnosis_code"]).alias("diagnosisCodeableConcept"))
     )
-    claim = per_claim.join(dx, key, "left")
     h = _h
     cs, ce = complete_period(parse_date(h("claim_start_date")), parse_date(h("claim_end_date")))
     kind = claim_ops.claim_kind(h("claim_type"))
@@ -320,6 +397,7 @@ def medical_claim_resources(claims: DataFrame) -> DataFrame:
             ("Procedure", procedure_rid, procedure_body, principal.isNotNull()),
         ],
         extra=F.transform(F.coalesce("dx", F.array().cast("array<struct<sequence:int,diagnosis_code:string>>")), condition),
+        as_bundles=as_bundles,
     )
 
 
@@ -874,7 +952,7 @@ def migrate_records(legacy: DataFrame, registry: DataFrame) -> DataFrame:
     )
     validated = validate_entries(entries)
     known = registry.select(F.col("resource_id").alias("ref_id")).distinct()
-    refs = legacy.select("resource_id", F.explode(referenced_ids("body")).alias("ref_id"))
+    refs = explode_rows(legacy, ["resource_id"], referenced_ids("body"), "ref_id")
     unmatched = refs.join(known, "ref_id", "left_anti").groupBy("resource_id").agg(F.count(F.lit(1)).alias("unmatched_refs"))
     out = validated.select(F.col("temp_id").alias("resource_id"), "tenant_id", "resource_type", "valid", "errors").join(unmatched, "resource_id", "left")
     return out.select(
