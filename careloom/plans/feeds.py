@@ -129,9 +129,17 @@ def _bundle_of_row(built: DataFrame) -> DataFrame:
     )
 
 
+def distinct_resources(resources: DataFrame) -> DataFrame:
+    """One row per (bundle, type, id); when copies differ, the smallest JSON text
+    is kept, so the result does not depend on how the rows were partitioned."""
+    return resources.groupBy("bundle_id", "resource_type", "resource_id").agg(
+        F.min("tenant_id").alias("tenant_id"), F.min("resource_json").alias("resource_json")
+    ).select(*RESOURCE_COLUMNS)
+
+
 def bundles_of(resources: DataFrame) -> DataFrame:
     """One batch bundle per bundle id with its entries in load-tier order (duplicates collapse)."""
-    once = resources.dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+    once = resources.transform(distinct_resources)
     entry = F.concat(
         F.lit('{"fullUrl":"'), F.col("resource_type"), F.lit("/"), F.col("resource_id"), F.lit('","resource":'), F.col("resource_json"),
         F.lit(',"request":{"method":"PUT","url":"'), F.col("resource_type"), F.lit("/"), F.col("resource_id"), F.lit('"}}'),
@@ -484,20 +492,21 @@ def rx_claim_resources(rx: DataFrame) -> DataFrame:
         F.lit("Coverage").alias("resourceType"), coverage_rid.alias("id"), F.lit("active").alias("status"), F.lit("insurance").alias("kind"),
         b.reference("Patient", patient_rid).alias("beneficiary"), b.compact(b.reference("Organization", payer_rid)).alias("payor"),
     )
-    out = [
-        _rows(lines, "tenant_id", bundle, "Medication", med_rid, med_body),
-        _rows(lines, "tenant_id", bundle, "MedicationRequest", req_rid, req_body),
-        _rows(lines, "tenant_id", bundle, "Practitioner", prac_rid, prac_body),
-        _rows(lines, "tenant_id", bundle, "Patient", patient_rid, patient_body),
-        _rows(lines, "tenant_id", bundle, "Organization", payer_rid, payer_body),
-        _rows(lines, "tenant_id", bundle, "Coverage", coverage_rid, coverage_body),
-        _rows(per_claim, "tenant_id", bundle, "Claim", claim_rid, claim_body),
-        _rows(per_claim, "tenant_id", bundle, "ClaimResponse", resp_rid, resp_body),
-    ]
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result.dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+    per_line = _many_rows(
+        lines,
+        "tenant_id",
+        bundle,
+        [
+            ("Medication", med_rid, med_body),
+            ("MedicationRequest", req_rid, req_body),
+            ("Practitioner", prac_rid, prac_body),
+            ("Patient", patient_rid, patient_body),
+            ("Organization", payer_rid, payer_body),
+            ("Coverage", coverage_rid, coverage_body),
+        ],
+    )
+    claims = _many_rows(per_claim, "tenant_id", bundle, [("Claim", claim_rid, claim_body), ("ClaimResponse", resp_rid, resp_body)])
+    return per_line.unionByName(claims).transform(distinct_resources)
 
 
 # -- member roster ------------------------------------------------------------------
@@ -706,7 +715,7 @@ def hl7_result_resources(messages: DataFrame) -> DataFrame:
         "tenant_id",
         bundle,
         [("Observation", obs_rid, observation), ("ServiceRequest", order_rid, order), ("Patient", patient_rid, patient)],
-    ).dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+    ).transform(distinct_resources)
 
 
 def hl7_vaccination_resources(messages: DataFrame) -> DataFrame:
@@ -739,7 +748,7 @@ def hl7_vaccination_resources(messages: DataFrame) -> DataFrame:
     patient = _hl7_patient(patient_rid)
     return _many_rows(
         rows, "tenant_id", bundle, [("Immunization", imm_rid, immunization), ("Patient", patient_rid, patient)]
-    ).dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+    ).transform(distinct_resources)
 
 
 def decode_status(c, vocabulary: dict):
@@ -806,7 +815,7 @@ def practice_roster_resources(staged: DataFrame) -> DataFrame:
             ("Organization", payer_rid, payer),
             ("OrganizationAffiliation", affiliation_rid, affiliation, F.col("tax_id").isNotNull()),
         ],
-    ).dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+    ).transform(distinct_resources)
 
 
 def x12_claim_resources(messages: DataFrame) -> DataFrame:
@@ -915,7 +924,7 @@ def hedis_diagnosis_resources(diagnoses: DataFrame) -> DataFrame:
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.lit("hedis"), clean("member_id"))
     return _rows(rows, "tenant_id", bundle, "Condition", cond_rid, cond_body).unionByName(
         _rows(rows, "tenant_id", bundle, "Patient", patient_rid, patient_body)
-    ).dropDuplicates(["bundle_id", "resource_type", "resource_id"])
+    ).transform(distinct_resources)
 
 
 def surgical_history_resources(surgeries: DataFrame) -> DataFrame:
