@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions._util import explode_rows
+from careloom.functions.joins import broadcast_if_small
 from careloom.functions.keys import stable_id
 from careloom.functions.text import squash
 
@@ -101,7 +102,8 @@ def code_vitals_by_name(vitals: DataFrame, value_set: DataFrame) -> DataFrame:
 
     Names are cut at the first '(' and compared without spaces or case.  The
     containment test is an equi-join of the name with every substring of the
-    (small, fixed) vital displays, so no nested-loop join is planned.
+    (small, fixed) vital displays, so no nested-loop join is planned; the
+    substring table is broadcast once its size is checked.
     """
     names = vitals.select("vitals_name").distinct()
     key = squash(F.substring_index(F.col("vitals_name"), "(", 1))
@@ -115,7 +117,7 @@ def code_vitals_by_name(vitals: DataFrame, value_set: DataFrame) -> DataFrame:
             F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.transform(F.sequence(i, F.greatest(n, F.lit(1))), lambda j: F.substring("d", i, j - i + 1))))
         ).alias("piece"),
     ).filter(F.col("piece") != "").distinct()
-    matched = names.join(F.broadcast(subs), names["name_key"] == subs["piece"], "left")
+    matched = names.join(broadcast_if_small(subs), names["name_key"] == subs["piece"], "left")
     best = matched.groupBy("vitals_name").agg(F.min_by("code", "code_key").alias("code"))
     return best.select("vitals_name", "code")
 
