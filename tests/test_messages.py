@@ -235,3 +235,91 @@ def test_read_bundles_accepts_bare_and_enveloped_entries(spark, tables):
 
 def _entry_key(row):
     return row[0], row[1]
+
+
+def test_hl7_admission_encounters_match_plain_reading(spark, tables):
+    segs = [s for s in _hl7_messages(tables) if s["message_type"] == "ADT^A01"]
+    messages = {}
+    for s in segs:
+        messages.setdefault((s["file_id"], s["message_index"]), []).append(s)
+    expected = []
+    for (file_id, msg), rows in messages.items():
+        first = {}
+        codes = []
+        for s in rows:
+            first.setdefault(s["segment_type"], s["fields"])
+            if s["segment_type"] == "DG1":
+                code = _comp(_field(s["fields"], 3), 1)
+                if code not in codes:
+                    codes.append(code)
+        pid, pv1 = first.get("PID", []), first.get("PV1", [])
+        mrn = _comp((_field(pid, 3) or "").split("~")[0], 1) if pid else None
+        visit, account, admit = _field(pv1, 19), _field(pid, 18), _field(pv1, 44)
+        if visit and visit.strip():
+            key = visit
+        elif account and account.strip():
+            key = account
+        else:
+            key = f"{mrn or ''}|{admit or ''}"
+        expected.append(
+            (file_id, msg, rows[0]["control_id"], key, mrn, _field(pv1, 2), _comp(_field(pv1, 7), 1), _compact_ts(admit), tuple(codes))
+        )
+    got = [
+        (r.file_id, r.message_index, r.control_id, r.encounter_key, r.patient_mrn, r.patient_class, r.attending_npi, r.admit_ts, tuple(r.diagnosis_codes))
+        for r in jobs.hl7_admission_encounters(spark, tables).collect()
+    ]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def _cda_rows(tables_dir):
+    import xml.etree.ElementTree as ET
+
+    ns = {"h": "urn:hl7-org:v3"}
+    out = []
+    for m in _rows(tables_dir, "inbound_message"):
+        if m["kind"] != "ccda":
+            continue
+        doc = ET.fromstring(m["body"].encode())
+        mrn = doc.find("h:recordTarget/h:patientRole/h:id", ns)
+        author = doc.find("h:author/h:assignedAuthor/h:id", ns)
+        npi = author.get("extension") if author is not None else None
+        index = 0
+        for section in doc.findall("h:component/h:structuredBody/h:component/h:section", ns):
+            template = section.find("h:templateId", ns)
+            texts = {c.get("ID"): c.text for c in section.findall("h:text/h:content", ns)}
+            for entry in section.findall("h:entry", ns):
+                index += 1
+                code = entry.find("h:observation/h:code", ns)
+                own = code.get("code") if code is not None else None
+                own = own if own and own.strip() else None
+                tr = code.find("h:translation", ns) if code is not None else None
+                ref = code.find("h:originalText/h:reference", ns) if code is not None else None
+                eff = entry.find("h:observation/h:effectiveTime", ns)
+                day = None
+                if eff is not None and eff.get("value"):
+                    try:
+                        day = dt.datetime.strptime(eff.get("value")[:8], "%Y%m%d").date()
+                    except ValueError:
+                        day = None
+                out.append(
+                    (
+                        m["file_id"],
+                        index,
+                        template.get("root") if template is not None else None,
+                        own if own else (tr.get("code") if tr is not None else None),
+                        code.get("codeSystem") if own else (tr.get("codeSystem") if tr is not None else None),
+                        texts.get(ref.get("value").lstrip("#")) if ref is not None and ref.get("value") else None,
+                        day,
+                        mrn.get("extension") if mrn is not None else None,
+                        npi if npi and npi.strip() else None,
+                    )
+                )
+    return out
+
+
+def test_cda_section_entries_match_an_element_tree_reading(spark, tables):
+    got = [
+        (r.file_id, r.entry_index, r.section_template, r.code, r.code_system, r.narrative, r.effective, r.patient_mrn, r.author_npi)
+        for r in jobs.cda_section_entries(spark, tables).collect()
+    ]
+    assert sorted(got, key=repr) == sorted(_cda_rows(tables), key=repr)
