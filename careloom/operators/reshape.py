@@ -1,6 +1,7 @@
 """Reshaping operators shared by the feeds: numbered slot columns to rows,
 per-key sequence numbers, child rows nested under their parent, optional
-columns to sequenced structs, flags to codes and distinct dimensions.
+columns to sequenced structs, flags to codes, risk flags to conditions,
+questionnaire answers nested under questions, and distinct dimensions.
 
 Per-parent results are grouped aggregates (``collect_list`` with map-side
 partial aggregation) or windows keyed on the parent; slot columns are
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careloom.functions._util import explode_rows
+from careloom.functions.joins import broadcast_if_small
 from careloom.functions.keys import natural_id
 from careloom.functions.text import clean_upper
 
@@ -105,3 +108,37 @@ def union_resources(*frames: DataFrame) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def risk_conditions(df: DataFrame, keys: list, flag_columns: list, version: str, value_set: DataFrame) -> DataFrame:
+    """Risk-category flags to coded condition rows.
+
+    Each flag column ``<prefix>_<N>`` set to 1 becomes the code key
+    ``<version>-<N>``, which is joined to the code table (``code_key``,
+    ``code``, ``display``, ``system``); keys the table lacks keep a NULL
+    display.  One row per set flag, unpivoted in one projection.
+    """
+    cols = F.array(
+        *[F.when(F.trim(F.col(c).cast("string")) == "1", F.lit(f"{version}-{c.rsplit('_', 1)[-1]}")) for c in flag_columns]
+    )
+    flags = explode_rows(df, keys, F.array_compact(cols), "risk_key")
+    codes = value_set.select(F.col("code_key").alias("risk_key"), "code", "display", "system")
+    return flags.join(broadcast_if_small(codes), "risk_key", "left")
+
+
+def nest_questionnaire(answers: DataFrame, response_keys: list, item: str, item_order: str, answer: str, answer_order: str) -> DataFrame:
+    """Answers nested under their question, questions under one response per key.
+
+    Two grouped levels: answers per (response, question) in ``answer_order``,
+    then questions per response in ``item_order``.
+    """
+    per_item = answers.groupBy(*response_keys, item).agg(
+        F.min(item_order).alias("_io"),
+        F.transform(F.sort_array(F.collect_list(F.struct(F.col(answer_order).alias("o"), F.col(answer).alias("a")))), lambda x: x["a"]).alias("answers"),
+    )
+    return per_item.groupBy(*response_keys).agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct(F.col("_io").alias("o"), F.struct(F.col(item).alias("text"), F.col("answers").alias("answer")).alias("i")))),
+            lambda x: x["i"],
+        ).alias("item")
+    )

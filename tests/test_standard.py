@@ -181,3 +181,19 @@ def test_resource_builders_check_elements_and_round_trip(spark):
     with pytest.raises(ValueError):
         res.build_condition(F.lit("c1"), subjekt=F.lit("x"))
     assert res.build_practitioner_role.__name__ == "build_practitioner_role"
+
+
+def test_risk_flags_become_coded_conditions(spark):
+    # Made-up member flags and code table.
+    members = spark.createDataFrame([("m1", "1", "0", "1"), ("m2", None, "0", " 0")], "member string, hcc_col_1 string, hcc_col_2 string, hcc_col_18 string")
+    codes = spark.createDataFrame([("v24-1", "HCC1", "First", "urn:hcc"), ("v24-2", "HCC2", "Second", "urn:hcc")], "code_key string, code string, display string, system string")
+    got = sorted(tuple(r) for r in reshape.risk_conditions(members, ["member"], ["hcc_col_1", "hcc_col_2", "hcc_col_18"], "v24", codes).select("member", "risk_key", "code").collect())
+    assert got == [("m1", "v24-1", "HCC1"), ("m1", "v24-18", None)]
+
+
+def test_questionnaire_answers_nest_under_questions(spark):
+    # Made-up structured-note answers, one question answered twice.
+    rows = [("e1", "smoker?", 2, "no", 1), ("e1", "pain?", 1, "mild", 2), ("e1", "pain?", 1, "back", 1), ("e2", "pain?", 1, "none", 1)]
+    df = spark.createDataFrame(rows, "enc string, q string, qo int, a string, ao int")
+    out = {r.enc: [(i.text, list(i.answer)) for i in r.item] for r in reshape.nest_questionnaire(df, ["enc"], "q", "qo", "a", "ao").collect()}
+    assert out == {"e1": [("pain?", ["back", "mild"]), ("smoker?", ["no"])], "e2": [("pain?", ["none"])]}
