@@ -167,7 +167,7 @@ def _patient_ids(tenant="tenant_id", member="member_id"):
 
 
 def _payer_id(tenant="tenant_id", payer="insurance_company_id"):
-    return natural_id("Organization", F.col(tenant), F.lit("payer"), clean(payer))
+    return natural_id("Organization", F.col(tenant), F.lit("payer"), clean(payer), required=[clean(payer)])
 
 
 # -- medical claims -------------------------------------------------------------
@@ -288,8 +288,8 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
     cs, ce = complete_period(parse_date(h("claim_start_date")), parse_date(h("claim_end_date")))
     kind = claim_ops.claim_kind(h("claim_type"))
     patient_rid = natural_id("Patient", F.col("tenant_id"), clean(h("member_id")))
-    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), clean(h("insurance_company_id")))
-    facility_rid = natural_id("Organization", F.col("tenant_id"), F.lit("npi"), clean(h("rendering_facility_npi")))
+    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), clean(h("insurance_company_id")), required=[clean(h("insurance_company_id"))])
+    facility_rid = natural_id("Organization", F.col("tenant_id"), F.lit("npi"), clean(h("rendering_facility_npi")), required=[clean(h("rendering_facility_npi"))])
     coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean(h("member_id")), clean(h("insurance_company_id")))
     principal = clean_upper(h("principal_procedure_code"))
     procedure_rid = natural_id("Procedure", F.col("tenant_id"), F.col("claim_id"), principal)
@@ -423,7 +423,7 @@ def rx_claim_resources(rx: DataFrame) -> DataFrame:
     patient_rid = _patient_ids()
     med_rid = natural_id("Medication", F.col("tenant_id"), ndc)
     req_rid = natural_id("MedicationRequest", F.col("tenant_id"), F.col("claim_id"), clean("prescription_number"), ndc)
-    prac_rid = natural_id("Practitioner", F.col("tenant_id"), clean("render_prescriber_npi"))
+    prac_rid = natural_id("Practitioner", F.col("tenant_id"), clean("render_prescriber_npi"), required=[clean("render_prescriber_npi")])
     claim_rid = natural_id("Claim", F.col("tenant_id"), F.lit("rx"), F.col("claim_id"))
     payer_rid = _payer_id()
     coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean("member_id"), clean("insurance_company_id"))
@@ -525,7 +525,7 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
     ).select("tenant_id", "member_id", "m.*")
     patient_rid = _patient_ids()
     payer_rid = _payer_id()
-    prac_rid = natural_id("Practitioner", F.col("tenant_id"), clean("physician_npi"))
+    prac_rid = natural_id("Practitioner", F.col("tenant_id"), clean("physician_npi"), required=[clean("physician_npi")])
     coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean("member_id"), clean("insurance_company_id"))
     d = roster_ops.standardize_demographics(latest.select("row_id", "member_gender", "member_race_code", "member_deceased_flag", "member_marital_status"))
     people = latest.join(d, "row_id")
@@ -544,22 +544,36 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
         F.array(F.struct(b.compact(clean("member_address_line_1")).alias("line"), clean("member_city").alias("city"), F.upper(clean("member_state")).alias("state"), F.substring(clean("member_zip"), 1, 5).alias("postalCode"))).alias("address"),
         b.compact(b.reference("Practitioner", prac_rid)).alias("generalPractitioner"),
     )
+    # Payers and practitioners are chosen once per key (a fixed row among the
+    # monthly copies) and joined to their members by id, so every member's
+    # bundle carries the payer and practitioner its patient and coverage name.
     payers = roster_ops.roster_payers(ok).select(
-        "tenant_id", "insurance_company_id", "payer_name", natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("insurance_company_id")).alias("rid")
+        natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("insurance_company_id")).alias("_payer_rid"),
+        F.col("insurance_company_id").alias("_payer_key"),
+        F.col("payer_name").alias("_payer_name"),
+    )
+    pracs = roster_ops.roster_physicians(ok).select(
+        natural_id("Practitioner", F.col("tenant_id"), F.col("physician_npi")).alias("_prac_rid"),
+        F.col("physician_npi").alias("_prac_npi"),
+        F.col("first_name").alias("_prac_first"),
+        F.col("last_name").alias("_prac_last"),
+    )
+    members = (
+        people.withColumn("_payer_rid", payer_rid)
+        .withColumn("_prac_rid", prac_rid)
+        .join(payers, "_payer_rid", "left")
+        .join(pracs, "_prac_rid", "left")
     )
     payer_body = F.struct(
-        F.lit("Organization").alias("resourceType"), F.col("rid").alias("id"),
-        b.compact(b.identifier("RI", PAYER_SYSTEM, F.col("insurance_company_id"))).alias("identifier"),
+        F.lit("Organization").alias("resourceType"), F.col("_payer_rid").alias("id"),
+        b.compact(b.identifier("RI", PAYER_SYSTEM, F.col("_payer_key"))).alias("identifier"),
         F.array(b.concept("http://terminology.hl7.org/CodeSystem/organization-type", F.lit("pay"))).alias("type"),
-        F.col("payer_name").alias("name"),
-    )
-    pracs = roster_ops.roster_physicians(ok).select(
-        "tenant_id", "physician_npi", "first_name", "last_name", natural_id("Practitioner", F.col("tenant_id"), F.col("physician_npi")).alias("rid")
+        F.col("_payer_name").alias("name"),
     )
     prac_body = F.struct(
-        F.lit("Practitioner").alias("resourceType"), F.col("rid").alias("id"),
-        F.array(b.identifier("NPI", NPI_SYSTEM, F.col("physician_npi"))).alias("identifier"),
-        F.array(F.struct(F.trim("last_name").alias("family"), b.compact(F.trim("first_name")).alias("given"))).alias("name"),
+        F.lit("Practitioner").alias("resourceType"), F.col("_prac_rid").alias("id"),
+        F.array(b.identifier("NPI", NPI_SYSTEM, F.col("_prac_npi"))).alias("identifier"),
+        F.array(F.struct(F.trim("_prac_last").alias("family"), b.compact(F.trim("_prac_first")).alias("given"))).alias("name"),
     )
     coverage_body = F.struct(
         F.lit("Coverage").alias("resourceType"), coverage_rid.alias("id"),
@@ -569,18 +583,17 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
         b.period(F.col("insurance_effective_date").cast("date"), F.col("insurance_end_date").cast("date")).alias("period"),
         b.compact(F.when(clean("insurance_group_plan_id").isNotNull(), F.struct(b.concept(None, F.lit("plan")).alias("type"), clean("insurance_group_plan_id").alias("value")))).alias("class"),
     )
-    member_bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.lit("member"), clean("member_id"))
-    dim_bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.lit("roster-directory"))
-    out = [
-        _rows(people, "tenant_id", bundle, "Patient", patient_rid, patient_body),
-        _rows(people, "tenant_id", member_bundle, "Coverage", coverage_rid, coverage_body),
-        _rows(payers, "tenant_id", dim_bundle, "Organization", F.col("rid"), payer_body),
-        _rows(pracs, "tenant_id", dim_bundle, "Practitioner", F.col("rid"), prac_body),
-    ]
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+    return _many_rows(
+        members,
+        "tenant_id",
+        bundle,
+        [
+            ("Patient", patient_rid, patient_body),
+            ("Coverage", coverage_rid, coverage_body),
+            ("Organization", F.col("_payer_rid"), payer_body, F.col("_payer_key").isNotNull()),
+            ("Practitioner", F.col("_prac_rid"), prac_body, F.col("_prac_npi").isNotNull()),
+        ],
+    )
 
 
 # -- HL7 admissions and X12 claims -----------------------------------------------------
@@ -593,7 +606,7 @@ def hl7_admission_resources(messages: DataFrame) -> DataFrame:
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
     patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"))
     enc_rid = natural_id("Encounter", F.col("tenant_id"), F.col("encounter_key"))
-    prac_rid = natural_id("Practitioner", F.col("tenant_id"), F.col("attending_npi"))
+    prac_rid = natural_id("Practitioner", F.col("tenant_id"), F.col("attending_npi"), required=[F.col("attending_npi")])
     classes = F.create_map(F.lit("I"), F.lit("IMP"), F.lit("E"), F.lit("EMER"), F.lit("O"), F.lit("AMB"))
     enc_body = F.struct(
         F.lit("Encounter").alias("resourceType"), enc_rid.alias("id"),
@@ -772,7 +785,7 @@ def practice_roster_resources(staged: DataFrame) -> DataFrame:
 
     rows = staged.withColumn("tenant_id", path_parts()["tenant"]).filter(F.col("practice_id").isNotNull())
     practice_rid = natural_id("Organization", F.col("tenant_id"), F.lit("practice"), F.col("practice_id"))
-    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("payer_id"))
+    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("payer_id"), required=[F.col("payer_id")])
     affiliation_rid = natural_id("OrganizationAffiliation", F.col("tenant_id"), F.col("payer_id"), F.col("tax_id"))
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.lit("practice"), F.col("practice_id"))
     address = b.compact(
@@ -851,7 +864,7 @@ def x12_claim_resources(messages: DataFrame) -> DataFrame:
     claims = items.join(diags, key, "left").join(files, "file_id")
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("claim_id"))
     patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("subscriber"), F.col("subscriber_id"))
-    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("payer_id"))
+    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("payer_id"), required=[F.col("payer_id")])
     claim_rid = natural_id("Claim", F.col("tenant_id"), F.lit("837"), F.col("claim_id"))
     claim_body = F.struct(
         F.lit("Claim").alias("resourceType"), claim_rid.alias("id"),

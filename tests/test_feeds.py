@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from careloom import jobs
 from careloom.operators.bundles import validate_entries
 
-FEEDS = ["hl7_results_to_resources", "hl7_vaccinations_to_resources", "practice_roster_to_resources"]
+FEEDS = ["hl7_results_to_resources", "hl7_vaccinations_to_resources", "practice_roster_to_resources", "member_roster_to_resources"]
 
 
 def _references(node):
