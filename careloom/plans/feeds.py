@@ -304,7 +304,12 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
         b.period(F.coalesce(cs, F.col("first_service")), F.coalesce(ce, F.col("last_service"))).alias("billablePeriod"),
         b.reference("Organization", payer_rid).alias("insurer"),
         b.reference("Organization", facility_rid).alias("provider"),
-        b.compact(b.reference("Claim", natural_id("Claim", F.col("tenant_id"), clean(h("previous_claim_id"))))).alias("related"),
+        b.compact(
+            F.when(
+                clean(h("previous_claim_id")).isNotNull(),
+                F.struct(b.reference("Claim", natural_id("Claim", F.col("tenant_id"), clean(h("previous_claim_id")))).alias("claim")),
+            )
+        ).alias("related"),
         diagnosis.alias("diagnosis"),
         b.compact(F.when(principal.isNotNull(), F.struct(F.lit(1).alias("sequence"), b.concept(ICD10, principal).alias("procedureCodeableConcept")))).alias("procedure"),
         F.array(F.struct(F.lit(1).alias("sequence"), F.lit(True).alias("focal"), b.reference("Coverage", coverage_rid).alias("coverage"))).alias("insurance"),
@@ -467,7 +472,7 @@ def rx_claim_resources(rx: DataFrame) -> DataFrame:
         F.lit("active").alias("status"), b.concept(CLAIM_TYPE_SYSTEM, F.lit("pharmacy")).alias("type"), F.lit("claim").alias("use"),
         b.reference("Patient", p_rid).alias("patient"),
         b.period(parse_date(h("claim_start_date")), parse_date(h("claim_start_date"))).alias("billablePeriod"),
-        b.reference("Organization", natural_id("Organization", F.col("tenant_id"), F.lit("payer"), clean(h("insurance_company_id")))).alias("insurer"),
+        b.reference("Organization", _payer_id(payer=h("insurance_company_id"))).alias("insurer"),
         b.reference("MedicationRequest", F.col("first_request")).alias("prescription"),
         F.col("items").alias("item"),
     )

@@ -11,16 +11,27 @@ from pyspark.sql import functions as F
 
 from careloom import jobs
 from careloom.operators.bundles import validate_entries
+from careloom.plans import feeds
+from careloom.sources.tables import read_table
 
-FEEDS = ["hl7_results_to_resources", "hl7_vaccinations_to_resources", "practice_roster_to_resources", "member_roster_to_resources"]
+FEEDS = [
+    "hl7_results_to_resources",
+    "hl7_vaccinations_to_resources",
+    "practice_roster_to_resources",
+    "member_roster_to_resources",
+    "rx_claim_to_resources",
+    "hl7_admissions_to_resources",
+    "x12_claims_to_resources",
+]
 
 
 def _references(node):
+    # A claim's link to the claim it adjusts may point outside the batch.
     if isinstance(node, dict):
         for k, v in node.items():
             if k == "reference" and isinstance(v, str):
                 yield v
-            else:
+            elif k != "related":
                 yield from _references(v)
     elif isinstance(node, list):
         for v in node:
@@ -58,3 +69,18 @@ def test_message_patients_carry_name_birth_date_and_gender(spark, odd):
     bodies = [json.loads(p.resource_json) for p in patients]
     assert bodies and all(b["identifier"][0]["type"]["coding"][0]["code"] == "MR" for b in bodies)
     assert any("birthDate" in b and "gender" in b and b.get("name") for b in bodies)
+
+
+def test_medical_claim_bundles_resolve_their_references(spark, odd):
+    bundles = jobs.medical_claim_to_resources(spark, odd).collect()
+    resources = feeds.medical_claim_resources(read_table(spark, odd, "medical_claim_stage")).collect()
+    assert len(bundles) == len({r.bundle_id for r in resources})
+    for row in bundles:
+        body = json.loads(row.bundle_json)
+        entries = body["entry"]
+        assert len(entries) == row.entry_count
+        ids = {f"{e['resource']['resourceType']}/{e['resource']['id']}" for e in entries}
+        assert len(ids) == len(entries)
+        for e in entries:
+            for ref in _references(e["resource"]):
+                assert ref in ids, (row.bundle_id, ref)
