@@ -38,21 +38,23 @@ def new_tenant_keys(spark: SparkSession, tenants) -> DataFrame:
     return tenant_keys(spark, {t: secrets.token_bytes(32) for t in tenants})
 
 
-def _fresh_keys(batches):
-    for pdf in batches:
-        yield pdf.assign(key=[secrets.token_bytes(32) for _ in range(len(pdf))])
+# A random version-4 UUID from the JVM's secure random source.
+_SECURE_UUID = "reflect('java.util.UUID', 'randomUUID')"
 
 
 def generate_tenant_keys(df: DataFrame) -> DataFrame:
     """A fresh random 256-bit key for every tenant of ``df``.
 
-    Keys are drawn on the executors from the operating system's secure
-    random source, so they appear in no query text or plan, and the key table
-    is checkpointed so a retried task can never see a different key.
+    Each key is the SHA-256 of two random UUIDs drawn on the executors from
+    the JVM's secure random source, so no key material appears in query text
+    or plans, and the key table is checkpointed so a retried task can never
+    see a different key.
     """
     checkpoint_dir(df.sparkSession)
     tenants = df.select("tenant_id").distinct()
-    return tenants.mapInPandas(_fresh_keys, KEY_SCHEMA).checkpoint()
+    seed = F.concat(F.expr(_SECURE_UUID), F.expr(_SECURE_UUID))
+    keys = tenants.select(F.col("tenant_id"), F.unhex(F.sha2(seed, 256)).alias("key"))
+    return keys.checkpoint()
 
 
 def encrypt_columns(df: DataFrame, keys: DataFrame, columns=MEMBER_COLUMNS, mode: str = "GCM") -> DataFrame:

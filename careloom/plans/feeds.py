@@ -553,11 +553,13 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
     # monthly copies) and joined to their members by id, so every member's
     # bundle carries the payer and practitioner its patient and coverage name.
     payers = roster_ops.roster_payers(ok).select(
+        F.col("tenant_id").alias("_payer_tenant"),
         natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("insurance_company_id")).alias("_payer_rid"),
         F.col("insurance_company_id").alias("_payer_key"),
         F.col("payer_name").alias("_payer_name"),
     )
     pracs = roster_ops.roster_physicians(ok).select(
+        F.col("tenant_id").alias("_prac_tenant"),
         natural_id("Practitioner", F.col("tenant_id"), F.col("physician_npi")).alias("_prac_rid"),
         F.col("physician_npi").alias("_prac_npi"),
         F.col("first_name").alias("_prac_first"),
@@ -588,7 +590,7 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
         b.period(F.col("insurance_effective_date").cast("date"), F.col("insurance_end_date").cast("date")).alias("period"),
         b.compact(F.when(clean("insurance_group_plan_id").isNotNull(), F.struct(b.concept(None, F.lit("plan")).alias("type"), clean("insurance_group_plan_id").alias("value")))).alias("class"),
     )
-    return _many_rows(
+    per_member = _many_rows(
         members,
         "tenant_id",
         bundle,
@@ -599,6 +601,21 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
             ("Practitioner", F.col("_prac_rid"), prac_body, F.col("_prac_npi").isNotNull()),
         ],
     )
+    # Payers and practitioners that only earlier roster rows name still become
+    # resources, each in a bundle of its own.
+    named_payers = members.select("_payer_rid").distinct()
+    named_pracs = members.select("_prac_rid").distinct()
+    other_payers = payers.join(named_payers, "_payer_rid", "left_anti").withColumn("tenant_id", F.col("_payer_tenant"))
+    other_pracs = pracs.join(named_pracs, "_prac_rid", "left_anti").withColumn("tenant_id", F.col("_prac_tenant"))
+    lone_payers = _many_rows(
+        other_payers, "tenant_id", stable_id(F.lit("Bundle"), F.col("tenant_id"), F.lit("payer"), F.col("_payer_key")),
+        [("Organization", F.col("_payer_rid"), payer_body)],
+    )
+    lone_pracs = _many_rows(
+        other_pracs, "tenant_id", stable_id(F.lit("Bundle"), F.col("tenant_id"), F.lit("practitioner"), F.col("_prac_npi")),
+        [("Practitioner", F.col("_prac_rid"), prac_body)],
+    )
+    return per_member.unionByName(lone_payers).unionByName(lone_pracs)
 
 
 # -- HL7 admissions and X12 claims -----------------------------------------------------
