@@ -189,12 +189,21 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("claim_id"))
     claim_rid = natural_id("Claim", F.col("tenant_id"), F.col("claim_id"))
 
-    service_start = parse_date("service_start_date")
-    service_end = parse_date("service_end_date")
+    # Values read several times are parsed once, in their own projection.
+    lines = lines.withColumns(
+        {
+            "_start": parse_date("service_start_date"),
+            "_end": parse_date("service_end_date"),
+            "_n": line_order(F.col("line_number")),
+            "_units": to_double("service_units"),
+            "_charges": to_decimal("service_line_charges"),
+        }
+    )
+    service_start, service_end = F.col("_start"), F.col("_end")
     ss, se = complete_period(service_start, service_end)
-    n = line_order(F.col("line_number"))
-    units = to_double("service_units")
-    charges = to_decimal("service_line_charges")
+    n = F.col("_n")
+    units = F.col("_units")
+    charges = F.col("_charges")
     product = F.coalesce(b.concept(CPT, clean("cpt_code")), b.concept(HCPCS, clean("hcpcs_code")))
     adjudication = b.compact(
         *[
