@@ -29,7 +29,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from careloom.llm.text import map_rows, row_key, utf8
 from careloom.session import checkpoint_dir
@@ -38,18 +37,10 @@ from careloom.sources.tables import read_table
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
-ROW = T.StructType([T.StructField("id", T.LongType()), T.StructField("hash", T.LongType())])
-KEYS = T.StructType(
-    [
-        T.StructField("high", T.LongType()),
-        T.StructField("low", T.LongType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("hash", T.LongType()),
-        T.StructField("lines", T.BinaryType()),
-    ]
-)
-DROPS = T.StructType(KEYS.fields[2:])
-EDGES = T.StructType([*KEYS.fields[:3], T.StructField("documents", T.LongType())])
+KEYS = "high long, low long, id long, hash long, lines binary"
+DROPS = "id long, hash long, lines binary"
+EDGES = "high long, low long, id long, documents long"
+KEPT = "id long, hash long, dropped long, keep binary"
 
 
 def pack(numbers: list[int]) -> bytes:
@@ -131,7 +122,6 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents
     Lines after the bitmap's end stay.
     """
     lost = repeated_lines(documents, min_chars, min_documents)
-    schema = T.StructType([*ROW.fields, T.StructField("dropped", T.LongType()), T.StructField("keep", T.BinaryType())])
 
     def merged(arriving: Iterator[tuple]) -> Iterator[tuple]:
         for row_id, row_hash, bitmaps in arriving:
@@ -140,7 +130,7 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents
             yield row_id, row_hash, len(gone), pack(stay)
 
     # A row's keys have lines of their own, so a group is no larger than its document.
-    return map_rows(lost.groupBy("id", "hash").agg(F.collect_set("lines").alias("lines")), merged, schema)
+    return map_rows(lost.groupBy("id", "hash").agg(F.collect_set("lines").alias("lines")), merged, KEPT)
 
 
 def kept_text(text: Column, keep: Column) -> Column:

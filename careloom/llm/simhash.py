@@ -30,9 +30,8 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from careloom.llm.text import map_rows, utf8
+from careloom.llm.text import map_rows, row_key, utf8
 from careloom.operators.identity import connected_components
 from careloom.session import checkpoint_dir
 from careloom.sources.tables import read_table
@@ -63,15 +62,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits): the fingerprint as a signed long."""
+    """(doc_id, text_hash, bits): the fingerprint as a signed long."""
 
     def rows(arriving: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in arriving:
+        for doc_id, text_hash, text in arriving:
             value = fingerprint(text, shingle_words)
-            yield doc_id, value - (value >> 63 << 64)
+            yield doc_id, text_hash, value - (value >> 63 << 64)
 
-    schema = T.StructType([T.StructField("doc_id", documents.schema["doc_id"].dataType), T.StructField("bits", T.LongType())])
-    return map_rows(documents.select("doc_id", utf8(F.col("text")).alias("text")), rows, schema)
+    texts = documents.select(F.col("doc_id").cast("long"), row_key(F.col("doc_id"), F.col("text"))["hash"].alias("text_hash"), utf8(F.col("text")).alias("text"))
+    return map_rows(texts, rows, "doc_id long, text_hash long, bits long")
 
 
 # -- choosing parts and thresholds -------------------------------------------------
@@ -286,7 +285,11 @@ def near_links(values: DataFrame, parts: list[tuple[list[int], int]], max_bits:
 
 
 def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """(doc_id, fingerprint, component_id): the smallest id that links lead to names the group."""
+    """(doc_id, fingerprint, component_id, text_hash, group_bits) of every document.
+
+    ``component_id`` is the smallest id that links lead to; ``group_bits`` names
+    the group also where no member has an id.
+    """
     checkpoint_dir(documents.sparkSession)
     marked = fingerprints(documents, shingle_words).checkpoint()
     firsts = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
@@ -294,13 +297,23 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     order = bit_order(values)
     parts = choose_parts(firsts.count(), order, distance_shares(values, order), max_bits) if firsts.head(1) else []
     if not parts:
-        groups = firsts.select("bits", F.col("first_id").alias("component_id"))
+        groups = firsts.select("bits", F.col("first_id").alias("component_id"), F.col("bits").alias("group_bits"))
     else:
         linked = connected_components(near_links(values, parts, max_bits, block_size)).withColumnRenamed("node", "bits")
         named = firsts.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits")).checkpoint()
         names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        groups = named.join(names, "component").select("bits", "component_id")
-    return marked.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        groups = named.join(names, "component").select("bits", "component_id", F.col("component").alias("group_bits"))
+    digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
+    return marked.join(groups, "bits").select("doc_id", digits.alias("fingerprint"), "component_id", "text_hash", "group_bits")
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``documents`` without near duplicates: the row with the smallest id (and text hash) of each group stays."""
+    row = F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), F.col("text_hash").alias("hash"))
+    groups = near_groups(documents, shingle_words, max_bits)
+    firsts = groups.groupBy("group_bits").agg(F.min(row).alias("_first")).select("_first")
+    keyed = documents.withColumn("_first", row_key(F.col("doc_id"), F.col("text")))
+    return keyed.join(firsts, "_first", "left_semi").dropDuplicates(["_first"]).drop("_first")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

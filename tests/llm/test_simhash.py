@@ -89,3 +89,12 @@ def test_missing_ids(spark):
     data = [(None, "a b c d e"), (3, "a b c d e"), (None, "other words"), (2, None)]
     got = simhash.near_groups(spark.createDataFrame(data, "doc_id long, text string")).orderBy(F.col("doc_id").asc_nulls_last()).collect()
     assert [r.component_id for r in got[:2]] == [2, 3]
+
+
+def test_one_document_of_each_group_stays(spark):
+    data = rows()
+    data += [data[5], (None, "first without id", "x"), (None, "second without id and quite other", "x"), (3, "a second text of id three", "x")]
+    left = simhash.one_of_each_group(spark.createDataFrame(data, SCHEMA)).collect()
+    prints = [plain_fingerprint(t) for _, t, _ in data]
+    assert len(left) == len(set(plain_groups(prints)))
+    assert left[0].asDict().keys() == {"doc_id", "text", "component_id"}
