@@ -104,7 +104,8 @@ def edited_documents(documents: DataFrame) -> DataFrame:
     rows = documents.select(key["id"].alias("id"), key["hash"].alias("hash"), F.coalesce("text", F.lit("")).alias("text"))
     same = Window.partitionBy("id", "hash")
     numbered = rows.withColumns({"copy": F.row_number().over(same.orderBy("id")), "copies": F.count(F.lit(1)).over(same)})
-    distinct = numbered.filter("copy = 1").drop("copy")
+    # Both conditions keep both window columns in every use of this table, so that its one shuffle is reused.
+    distinct = numbered.filter("copy = 1 AND copies > 0").drop("copy")
     following = successors(rows)
     sizes = rows.select("id", "hash", F.floor(F.length("text") / 2).cast("int").alias("half")).distinct()
     wanted = following.join(sizes, ["id", "hash"]).select(
