@@ -344,7 +344,7 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming bundles split into one row per entry."""
-    return _entries(spark, tables_dir).drop("tenant_id")
+    return _entries(spark, tables_dir)
 
 
 def type_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,8 +445,8 @@ def hl7_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lab_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per patient, encounter and test: first test time, last result time and results."""
-    return message_ops.lab_panels(_hl7(spark, tables_dir))
+    """Per tenant, patient, encounter and test: first test time, last result time and results."""
+    return message_ops.lab_panels(_hl7(spark, tables_dir), _t(spark, tables_dir, "inbound_message"))
 
 
 def x12_claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

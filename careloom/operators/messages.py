@@ -195,15 +195,17 @@ def hl7_senders(segments: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def lab_panels(segments: DataFrame) -> DataFrame:
-    """Per patient, encounter and test: earliest test time, latest result time and the results.
+def lab_panels(segments: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per tenant, patient, encounter and test: earliest test time, latest result time and the results.
 
     Test is OBR-4 (component 1), its time OBR-7; a result's time is OBX-14,
     else its order's OBR-7.  Results are (code, value, unit, interpretation).
+    A record number is unique only within its assigning authority (PID-3.4).
     """
     oru = segments.filter(F.col("message_type") == "ORU^R01")
     w = _running("file_id", "segment_index")
-    ctx = F.struct("message_index", component(first_repetition(field(3)), 1).alias("mrn"))
+    record = first_repetition(field(3))
+    ctx = F.struct("message_index", component(record, 1).alias("mrn"), _blank_null(component(record, 4)).alias("authority"))
     pid = F.last(F.when(F.col("segment_type") == "PID", ctx), ignorenulls=True).over(w)
     pv1 = F.last(F.when(F.col("segment_type") == "PV1", F.struct("message_index", field(19).alias("visit"))), ignorenulls=True).over(w)
     obr = F.last(
@@ -214,6 +216,7 @@ def lab_panels(segments: DataFrame) -> DataFrame:
     same = _same_message
     flat = rows.select(
         F.when(same("pid"), F.col("pid.mrn")).alias("patient_mrn"),
+        F.when(same("pid"), F.col("pid.authority")).alias("assigning_authority"),
         F.when(same("pv1"), _blank_null(F.col("pv1.visit"))).alias("encounter_id"),
         F.when(same("obr"), F.col("obr.test")).alias("test_code"),
         parse_compact_ts(F.when(same("obr"), F.col("obr.test_time"))).alias("test_ts"),
@@ -222,7 +225,8 @@ def lab_panels(segments: DataFrame) -> DataFrame:
         "segment_index",
         "file_id",
     )
-    return flat.groupBy("patient_mrn", "encounter_id", "test_code").agg(
+    flat = flat.join(messages.select("file_id", "tenant_id"), "file_id")
+    return flat.groupBy("tenant_id", "assigning_authority", "patient_mrn", "encounter_id", "test_code").agg(
         F.min("test_ts").alias("first_test_ts"),
         F.max("result_ts").alias("last_result_ts"),
         F.transform(F.array_sort(F.collect_list(F.struct("file_id", "segment_index", "result"))), lambda x: x["result"]).alias("results"),

@@ -48,7 +48,7 @@ def vital_components(kind: Column, text: Column) -> Column:
     """Array of (component, value, unit) for one vital value; empty when it has no digits."""
     t = F.lower(F.trim(text))
     first = _num(t, NUMBER)
-    first_unit = F.nullif(F.trim(F.regexp_extract(text, NUMBER + r"\s*([^\d\s,;/][^\s,;]*)", 2)), F.lit(""))
+    first_unit = F.nullif(F.trim(F.regexp_extract(text, NUMBER + r"(?![\d.])\s*([^\d\s,;/][^\s,;]*)", 2)), F.lit(""))
 
     # Blood pressure: the last n/n pair; first number systolic, second diastolic.
     pairs = F.regexp_extract_all(t, F.lit(r"(\d+(?:\.\d+)?)\s*/\s*(\d+(?:\.\d+)?)"), 0)
@@ -80,10 +80,10 @@ def vital_components(kind: Column, text: Column) -> Column:
     code = F.coalesce(F.create_map(*[x for k, v in VITAL_CODES.items() for x in (F.lit(k), F.lit(v))])[kind], kind)
     other = F.when(first.isNotNull(), F.array(_component(code, first, first_unit)))
     out = (
-        F.when(kind == "BP", bp)
+        F.when(t.contains("pint"), fluid)
+        .when(kind == "BP", bp)
         .when(kind == "WT", weight)
         .when(kind == "HT", height)
-        .when((kind == "FLUID") & t.contains("pint"), fluid)
         .otherwise(other)
     )
     return F.coalesce(out, F.array().cast("array<struct<component:string,value:double,unit:string>>"))

@@ -163,7 +163,7 @@ def _h(c: str):
 
 
 def _patient_ids(tenant="tenant_id", member="member_id"):
-    return natural_id("Patient", F.col(tenant), clean(member))
+    return natural_id("Patient", F.col(tenant), clean(member), required=[clean(member)])
 
 
 def _payer_id(tenant="tenant_id", payer="insurance_company_id"):
@@ -296,7 +296,7 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
     h = _h
     cs, ce = complete_period(parse_date(h("claim_start_date")), parse_date(h("claim_end_date")))
     kind = claim_ops.claim_kind(h("claim_type"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), clean(h("member_id")))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), clean(h("member_id")), required=[clean(h("member_id"))])
     payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), clean(h("insurance_company_id")), required=[clean(h("insurance_company_id"))])
     facility_rid = natural_id("Organization", F.col("tenant_id"), F.lit("npi"), clean(h("rendering_facility_npi")), required=[clean(h("rendering_facility_npi"))])
     coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean(h("member_id")), clean(h("insurance_company_id")))
@@ -474,7 +474,7 @@ def rx_claim_resources(rx: DataFrame) -> DataFrame:
         F.min_by(req_rid, F.struct(n.isNull(), n, F.col("row_id"))).alias("first_request"),
     )
     h = _h
-    p_rid = natural_id("Patient", F.col("tenant_id"), clean(h("member_id")))
+    p_rid = natural_id("Patient", F.col("tenant_id"), clean(h("member_id")), required=[clean(h("member_id"))])
     claim_body = F.struct(
         F.lit("Claim").alias("resourceType"), claim_rid.alias("id"),
         F.array(b.identifier("RI", CLAIM_SYSTEM, F.col("claim_id"))).alias("identifier"),
@@ -635,7 +635,7 @@ def hl7_admission_resources(messages: DataFrame) -> DataFrame:
     segs = message_ops.hl7_segments(messages)
     enc = message_ops.hl7_admission_encounters(segs).join(messages.select("file_id", "tenant_id"), "file_id")
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"), required=[F.col("patient_mrn")])
     enc_rid = natural_id("Encounter", F.col("tenant_id"), F.col("encounter_key"))
     prac_rid = natural_id("Practitioner", F.col("tenant_id"), F.col("attending_npi"), required=[F.col("attending_npi")])
     classes = F.create_map(F.lit("I"), F.lit("IMP"), F.lit("E"), F.lit("EMER"), F.lit("O"), F.lit("AMB"))
@@ -727,7 +727,7 @@ def hl7_result_resources(messages: DataFrame) -> DataFrame:
     placed = segs.filter(F.col("segment_type") == "OBX").select("file_id", "segment_index", "message_index")
     rows = results.join(placed, ["file_id", "segment_index"]).join(_message_patient(segs), ["file_id", "message_index"], "left").join(files, "file_id")
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"), required=[F.col("patient_mrn")])
     order_rid = natural_id("ServiceRequest", F.col("tenant_id"), F.col("order_id"))
     obs_rid = natural_id("Observation", F.col("tenant_id"), F.col("file_id"), F.col("segment_index"))
     status = F.coalesce(decode_status(F.col("status"), RESULT_STATUS), F.lit("unknown"))
@@ -775,7 +775,7 @@ def hl7_vaccination_resources(messages: DataFrame) -> DataFrame:
         .join(messages.select("file_id", "tenant_id"), "file_id")
     )
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"), required=[F.col("patient_mrn")])
     imm_rid = natural_id("Immunization", F.col("tenant_id"), F.col("file_id"), F.col("segment_index"))
     immunization = res.build_immunization(
         imm_rid,
@@ -894,7 +894,7 @@ def x12_claim_resources(messages: DataFrame) -> DataFrame:
     )
     claims = items.join(diags, key, "left").join(files, "file_id")
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("claim_id"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("subscriber"), F.col("subscriber_id"))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("subscriber"), F.col("subscriber_id"), required=[F.col("subscriber_id")])
     payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("payer_id"), required=[F.col("payer_id")])
     claim_rid = natural_id("Claim", F.col("tenant_id"), F.lit("837"), F.col("claim_id"))
     claim_body = F.struct(
@@ -936,7 +936,7 @@ def crosswalk_patient_resources(crosswalk: DataFrame) -> DataFrame:
     per_member = crosswalk.filter(F.col("crnt_num").isNotNull()).groupBy("tenant", "crnt_num").agg(
         F.sort_array(F.collect_set(F.struct("prvs_num", "prvs_id_efctv_dt", "prvs_id_obslt_dt"))).alias("prev")
     )
-    rid = natural_id("Patient", F.col("tenant"), F.lit("mbi"), F.col("crnt_num"))
+    rid = natural_id("Patient", F.col("tenant"), F.lit("mbi"), F.col("crnt_num"), required=[F.col("crnt_num")])
     body = F.struct(
         F.lit("Patient").alias("resourceType"), rid.alias("id"),
         F.concat(
@@ -955,7 +955,7 @@ def hedis_diagnosis_resources(diagnoses: DataFrame) -> DataFrame:
     """Patients and conditions of quality-program diagnosis files."""
     tenant = F.get(F.split(F.col("file_path"), "/"), 1)
     rows = diagnoses.withColumn("tenant_id", tenant).filter(F.col("member_id").isNotNull())
-    patient_rid = natural_id("Patient", F.col("tenant_id"), clean("member_id"))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), clean("member_id"), required=[clean("member_id")])
     cond_rid = natural_id("Condition", F.col("tenant_id"), F.col("batch_id"), F.col("line_number"))
     status = F.when(F.col("end_date").isNotNull() & (F.col("end_date") < F.current_date()), F.lit("resolved")).otherwise(F.lit("active"))
     cond_body = F.struct(
@@ -975,7 +975,7 @@ def surgical_history_resources(surgeries: DataFrame) -> DataFrame:
     """Procedures of EHR surgical-history files for the practice's patients."""
     tenant = F.get(F.split(F.col("file_path"), "/"), 1)
     rows = surgeries.withColumn("tenant_id", tenant).filter(F.col("patient_id").isNotNull())
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.col("apuid"), F.col("patient_id"))
+    patient_rid = natural_id("Patient", F.col("tenant_id"), F.col("apuid"), F.col("patient_id"), required=[F.col("patient_id")])
     rid = natural_id("Procedure", F.col("tenant_id"), F.col("apuid"), F.col("record_id"))
     body = F.struct(
         F.lit("Procedure").alias("resourceType"), rid.alias("id"), F.lit("completed").alias("status"),
