@@ -13,8 +13,8 @@ minimum picks them.
 
 Defined results: NULL and empty texts have no terms and an empty fingerprint,
 which is wholly like another empty one and unlike all others; equal texts have
-equal fingerprints; a NULL id counts as the smallest; equal rows are one document
-when the next one is looked for; an empty table gives an empty result.
+equal fingerprints; a NULL id counts as the smallest; equal rows follow one
+another; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -75,68 +75,59 @@ def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     return F.when((a == "") | (b == ""), (a == b).cast("double")).otherwise(sum(same[1:], same[0]) / F.lit(float(samples)))
 
 
-def successors(rows: DataFrame) -> DataFrame:
-    """(id, hash, next_id, next_hash): the next row of (id, hash) in descending order, after the last the first.
-
-    Rows are cut into ranges; the window runs inside a range, and the seams come
-    from one row a range.
-    """
-    checkpoint_dir(rows.sparkSession)
-    key = F.struct("id", "hash")
-    order = [F.col("id").desc(), F.col("hash").desc()]
-    ranged = rows.select("id", "hash").distinct().repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
-    firsts = ranged.groupBy("part").agg(F.max(key).alias("first"))
-    seam = F.coalesce(F.lead("first").over(Window.orderBy("part")), F.max("first").over(Window.partitionBy()))
-    inside = ranged.withColumn("inside", F.lead(key).over(Window.partitionBy("part").orderBy(*order)))
-    # One row a range, so the number of partitions bounds what is sent.
-    joined = inside.join(F.broadcast(firsts.select("part", seam.alias("seam"))), "part")
-    after = F.coalesce("inside", "seam")
-    return joined.select("id", "hash", after["id"].alias("next_id"), after["hash"].alias("next_hash"))
+def range_starts(keys: DataFrame) -> list[tuple[int, int]]:
+    """First (id, hash) of each of as many ranges of equal size as a shuffle has partitions, in descending order."""
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = keys.repartitionByRange(parts, F.col("id").desc(), F.col("hash").desc())
+    firsts = ranged.groupBy(F.spark_partition_id()).agg(F.max(F.struct("id", "hash")).alias("first")).collect()
+    return sorted({(r["first"]["id"], r["first"]["hash"]) for r in firsts}, reverse=True)
 
 
 def edited_documents(documents: DataFrame) -> DataFrame:
-    """(id, hash, copies, text, edited, next_id, next_hash) of every distinct row.
+    """(part, n, id, text, edited, next_part, next_n) of every row, which part and n name.
 
     ``edited`` is the text with its last half replaced by as much of the start of
-    the next document, in descending order of ids.
+    the next document, in descending order of ids (then of text hashes); after the
+    last comes the first.  Texts are shuffled once, into ranges of that order; the
+    first row of a range is also sent to the range before it, as its end.
     """
     key = row_key(F.col("doc_id"), F.col("text"))
     rows = documents.select(key["id"].alias("id"), key["hash"].alias("hash"), F.coalesce("text", F.lit("")).alias("text"))
-    same = Window.partitionBy("id", "hash")
-    numbered = rows.withColumns({"copy": F.row_number().over(same.orderBy("id")), "copies": F.count(F.lit(1)).over(same)})
-    # Both conditions keep both window columns in every use of this table, so that its one shuffle is reused.
-    distinct = numbered.filter("copy = 1 AND copies > 0").drop("copy")
-    following = successors(rows)
-    sizes = rows.select("id", "hash", F.floor(F.length("text") / 2).cast("int").alias("half")).distinct()
-    wanted = following.join(sizes, ["id", "hash"]).select(
-        F.col("next_id").alias("id"), F.col("next_hash").alias("hash"), F.col("id").alias("to_id"), F.col("hash").alias("to_hash"), "half"
-    )
-    given = distinct.join(wanted, ["id", "hash"]).select(
-        F.col("to_id").alias("id"), F.col("to_hash").alias("hash"), F.expr("left(text, half)").alias("start"),
-        F.col("id").alias("next_id"), F.col("hash").alias("next_hash"),
+    starts = range_starts(rows.select("id", "hash")) or [(0, 0)]
+    listed = F.array(*[F.struct(F.lit(i).cast("bigint").alias("id"), F.lit(h).cast("bigint").alias("hash")) for i, h in starts])
+    own = F.struct("id", "hash")
+    part = F.size(F.filter(listed, lambda start: start >= own)) - 1
+    here = F.struct(part.alias("part"), F.lit(0).alias("seam"))
+    before = F.struct(F.pmod(part - 1, F.lit(len(starts))).alias("part"), F.lit(1).alias("seam"))
+    sent = rows.select(F.inline(F.when(F.array_contains(listed, own), F.array(here, before)).otherwise(F.array(here))), "id", "hash", "text")
+
+    order = Window.partitionBy("part").orderBy("seam", F.col("id").desc(), F.col("hash").desc())
+    placed = sent.withColumns({"n": F.row_number().over(order), "following": F.lead("text").over(order), "ends": F.lead("seam").over(order) == 1})
+    edited = F.expr("left(text, length(text) - cast(floor(length(text) / 2) AS int)) || left(following, cast(floor(length(text) / 2) AS int))")
+    return placed.filter("seam = 0").select(
+        "part", "n", "id", "text", edited.alias("edited"),
+        F.when(F.col("ends"), (F.col("part") + 1) % len(starts)).otherwise(F.col("part")).alias("next_part"),
+        F.when(F.col("ends"), 1).otherwise(F.col("n") + 1).alias("next_n"),
     )
-    kept = F.expr("left(text, length(text) - cast(floor(length(text) / 2) AS int))")
-    return distinct.join(given, ["id", "hash"]).select("id", "hash", "copies", "text", F.concat(kept, "start").alias("edited"), "next_id", "next_hash")
 
 
 def edit_likeness(documents: DataFrame) -> DataFrame:
     """Fingerprints of all documents and their edited texts, and how alike they and their neighbours are."""
+    checkpoint_dir(documents.sparkSession)
     edited = edited_documents(documents)
-    versions = F.explode(F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"))))
-    texts = edited.select("id", "hash", versions.alias("v")).select("id", "hash", "v.version", "v.text")
-    signed = signatures(texts, ["id", "hash", "version"]).groupBy("id", "hash").agg(
+    versions = F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))
+    signed = signatures(edited.select("part", "n", F.inline(versions)), ["part", "n", "version"]).groupBy("part", "n").agg(
         F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("own"),
         F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("changed"),
     )
     facts = edited.select(
-        "id", "hash", "copies", "next_id", "next_hash",
+        "part", "n", "id", "next_part", "next_n",
         F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
     )
-    rows = facts.join(signed, ["id", "hash"], "left").withColumns({c: F.coalesce(c, F.lit("")) for c in ("own", "changed")})
+    rows = facts.join(signed, ["part", "n"], "left").withColumns({c: F.coalesce(c, F.lit("")) for c in ("own", "changed")})
     rows = rows.checkpoint()
-    after = rows.select(F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), F.col("own").alias("next_own"))
-    each = rows.join(after, ["next_id", "next_hash"]).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
-    return each.select(
+    after = rows.select(F.col("part").alias("next_part"), F.col("n").alias("next_n"), F.col("own").alias("next_own"))
+    return rows.join(after, ["next_part", "next_n"]).select(
         F.when(F.col("id") > -(2**63), F.col("id")).alias("doc_id"),
         "n_chars",
         "edited_sha256",

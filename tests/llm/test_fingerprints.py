@@ -72,5 +72,19 @@ def test_likeness_estimates_generalised_jaccard(spark):
     assert sum(e * e for e in errors) / 200 < 1.5 * sum(e * (1 - e) / fingerprints.SAMPLES for e in exact.values()) / 200 + 1e-3
 
 
+def test_every_document_is_followed_by_the_next(spark):
+    """All ids differ, so that one row follows each, whatever the ranges."""
+    texts = {i * 7: f"{i} " * (i % 5 + 1) for i in range(60)}
+    df = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SCHEMA).repartition(4)
+    got = {r.doc_id: r.edited_sha256 for r in fingerprints.edit_likeness(df).collect()}
+    order = sorted(texts, reverse=True)
+    for doc, after in zip(order, [*order[1:], order[0]]):
+        half = len(texts[doc]) // 2
+        edited = texts[doc][: len(texts[doc]) - half] + texts[after][:half]
+        assert got[doc] == hashlib.sha256(edited.encode()).hexdigest()
+    one = fingerprints.edit_likeness(df.filter("doc_id = 7")).collect()
+    assert [(r.doc_id, r.near_next) for r in one] == [(7, 1.0)]
+
+
 def test_empty_table(spark):
     assert fingerprints.edit_likeness(spark.createDataFrame([], SCHEMA)).count() == 0
