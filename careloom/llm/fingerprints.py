@@ -98,8 +98,10 @@ def edited_documents(documents: DataFrame) -> DataFrame:
     own = F.struct("id", "hash")
     part = F.size(F.filter(listed, lambda start: start >= own)) - 1
     here = F.struct(part.alias("part"), F.lit(0).alias("seam"))
-    before = F.struct(F.pmod(part - 1, F.lit(len(starts))).alias("part"), F.lit(1).alias("seam"))
+    before = F.struct(F.when(part == 0, len(starts) - 1).otherwise(part - 1).alias("part"), F.lit(1).alias("seam"))
     sent = rows.select(F.inline(F.when(F.array_contains(listed, own), F.array(here, before)).otherwise(F.array(here))), "id", "hash", "text")
+    # One range a task: its terms fit in memory.  The condition is the one that joins add, so that all uses share this shuffle.
+    sent = sent.filter("part IS NOT NULL").repartitionById(len(starts), F.col("part"))
 
     order = Window.partitionBy("part").orderBy("seam", F.col("id").desc(), F.col("hash").desc())
     placed = sent.withColumns({"n": F.row_number().over(order), "following": F.lead("text").over(order), "ends": F.lead("seam").over(order) == 1})
