@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from careloom.functions.dates import parse_date
-from careloom.functions.joins import broadcast_if_small
 from careloom.session import checkpoint_dir
 
 # Member columns of staged claims that are encrypted per field.
@@ -64,7 +63,7 @@ def encrypt_columns(df: DataFrame, keys: DataFrame, columns=MEMBER_COLUMNS, mode
     stores that need equal values to encrypt alike.  NULL stays NULL.  The key
     table has one row per tenant and is broadcast once its size is checked.
     """
-    joined = df.join(broadcast_if_small(keys.withColumnRenamed("key", "_key")), "tenant_id", "left")
+    joined = df.join(keys.withColumnRenamed("key", "_key"), "tenant_id", "left")
     padding = "DEFAULT" if mode == "GCM" else "PKCS"
     enc = {c: F.hex(F.aes_encrypt(F.col(c).cast("string"), F.col("_key"), F.lit(mode), F.lit(padding))) for c in columns}
     return joined.withColumns(enc).drop("_key").select(*df.columns)
@@ -72,7 +71,7 @@ def encrypt_columns(df: DataFrame, keys: DataFrame, columns=MEMBER_COLUMNS, mode
 
 def decrypt_columns(df: DataFrame, keys: DataFrame, columns=MEMBER_COLUMNS, mode: str = "GCM") -> DataFrame:
     """Inverse of :func:`encrypt_columns`; text that does not decrypt gives NULL."""
-    joined = df.join(broadcast_if_small(keys.withColumnRenamed("key", "_key")), "tenant_id", "left")
+    joined = df.join(keys.withColumnRenamed("key", "_key"), "tenant_id", "left")
     padding = "DEFAULT" if mode == "GCM" else "PKCS"
     dec = {
         c: F.try_aes_decrypt(F.unhex(F.col(c)), F.col("_key"), F.lit(mode), F.lit(padding)).cast("string") for c in columns

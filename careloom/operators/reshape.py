@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions._util import explode_rows
-from careloom.functions.joins import broadcast_if_small
 from careloom.functions.keys import natural_id
 from careloom.functions.text import clean_upper
 
@@ -123,7 +122,7 @@ def risk_conditions(df: DataFrame, keys: list, flag_columns: list, version: str,
     )
     flags = explode_rows(df, keys, F.array_compact(cols), "risk_key")
     codes = value_set.select(F.col("code_key").alias("risk_key"), "code", "display", "system")
-    return flags.join(broadcast_if_small(codes), "risk_key", "left")
+    return flags.join(codes, "risk_key", "left")
 
 
 def nest_questionnaire(answers: DataFrame, response_keys: list, item: str, item_order: str, answer: str, answer_order: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions._util import explode_rows
-from careloom.functions.joins import broadcast_if_small
 from careloom.functions.keys import stable_id
 from careloom.functions.text import squash
 
@@ -117,7 +116,7 @@ def code_vitals_by_name(vitals: DataFrame, value_set: DataFrame) -> DataFrame:
             F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.transform(F.sequence(i, F.greatest(n, F.lit(1))), lambda j: F.substring("d", i, j - i + 1))))
         ).alias("piece"),
     ).filter(F.col("piece") != "").distinct()
-    matched = names.join(broadcast_if_small(subs), names["name_key"] == subs["piece"], "left")
+    matched = names.join(subs, names["name_key"] == subs["piece"], "left")
     best = matched.groupBy("vitals_name").agg(F.min_by("code", "code_key").alias("code"))
     return best.select("vitals_name", "code")
 
