@@ -52,21 +52,54 @@ def packed_sample(term: Column, log_weight: Column, which: int) -> Column:
     b = F.shiftrightunsigned(drawn, 20) / F.lit(float(2**44))
     t = F.floor(log_weight / r + b)
     score = ((log_c - r * (t - b + 1) + 500) * F.lit(float(2**21))).cast("bigint")
-    sample = (drawn + t * F.lit(0x9E3779B1)).bitwiseAND(F.lit(0xFFFFFFFF))
+    low = F.lit(0xFFFFFFFF)
+    sample = (drawn.bitwiseAND(low) + t * F.lit(0x9E3779B1)).bitwiseAND(low)  # cut first, so that the sum cannot overflow
     return F.shiftleft(score, 32).bitwiseOR(sample)
 
 
-def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """(*keys, fingerprint) of every text with words; ``keys`` name a text."""
+def terms(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """(*keys, term) of every pair of neighbouring words; the last word has the empty one after it."""
     words = F.filter(F.split("text", SPACES), lambda w: w != "")
     split = texts.select(*keys, words.alias("_words"))
     pairs = split.select(*keys, F.explode(F.arrays_zip("_words", F.expr("slice(_words, 2, size(_words))").alias("_after"))).alias("_pair"))
-    term = F.xxhash64(F.col("_pair")["_words"], F.coalesce(F.col("_pair")["_after"], F.lit("")))
-    weighted = pairs.select(*keys, term.alias("_term")).groupBy(*keys, "_term").agg(F.log(F.count(F.lit(1))).alias("_weight"))
-    least = [F.min(packed_sample(F.col("_term"), F.col("_weight"), k)).alias(f"s{k}") for k in range(samples)]
-    drawn = weighted.groupBy(*keys).agg(*least)
-    digits = [F.lpad(F.lower(F.hex(F.col(f"s{k}").bitwiseAND(F.lit(0xFFFF)))), 4, "0") for k in range(samples)]
-    return drawn.select(*keys, F.concat(*digits).alias("fingerprint"))
+    return pairs.select(*keys, F.xxhash64(F.col("_pair")["_words"], F.coalesce(F.col("_pair")["_after"], F.lit(""))).alias("term"))
+
+
+def least_samples(counted: DataFrame, keys: list[str], samples: int) -> DataFrame:
+    """(*keys, s0, s1, ...): the least packed sample of (*keys, term, count) under every hash function."""
+    weighted = counted.select(*keys, "term", F.log("count").alias("weight"))
+    return weighted.groupBy(*keys).agg(*[F.min(packed_sample(F.col("term"), F.col("weight"), k)).alias(f"s{k}") for k in range(samples)])
+
+
+def as_text(samples: list[Column]) -> Column:
+    """Fingerprint: four hex digits of every sample."""
+    return F.concat(*[F.lpad(F.lower(F.hex(s.bitwiseAND(F.lit(0xFFFF)))), 4, "0") for s in samples])
+
+
+def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    """(*keys, fingerprint) of every text with words; ``keys`` name a text."""
+    counted = terms(texts, keys).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
+    return least_samples(counted, keys, samples).select(*keys, as_text([F.col(f"s{k}") for k in range(samples)]).alias("fingerprint"))
+
+
+def paired_signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    """(*keys, own, changed): fingerprints of ``text`` and ``edited``; one without words is NULL.
+
+    Terms that both hold equally often are sampled once for the two.
+    """
+    versions = F.array(F.struct(F.lit(False).alias("late"), "text"), F.struct(F.lit(True).alias("late"), F.col("edited").alias("text")))
+    found = terms(texts.select(*keys, F.inline(versions)), [*keys, "late"])
+    counts = found.groupBy(*keys, "term").agg(F.count_if(~F.col("late")).alias("before"), F.count_if("late").alias("after"))
+
+    def use(own: bool, changed: bool, count: str) -> Column:
+        return F.struct(F.lit(own).alias("own"), F.lit(changed).alias("changed"), F.col(count).alias("count"))
+
+    uses = F.when(F.col("before") == F.col("after"), F.array(use(True, True, "before"))).otherwise(
+        F.array(use(True, False, "before"), use(False, True, "after"))
+    )
+    least = least_samples(counts.select(*keys, "term", F.inline(uses)).filter("count > 0"), [*keys, "own", "changed"], samples)
+    both = least.groupBy(*keys).agg(*[F.min(F.when(F.col(of), F.col(f"s{k}"))).alias(f"{of}{k}") for of in ("own", "changed") for k in range(samples)])
+    return both.select(*keys, *[as_text([F.col(f"{of}{k}") for k in range(samples)]).alias(of) for of in ("own", "changed")])
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
@@ -117,11 +150,7 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     """Fingerprints of all documents and their edited texts, and how alike they and their neighbours are."""
     checkpoint_dir(documents.sparkSession)
     edited = edited_documents(documents)
-    versions = F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))
-    signed = signatures(edited.select("part", "n", F.inline(versions)), ["part", "n", "version"]).groupBy("part", "n").agg(
-        F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("own"),
-        F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("changed"),
-    )
+    signed = paired_signatures(edited.select("part", "n", "text", "edited"), ["part", "n"])
     facts = edited.select(
         "part", "n", "id", "next_part", "next_n",
         F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),

@@ -72,6 +72,18 @@ def test_likeness_estimates_generalised_jaccard(spark):
     assert sum(e * e for e in errors) / 200 < 1.5 * sum(e * (1 - e) / fingerprints.SAMPLES for e in exact.values()) / 200 + 1e-3
 
 
+def test_paired_fingerprints_are_those_of_each_text(spark):
+    """Words that both texts hold equally often are sampled once; that must not show."""
+    rng = random.Random(3)
+    words = ["of", "the", *[f"w{i}" for i in range(60)]]
+    rows = [(i, " ".join(rng.choices(words, k=i)), " ".join(rng.choices(words, k=40 - i))) for i in range(41)]
+    rows += [(50, "a b a b c", "a b a b c"), (51, "a b a b c", "a b c"), (52, "", " ")]
+    df = spark.createDataFrame(rows, "n long, text string, edited string")
+    paired = {r.n: (r.own, r.changed) for r in fingerprints.paired_signatures(df, ["n"]).collect()}
+    alone = [{r.n: r.fingerprint for r in fingerprints.signatures(df.select("n", df[c].alias("text")), ["n"]).collect()} for c in ("text", "edited")]
+    assert {n: paired.get(n, (None, None)) for n, *_ in rows} == {n: (alone[0].get(n), alone[1].get(n)) for n, *_ in rows}
+
+
 def test_every_document_is_followed_by_the_next(spark):
     """All ids differ, so that one row follows each, whatever the ranges."""
     texts = {i * 7: f"{i} " * (i % 5 + 1) for i in range(60)}
