@@ -123,7 +123,7 @@ def split_name(c, style: str = "first_last") -> Column:
 
     if style == "first_last":
         words = F.split(s, " ")
-        given, middle, family = part(words, 0), F.lit(None).cast("string"), F.when(F.size(words) > 1, F.trim(F.array_join(F.slice(words, 2, 1000), " ")))
+        given, middle, family = part(words, 0), F.lit(None).cast("string"), F.when(F.size(words) > 1, F.trim(F.array_join(F.slice(words, 2, F.size(words)), " ")))
     elif style == "last_comma_first":
         halves = F.split(s, ",")
         rest = F.split(F.trim(F.coalesce(F.get(halves, 1), F.lit(""))), " ")

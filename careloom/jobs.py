@@ -121,11 +121,14 @@ def validate_roster_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- privacy ------------------------------------------------------------------
 
 
-def encrypt_member_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Member identifiers and names of staged claims encrypted under fresh tenant keys."""
+def encrypt_member_columns(spark: SparkSession, tables_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    """Member identifiers and names of staged claims encrypted under each tenant's key.
+
+    ``keys`` holds one (tenant_id, key) row per tenant; whoever has it can decrypt the
+    result.  Without it fresh keys are drawn, and the result is not meant to be read back.
+    """
     claims = _t(spark, tables_dir, "medical_claim_stage").select("row_id", "tenant_id", *privacy_ops.MEMBER_COLUMNS)
-    keys = privacy_ops.generate_tenant_keys(claims)
-    return privacy_ops.encrypt_columns(claims, keys)
+    return privacy_ops.encrypt_columns(claims, privacy_ops.generate_tenant_keys(claims) if keys is None else keys)
 
 
 def mask_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,8 +392,8 @@ def complete_race_ethnicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalised dates, names, gender, periods and type defaults of incoming entries."""
-    return normalize_ops.normalize_resources(_entries(spark, tables_dir))
+    """Normalised dates, names, gender, periods and type defaults of stored resources."""
+    return normalize_ops.normalize_resources(_resources(spark, tables_dir))
 
 
 def assemble_patient_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,7 +552,7 @@ def ehr_feeds_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     patients = scoped.select("row_id", identity_ops_patient_id().alias("patient_resource_id"))
     obs = feeds.vital_observation_resources(vitals, vital_ops.vitals_to_observations(vitals, patients))
     procs = feeds.surgical_history_resources(landing.stage_surgical_history(_t(spark, tables_dir, "landing_line")))
-    return obs.unionByName(procs)
+    return feeds.distinct_resources(obs.unionByName(procs))
 
 
 def identity_ops_patient_id():

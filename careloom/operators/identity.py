@@ -156,7 +156,7 @@ def resolve_scoped_patients(vitals: DataFrame, resources: DataFrame) -> DataFram
     )
     registry = keys.select(
         F.col("tenant_id").alias("_t"),
-        F.substring(F.col("key.system"), len(PRACTICE_SYSTEM_PREFIX) + 1, 10_000).alias("_practice"),
+        F.substring(F.col("key.system"), len(PRACTICE_SYSTEM_PREFIX) + 1, F.length("key.system")).alias("_practice"),
         F.col("key.value").alias("_v"),
         "resource_id",
     )

@@ -48,7 +48,7 @@ def _source(f: Field, line: str, sep: str) -> Column:
     if f.position is not None:
         return F.get(F.split(F.col(line), re.escape(sep), -1), f.position - 1)
     if f.start is not None:
-        return F.substring(F.col(line), f.start, f.length or 1_000_000)
+        return F.substring(F.col(line), f.start, f.length or F.length(line))
     raise ValueError(f"field {f.target} names no source")
 
 

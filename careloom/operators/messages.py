@@ -324,7 +324,7 @@ PRINCIPAL_QUALIFIER = "ABK"
 def x12_claim_diagnoses(segments: DataFrame) -> DataFrame:
     """Distinct diagnoses of each claim from its HI segments, in first-occurrence order."""
     ctx = _with_loop_context(segments).filter((F.col("segment_id") == "HI") & F.col("claim_id").isNotNull())
-    codes = explode_rows(ctx, ["file_id", "claim_id", "segment_index", "component_sep"], F.slice(F.col("elements"), 2, 1_000_000), "el", "pos")
+    codes = explode_rows(ctx, ["file_id", "claim_id", "segment_index", "component_sep"], F.slice(F.col("elements"), 2, F.size("elements")), "el", "pos")
     parts = codes.select(
         "file_id",
         "claim_id",

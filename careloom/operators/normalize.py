@@ -2,7 +2,7 @@
 
 ``complete_race_ethnicity`` fills the race extension of patients; the
 ``normalize_resources`` view standardises dates, periods, names, gender and
-type defaults of incoming entries, one flat row per entry.
+type defaults of resources, one flat row per resource.
 """
 
 from __future__ import annotations
@@ -54,19 +54,18 @@ DEFAULT_ORGANIZATION_TYPE = "other"
 DEFAULT_ALLERGY_TYPE = "allergy"
 
 
-def normalize_resources(entries: DataFrame) -> DataFrame:
-    """One normalised row per incoming entry: gender code, dates, first name parts,
-    completed period and filled type defaults."""
-    r = F.from_json("resource_json", _NORMALIZE_SCHEMA)
-    rows = entries.select("bundle_id", "position", "resource_type", r.alias("r"))
+def normalize_resources(resources: DataFrame, keys: tuple[str, ...] = ("tenant_id", "resource_id"), body: str = "body") -> DataFrame:
+    """One normalised row per resource: gender code, dates, first name parts,
+    completed period and filled type defaults.  ``keys`` name a resource."""
+    r = F.from_json(body, _NORMALIZE_SCHEMA)
+    rows = resources.select(*keys, "resource_type", r.alias("r"))
     name = fx.first(F.col("r.name"))
     start, end = complete_period(date_part(F.col("r.period.start")), date_part(F.col("r.period.end")))
     rtype = F.col("resource_type")
     org_type = fx.first_code(fx.first(F.from_json(F.col("r.type"), f"array<{CODEABLE}>")))
     allergy_type = F.when(F.col("r.type").startswith('"'), F.from_json(F.concat(F.lit("["), F.col("r.type"), F.lit("]")), "array<string>")[0])
     return rows.select(
-        "bundle_id",
-        "position",
+        *keys,
         "resource_type",
         F.when(F.col("r.gender").isNotNull(), gender_code(F.col("r.gender"))).alias("gender"),
         parse_date(F.col("r.birthDate")).alias("birth_date"),

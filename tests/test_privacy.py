@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from careloom import jobs
 from careloom.operators import privacy
 from careloom.sources.tables import read_table
 
@@ -23,6 +24,15 @@ def test_decrypt_inverts_encrypt(spark, odd):
     assert enc.filter(F.col("member_ssn").isNull()).count() == nulls
 
 
+def test_job_encrypts_under_the_given_keys(spark, odd):
+    claims = read_table(spark, odd, "medical_claim_stage").select("row_id", "tenant_id", *privacy.MEMBER_COLUMNS)
+    tenants = [r.tenant_id for r in claims.select("tenant_id").distinct().collect() if r.tenant_id]
+    keys = privacy.new_tenant_keys(spark, tenants)
+    back = privacy.decrypt_columns(jobs.encrypt_member_columns(spark, odd, keys), keys)
+    known = claims.filter("tenant_id IS NOT NULL")
+    assert known.exceptAll(back).count() == 0
+
+
 def test_wrong_tenant_key_does_not_decrypt(spark):
     # Made-up member values for the test.
     cols = ", ".join(f"{c} string" for c in ["row_id", "tenant_id", *privacy.MEMBER_COLUMNS])
