@@ -32,7 +32,7 @@ SOFT_TERMS = {
 SOFT_LIMIT = 2.0
 
 # (host, path, verdict): a rule fits its host and every host below it.
-RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de", "block"), ("org", "/fr/", "allow")]
+RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 HITS = "strict array<string>, soft array<string>, weight double"
 

@@ -14,7 +14,9 @@ CASES = [
     ("https://a.example.net/de/", "a.example.net", "/de/", "net/", "block"),
     ("https://example.net?to=http://b.org/fr/", "example.net", "", None, "allow"),
     ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
-    ("http://example.com/de", "example.com", "/de", "example.com/de", "block"),
+    ("http://example.com/de", "example.com", "/de", None, "allow"),
+    ("http://example.com/de/x", "example.com", "/de/x", "example.com/de/", "block"),
+    ("http://example.com/demo", "example.com", "/demo", None, "allow"),
     ("http://x.org/fr/casino", "x.org", "/fr/casino", "org/fr/", "allow"),
     ("http://x.com/Casino-night", "x.com", "/Casino-night", None, "block"),
     ("http://x.com/casinos", "x.com", "/casinos", None, "allow"),
@@ -37,8 +39,9 @@ def test_verdict(verdicts, at):
 
 
 def test_hits_are_distinct_terms(verdicts):
-    assert verdicts[11].soft == ["free"]
-    assert verdicts[12].soft == ["bets", "free"]
+    soft = {CASES[i][0]: row.soft for i, row in verdicts.items()}
+    assert soft["http://free.com/free-free"] == ["free"]
+    assert soft["http://free-bets.example.com/"] == ["bets", "free"]
 
 
 def test_empty_table(spark):
