@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.functions.text import clean
 from careloom.operators import bundles as bundle_ops
 from careloom.operators import cda as cda_ops
 from careloom.operators import claims as claim_ops
@@ -24,7 +25,7 @@ from careloom.operators import roster as roster_ops
 from careloom.operators import vitals as vital_ops
 from careloom.plans import analytical
 from careloom.plans import bundles as bundle_plans
-from careloom.plans import feeds
+from careloom.plans import ehr_files, feeds, legacy, quality_program, shared_savings
 from careloom.operators.upsert import SnapshotTable
 from careloom.session import checkpoint_dir, scratch_path
 from careloom.sources import landing
@@ -536,23 +537,29 @@ def x12_claims_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cclf_claims_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Patients with current and previous identifiers from landed shared-savings crosswalk files."""
-    return feeds.crosswalk_patient_resources(landing.stage_crosswalk(_t(spark, tables_dir, "landing_line")))
+    """Claims, beneficiaries and their linked resources of shared-savings files."""
+    crosswalk = landing.stage_crosswalk(_t(spark, tables_dir, "landing_line"))
+    return shared_savings.shared_savings_resources(_t(spark, tables_dir, "cclf_stage"), crosswalk)
 
 
 def quality_program_feeds_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Patients and conditions from landed quality-program diagnosis files."""
-    return feeds.hedis_diagnosis_resources(landing.stage_hedis_diagnosis(_t(spark, tables_dir, "landing_line")))
+    """Patients, coverages, encounters, conditions, observations and claims of quality-program files."""
+    diagnoses = landing.stage_hedis_diagnosis(_t(spark, tables_dir, "landing_line"))
+    return quality_program.quality_program_resources(_t(spark, tables_dir, "hedis_stage"), diagnoses)
 
 
 def ehr_feeds_to_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vital observations and surgical-history procedures from EHR feeds."""
-    vitals = _t(spark, tables_dir, "vital_feed")
+    """Patients, encounters and clinical resources of EHR files, vitals and surgical histories."""
+    vitals = _t(spark, tables_dir, "vital_feed").withColumn("patient_id", clean("patient_id"))
     scoped = vitals.select("row_id", F.lit(None).cast("string").alias("_p"), "tenant_id", "apuid", "patient_id")
     patients = scoped.select("row_id", identity_ops_patient_id().alias("patient_resource_id"))
     obs = feeds.vital_observation_resources(vitals, vital_ops.vitals_to_observations(vitals, patients))
-    procs = feeds.surgical_history_resources(landing.stage_surgical_history(_t(spark, tables_dir, "landing_line")))
-    return feeds.distinct_resources(obs.unionByName(procs))
+    surgeries = landing.stage_surgical_history(_t(spark, tables_dir, "landing_line")).withColumn("patient_id", clean("patient_id"))
+    procs = feeds.surgical_history_resources(surgeries)
+    keys = ["tenant_id", "apuid", "patient_id"]
+    named = vitals.select(*keys).union(surgeries.withColumn("tenant_id", landing.path_parts()["tenant"]).select(*keys))
+    files = ehr_files.ehr_resources(_t(spark, tables_dir, "ehr_stage"), named)
+    return feeds.distinct_resources(obs.unionByName(procs).unionByName(files))
 
 
 def identity_ops_patient_id():
@@ -563,9 +570,8 @@ def identity_ops_patient_id():
 
 
 def migrate_legacy_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legacy resource exports checked and carried into the store; rejects flagged."""
-    resources = _resources(spark, tables_dir)
-    return feeds.migrate_records(resources, resources)
+    """Legacy directory, patient, clinical and claim exports as linked resources; rejects flagged."""
+    return legacy.migrate_exports(_t(spark, tables_dir, "legacy_stage"), _resources(spark, tables_dir))
 
 
 def claims_to_analytical_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -931,24 +931,21 @@ def _mbi(use: str, value, start, end):
     )
 
 
-def crosswalk_patient_resources(crosswalk: DataFrame) -> DataFrame:
-    """Patients of the shared-savings crosswalk: the current MBI with each previous one as an old identifier."""
-    per_member = crosswalk.filter(F.col("crnt_num").isNotNull()).groupBy("tenant", "crnt_num").agg(
+def previous_identifiers(crosswalk: DataFrame) -> DataFrame:
+    """(tenant, crnt_num, prev): the previous MBIs of every current one in the shared-savings crosswalk."""
+    return crosswalk.filter(F.col("crnt_num").isNotNull()).groupBy("tenant", "crnt_num").agg(
         F.sort_array(F.collect_set(F.struct("prvs_num", "prvs_id_efctv_dt", "prvs_id_obslt_dt"))).alias("prev")
     )
-    rid = natural_id("Patient", F.col("tenant"), F.lit("mbi"), F.col("crnt_num"), required=[F.col("crnt_num")])
-    body = F.struct(
-        F.lit("Patient").alias("resourceType"), rid.alias("id"),
-        F.concat(
-            F.array(_mbi("usual", F.col("crnt_num"), F.lit(None).cast("date"), F.lit(None).cast("date"))),
-            F.transform(
-                F.filter("prev", lambda p: p["prvs_num"].isNotNull() & (p["prvs_num"] != F.col("crnt_num"))),
-                lambda p: _mbi("old", p["prvs_num"], p["prvs_id_efctv_dt"], p["prvs_id_obslt_dt"]),
-            ),
-        ).alias("identifier"),
+
+
+def current_and_old_mbi(current):
+    """The current MBI, then each previous one of ``prev`` as an old identifier."""
+    usual = F.array(_mbi("usual", current, F.lit(None).cast("date"), F.lit(None).cast("date")))
+    old = F.transform(
+        F.filter("prev", lambda p: p["prvs_num"].isNotNull() & (p["prvs_num"] != current)),
+        lambda p: _mbi("old", p["prvs_num"], p["prvs_id_efctv_dt"], p["prvs_id_obslt_dt"]),
     )
-    bundle = stable_id(F.lit("Bundle"), F.col("tenant"), F.lit("crosswalk"), F.col("crnt_num"))
-    return _rows(per_member, "tenant", bundle, "Patient", rid, body)
+    return F.coalesce(F.concat(usual, old), usual)
 
 
 def hedis_diagnosis_resources(diagnoses: DataFrame) -> DataFrame:
@@ -1007,10 +1004,10 @@ def migrate_records(legacy: DataFrame, registry: DataFrame) -> DataFrame:
     known = registry.select(F.col("resource_id").alias("ref_id")).distinct()
     refs = explode_rows(legacy, ["resource_id"], referenced_ids("body"), "ref_id")
     unmatched = refs.join(known, "ref_id", "left_anti").groupBy("resource_id").agg(F.count(F.lit(1)).alias("unmatched_refs"))
-    out = validated.select(F.col("temp_id").alias("resource_id"), "tenant_id", "resource_type", "valid", "errors").join(unmatched, "resource_id", "left")
+    out = validated.select(F.col("temp_id").alias("resource_id"), "tenant_id", "resource_type", "valid", "errors", "resource_json").join(unmatched, "resource_id", "left")
     return out.select(
         "resource_id", "tenant_id", "resource_type", F.coalesce("unmatched_refs", F.lit(0)).cast("bigint").alias("unmatched_refs"),
-        "errors", F.when(F.col("valid"), F.lit("migrated")).otherwise(F.lit("rejected")).alias("outcome"),
+        "errors", F.when(F.col("valid"), F.lit("migrated")).otherwise(F.lit("rejected")).alias("outcome"), "resource_json",
     )
 
 

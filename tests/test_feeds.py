@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from careloom import jobs
 from careloom.operators.bundles import validate_entries
-from careloom.plans import feeds
+from careloom.plans import feeds, shared_savings
 from careloom.sources.tables import read_table
 
 FEEDS = [
@@ -24,6 +24,9 @@ FEEDS = [
     "x12_claims_to_resources",
 ]
 
+# Their rows may lack the code that validation asks for.
+STAGED_FILES = ["cclf_claims_to_resources", "quality_program_feeds_to_resources", "ehr_feeds_to_resources"]
+
 
 def _references(node):
     # A claim's link to the claim it adjusts may point outside the batch.
@@ -38,7 +41,7 @@ def _references(node):
             yield from _references(v)
 
 
-@pytest.mark.parametrize("name", FEEDS)
+@pytest.mark.parametrize("name", FEEDS + STAGED_FILES)
 def test_references_resolve_inside_each_bundle(spark, odd, name):
     rows = getattr(jobs, name)(spark, odd).collect()
     assert rows, name
@@ -84,3 +87,26 @@ def test_medical_claim_bundles_resolve_their_references(spark, odd):
         for e in entries:
             for ref in _references(e["resource"]):
                 assert ref in ids, (row.bundle_id, ref)
+
+
+@pytest.mark.parametrize(
+    ("name", "types"),
+    [
+        ("cclf_claims_to_resources", "Claim ClaimResponse Condition Coverage Organization Patient Practitioner Procedure"),
+        ("quality_program_feeds_to_resources", "Claim Condition Coverage Encounter MedicationRequest Observation Patient Procedure"),
+        ("ehr_feeds_to_resources", "AllergyIntolerance Condition Coverage Encounter Immunization MedicationRequest Observation Patient Procedure QuestionnaireResponse"),
+        ("migrate_legacy_records", "AllergyIntolerance Claim Condition Coverage Encounter MedicationRequest Observation Organization Patient Procedure"),
+    ],
+)
+def test_staged_files_give_every_resource_type(spark, sf, name, types):
+    built = {r.resource_type for r in getattr(jobs, name)(spark, sf).select("resource_type").distinct().collect()}
+    assert set(types.split()) <= built
+
+
+def test_parts_of_a_claim_meet(spark, sf):
+    staged = read_table(spark, sf, "cclf_stage")
+    numbers = staged.filter("feed in ('cclf1', 'cclf2', 'cclf3', 'cclf4')").select(F.trim("cur_clm_uniq_id").alias("n"), "feed", "clm_line_num")
+    lines = {r.n: r.lines for r in numbers.filter("n != ''").groupBy("n").agg(F.count_distinct(F.when(F.col("feed") == "cclf2", F.trim("clm_line_num"))).alias("lines")).collect()}
+    built = shared_savings.claims(staged).filter("not professional and claim_id is not null").select("claim_id", F.size("lines").alias("lines")).collect()
+    assert {r.claim_id for r in built} == set(lines)
+    assert all(r.lines >= lines[r.claim_id] for r in built)
