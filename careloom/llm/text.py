@@ -38,11 +38,11 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.struct(F.coalesce(doc_id.cast("bigint"), F.lit(-(2**63))).alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash"))
 
 
-def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]], schema: StructType | str) -> DataFrame:
+def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]], schema: StructType | str, batch_rows: int = OUTPUT_ROWS) -> DataFrame:
     """Run a generator over each partition's rows (tuples in column order).
 
-    Rows arrive in partition order and leave in batches, so a task holds one
-    batch at a time whatever the partition's size.
+    Rows arrive in partition order and leave in batches of ``batch_rows``, so a
+    task holds one batch at a time whatever the partition's size.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(schema)
@@ -55,7 +55,7 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
         out = []
         for row in rows(arriving()):
             out.append(row)
-            if len(out) == OUTPUT_ROWS:
+            if len(out) == batch_rows:
                 yield _batch(out, arrow)
                 out = []
         if out:
