@@ -7,54 +7,43 @@ t = floor(ln w / r + b), and gets the score ln c - r (t - b + 1).  The smallest
 score's (term, t) is the sample.  Two documents share a sample with a probability
 equal to the generalised Jaccard likeness of their weighted terms.
 
-All of it is built-in column functions.  Gamma draws are looked up among equally
-likely quantiles, and score and sample are packed into one long, so that a plain
-minimum picks them.
-
-Defined results: NULL and empty texts have no terms and an empty fingerprint,
-which is wholly like another empty one and unlike all others; equal texts have
-equal fingerprints; a NULL id counts as the smallest; equal rows follow one
-another; an empty table gives an empty result.
+All of it is built-in column functions.  Score and sample are packed into one long,
+so that a plain minimum picks them.
+
+Defined results: NULL and empty texts have no terms and no fingerprint; an empty one
+is wholly like another empty one and unlike all others; equal texts have equal
+fingerprints, however long; rows with equal keys are one text; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.text import row_key
-from careloom.session import checkpoint_dir
-from careloom.sources.tables import read_table
-
 SAMPLES = 32
-QUANTILES = 1024
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def gamma_quantiles() -> np.ndarray:
-    """Middles of ``QUANTILES`` equally likely slices of the gamma distribution with shape 2 and scale 1."""
-    x = np.concatenate([[0], np.geomspace(1e-4, 40, 200_000)])
-    return np.interp((np.arange(QUANTILES) + 0.5) / QUANTILES, 1 - (1 + x) * np.exp(-x), x)
-
-
-def _looked_up(values: np.ndarray, at: Column) -> Column:
-    """Element of a constant array, given as one text so that the plan stays small."""
-    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")[at.cast("int")]
+def uniform(drawn: Column, half: int) -> Column:
+    """A number between 0 and 1 from the lower (0) or upper (1) half of a hash."""
+    return (F.shiftrightunsigned(drawn, 32 * half).bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / F.lit(float(2**32))
 
 
 def packed_sample(term: Column, log_weight: Column, which: int) -> Column:
-    """Score (high 31 bits) and sample (low 32 bits) of a term under hash function ``which``."""
-    gamma = gamma_quantiles()
-    drawn = F.xxhash64(term, F.lit(which))
-    r = _looked_up(gamma, drawn.bitwiseAND(F.lit(QUANTILES - 1)))
-    log_c = _looked_up(np.log(gamma), F.shiftrightunsigned(drawn, 10).bitwiseAND(F.lit(QUANTILES - 1)))
-    b = F.shiftrightunsigned(drawn, 20) / F.lit(float(2**44))
+    """Score (high 31 bits) and sample (low 32 bits) of a term under hash function ``which``.
+
+    A gamma distribution with shape 2 is that of -ln(u v) for uniform u and v.  The
+    sample's bits come from a hash of their own: those that chose the draws are
+    alike among winners.
+    """
+    for_r, for_c, for_b = (F.xxhash64(term, F.lit(3 * which + n)) for n in range(3))
+    r = -F.log(uniform(for_r, 0) * uniform(for_r, 1))
+    log_c = F.log(-F.log(uniform(for_c, 0) * uniform(for_c, 1)))
+    b = uniform(for_b, 0)
     t = F.floor(log_weight / r + b)
-    score = ((log_c - r * (t - b + 1) + 500) * F.lit(float(2**21))).cast("bigint")
-    low = F.lit(0xFFFFFFFF)
-    sample = (drawn.bitwiseAND(low) + t * F.lit(0x9E3779B1)).bitwiseAND(low)  # cut first, so that the sum cannot overflow
-    return F.shiftleft(score, 32).bitwiseOR(sample)
+    score = ((log_c - r * (t - b + 1) + 120) * F.lit(float(2**23))).cast("bigint")
+    return F.shiftleft(score, 32).bitwiseOR(F.xxhash64(for_b, t).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def terms(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -106,69 +95,3 @@ def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """Share of samples that two fingerprints have in common."""
     same = [(F.substring(a, 4 * k + 1, 4) == F.substring(b, 4 * k + 1, 4)).cast("int") for k in range(samples)]
     return F.when((a == "") | (b == ""), (a == b).cast("double")).otherwise(sum(same[1:], same[0]) / F.lit(float(samples)))
-
-
-def range_starts(keys: DataFrame) -> list[tuple[int, int]]:
-    """First (id, hash) of each of as many ranges of equal size as a shuffle has partitions, in descending order."""
-    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keys.repartitionByRange(parts, F.col("id").desc(), F.col("hash").desc())
-    firsts = ranged.groupBy(F.spark_partition_id()).agg(F.max(F.struct("id", "hash")).alias("first")).collect()
-    return sorted({(r["first"]["id"], r["first"]["hash"]) for r in firsts}, reverse=True)
-
-
-def edited_documents(documents: DataFrame) -> DataFrame:
-    """(part, n, id, text, edited, next_part, next_n) of every row, which part and n name.
-
-    ``edited`` is the text with its last half replaced by as much of the start of
-    the next document, in descending order of ids (then of text hashes); after the
-    last comes the first.  Texts are shuffled once, into ranges of that order; the
-    first row of a range is also sent to the range before it, as its end.
-    """
-    key = row_key(F.col("doc_id"), F.col("text"))
-    rows = documents.select(key["id"].alias("id"), key["hash"].alias("hash"), F.coalesce("text", F.lit("")).alias("text"))
-    starts = range_starts(rows.select("id", "hash")) or [(0, 0)]
-    listed = F.array(*[F.struct(F.lit(i).cast("bigint").alias("id"), F.lit(h).cast("bigint").alias("hash")) for i, h in starts])
-    own = F.struct("id", "hash")
-    part = F.size(F.filter(listed, lambda start: start >= own)) - 1
-    here = F.struct(part.alias("part"), F.lit(0).alias("seam"))
-    before = F.struct(F.when(part == 0, len(starts) - 1).otherwise(part - 1).alias("part"), F.lit(1).alias("seam"))
-    sent = rows.select(F.inline(F.when(F.array_contains(listed, own), F.array(here, before)).otherwise(F.array(here))), "id", "hash", "text")
-    # One range a task: its terms fit in memory.  The condition is the one that joins add, so that all uses share this shuffle.
-    sent = sent.filter("part IS NOT NULL").repartitionById(len(starts), F.col("part"))
-
-    order = Window.partitionBy("part").orderBy("seam", F.col("id").desc(), F.col("hash").desc())
-    placed = sent.withColumns({"n": F.row_number().over(order), "following": F.lead("text").over(order), "ends": F.lead("seam").over(order) == 1})
-    edited = F.expr("left(text, length(text) - cast(floor(length(text) / 2) AS int)) || left(following, cast(floor(length(text) / 2) AS int))")
-    return placed.filter("seam = 0").select(
-        "part", "n", "id", "text", edited.alias("edited"),
-        F.when(F.col("ends"), (F.col("part") + 1) % len(starts)).otherwise(F.col("part")).alias("next_part"),
-        F.when(F.col("ends"), 1).otherwise(F.col("n") + 1).alias("next_n"),
-    )
-
-
-def edit_likeness(documents: DataFrame) -> DataFrame:
-    """Fingerprints of all documents and their edited texts, and how alike they and their neighbours are."""
-    checkpoint_dir(documents.sparkSession)
-    edited = edited_documents(documents)
-    signed = paired_signatures(edited.select("part", "n", "text", "edited"), ["part", "n"])
-    facts = edited.select(
-        "part", "n", "id", "next_part", "next_n",
-        F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-    )
-    rows = facts.join(signed, ["part", "n"], "left").withColumns({c: F.coalesce(c, F.lit("")) for c in ("own", "changed")})
-    rows = rows.checkpoint()
-    after = rows.select(F.col("part").alias("next_part"), F.col("n").alias("next_n"), F.col("own").alias("next_own"))
-    return rows.join(after, ["next_part", "next_n"]).select(
-        F.when(F.col("id") > -(2**63), F.col("id")).alias("doc_id"),
-        "n_chars",
-        "edited_sha256",
-        F.col("own").alias("fingerprint"),
-        F.col("changed").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_own")).alias("near_next"),
-    )
-
-
-def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint report of every stored document."""
-    return edit_likeness(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
