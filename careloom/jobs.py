@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from careloom.functions.text import clean
 from careloom.operators import bundles as bundle_ops
 from careloom.operators import cda as cda_ops
+from careloom.operators import claim_versions as version_ops
 from careloom.operators import claims as claim_ops
+from careloom.operators import enrolment as enrolment_ops
 from careloom.operators import identity as identity_ops
+from careloom.operators import measures as measure_ops
+from careloom.operators import message_parties as party_ops
 from careloom.operators import messages as message_ops
 from careloom.operators import normalize as normalize_ops
 from careloom.operators import events as event_ops
@@ -587,3 +591,51 @@ def claims_to_analytical_end_to_end(spark: SparkSession, tables_dir: str) -> Dat
     claims = built.filter(F.col("resource_type") == "Claim").select("resource_id")
     loaded = store.join(claims, "resource_id", "left_semi")
     return analytical.flatten_medical_claim_line(loaded)
+
+
+# -- claim versions, encounters, cost and enrolment ---------------------------------
+
+
+def final_claim_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of adjusted medical claims and the versions that count."""
+    return version_ops.final_claim_versions(_t(spark, tables_dir, "medical_claim_stage"))
+
+
+def member_monthly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of care per member and month over final medical and pharmacy claims."""
+    return version_ops.member_monthly_cost(_t(spark, tables_dir, "medical_claim_stage"), _t(spark, tables_dir, "rx_claim_stage"))
+
+
+def medical_claim_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The encounter behind each staged medical claim."""
+    return version_ops.medical_claim_encounters(_t(spark, tables_dir, "medical_claim_stage"))
+
+
+def member_enrolment_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous enrolment of each quality-program member; unusable rows are written with their reasons."""
+    staged = _t(spark, tables_dir, "hedis_stage")
+    enrolment_ops.unusable_enrolment(staged).write.parquet(scratch_path(spark, "enrolment-rejects"))
+    return enrolment_ops.member_enrolment_spans(staged)
+
+
+# -- people and organizations of messages, and practice rates -------------------------
+
+
+def hl7_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients of all HL7 messages with their latest demographics."""
+    return party_ops.hl7_patients(_hl7(spark, tables_dir), _t(spark, tables_dir, "inbound_message"))
+
+
+def hl7_allergies_coverages_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allergies, coverages and related persons of HL7 messages."""
+    return party_ops.hl7_allergies_coverages_contacts(_hl7(spark, tables_dir))
+
+
+def x12_claim_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriber, payer and billing provider of each 837 claim."""
+    return party_ops.x12_claim_parties(message_ops.x12_segments(_t(spark, tables_dir, "inbound_message")))
+
+
+def practice_measure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality-measure rates of each practice."""
+    return measure_ops.practice_measure_rates(flatten_measure(spark, tables_dir))

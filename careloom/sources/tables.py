@@ -19,6 +19,10 @@ TABLES = [
     "change_event",
     "attribution_usage",
     "value_set",
+    "cclf_stage",
+    "ehr_stage",
+    "hedis_stage",
+    "legacy_stage",
 ]
 
 
