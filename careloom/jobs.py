@@ -36,6 +36,7 @@ from careloom.sources import landing
 from careloom.sources.tables import read_table, stream_source
 from careloom.streaming import change_events as change_streams
 from careloom.streaming import landing as landing_streams
+from careloom.streaming import refresh as refresh_streams
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -299,6 +300,16 @@ def refresh_analytical_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.current().select("patient_id", "contact_index", "member_id", "gender", "birth_month", "practice_id")
 
 
+def refresh_all_analytical_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the change events into all analytical tables; how many rows each refreshed resource has there."""
+    stored, resources = _t(spark, tables_dir, "change_event"), _resources(spark, tables_dir)
+    run = scratch_path(spark, "refresh_all_analytical_tables")
+    store = refresh_streams.analytical_store(spark, f"{run}/tables", stored, resources)
+    events = change_streams.read_event_stream(spark, stream_source(spark, tables_dir, "change_event"), stored.schema)
+    refresh_streams.start_refresh_all(events, resources, store, f"{run}/checkpoint").awaitTermination()
+    return refresh_streams.refreshed_rows(store)
+
+
 # -- landed files ---------------------------------------------------------------
 
 

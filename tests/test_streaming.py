@@ -13,6 +13,8 @@ from careloom.operators.upsert import SnapshotTable, upsert
 from careloom.plans import analytical
 from careloom.sources.tables import read_table
 from careloom.streaming import change_events as streams
+from careloom.streaming import refresh
+from careloom.streaming.keyed_tables import KeyedTables
 
 
 def _split_events(spark, tables_dir, parts):
@@ -91,3 +93,47 @@ def test_replayed_commit_rewrites_the_same_snapshot(spark):
     table.commit(u2, "patient_id", 1)
     table.commit(u2, "patient_id", 1)
     assert sorted(tuple(r) for r in table.current().collect()) == [("p1", 0, "a"), ("p2", 0, "b")]
+
+
+def test_keyed_tables_replace_only_changed_keys(spark):
+    root = tempfile.mkdtemp(prefix="run-keyed-")
+    schema = spark.createDataFrame([], "id string, n int").schema
+    tables = KeyedTables(spark, root, {"a": schema, "b": schema}, {"a": "id", "b": "id"}, commits_between_merges=3)
+
+    def change(keys, rows):
+        return spark.createDataFrame([(k,) for k in keys], "key string"), spark.createDataFrame(rows, schema)
+
+    def rows(table):
+        return sorted(map(tuple, tables.current(table).collect()))
+
+    assert rows("a") == []
+    tables.commit(0, {"a": change(["x", "y"], [("x", 1), ("x", 2), ("y", 1)]), "b": change(["x"], [("x", 9)])})
+    for _ in range(2):  # the second time is a replay
+        tables.commit(1, {"a": change(["x", "z"], [("z", 3)])})
+        assert (rows("a"), rows("b")) == ([("y", 1), ("z", 3)], [("x", 9)])
+    for number in range(2, 7):  # merged on the way
+        for _ in range(2):
+            tables.commit(number, {"a": change(["w"], [("w", number)])})
+            assert (rows("a"), rows("b")) == ([("w", number), ("y", 1), ("z", 3)], [("x", 9)])
+    assert len([name for name in os.listdir(root) if name.startswith("generation=")]) > 1
+
+
+def test_all_tables_equal_their_batch_result_after_restart(spark, odd):
+    events, staging, files = _split_events(spark, odd, 2)
+    resources = read_table(spark, odd, "fhir_resource")
+    store = refresh.analytical_store(spark, os.path.join(staging, "tables"), events, resources, commits_between_merges=1)
+    for part in files:
+        source = streams.read_event_stream(spark, _feed(staging, [part]), events.schema, 1)
+        refresh.start_refresh_all(source, resources, store, os.path.join(staging, "ck")).awaitTermination()
+    refresh.refresh_all(resources, store)(spark.read.parquet(os.path.join(staging, "incoming", files[-1])), 1)  # a replay
+
+    def same(found, expected):
+        assert sorted(map(repr, found.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+    named = refresh.resources_to_refresh(events, resources)
+    for name in ("patient", "observation", "medical_claim_line", "facility", "practice_payer"):
+        same(store.current(name), analytical.ANALYTICAL_TABLES[name].build(named))
+    same(store.current("measure"), analytical.flatten_measure(events, resources))
+    practices = store.current("payer_practice").select("practice_id")
+    same(store.current("payer_practice"), analytical.flatten_payer_practice(resources).join(practices, "practice_id", "left_semi"))
+    assert practices.count() > 0
