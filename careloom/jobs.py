@@ -422,6 +422,15 @@ def load_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle_plans.load_bundles(_t(spark, tables_dir, "inbound_bundle"), _resources(spark, tables_dir))
 
 
+def settle_bundle_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the incoming bundles, writing new resources and quarantined entries, and tell what became of each entry."""
+    run = scratch_path(spark, "settle_bundle_entries")
+    bundle_plans.load_bundles(_t(spark, tables_dir, "inbound_bundle"), _resources(spark, tables_dir)).write.parquet(f"{run}/entries")
+    loaded = spark.read.parquet(f"{run}/entries")
+    bundle_plans.write_load(loaded, f"{run}/store", f"{run}/quarantine")
+    return bundle_plans.settled(loaded)
+
+
 def bundle_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded resource ids per bundle and type, appended to a status table."""
     loaded = bundle_plans.load_bundles(_t(spark, tables_dir, "inbound_bundle"), _resources(spark, tables_dir))

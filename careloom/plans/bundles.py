@@ -21,6 +21,7 @@ from careloom.functions.keys import stable_id
 from careloom.operators import bundles as bundle_ops
 from careloom.operators.bundles import ENTRY_KEY
 from careloom.operators.identity import match_or_create_patients
+from careloom.operators.settlement import held_entries
 from careloom.session import checkpoint_dir
 
 # Load order of resource types: referenced types before the types that point at them.
@@ -143,18 +144,25 @@ def write_bundles(bundles: DataFrame, path: str) -> None:
 # -- loading ---------------------------------------------------------------------
 
 
-def _stored_identifier_keys(resources: DataFrame) -> DataFrame:
-    ids = bundle_ops.identifiers_of(resources, "body", ["resource_id", "tenant_id", "resource_type"])
-    return ids.filter(F.trim("value") != "").select(
-        "resource_id", F.struct(F.trim("tenant_id").alias("t"), "resource_type", F.trim("system").alias("s"), F.trim("value").alias("v")).alias("key")
-    )
+# Types whose entries can match a stored resource by identifier.
+MATCHED_TYPES = [
+    "Organization", "Location", "Patient", "Practitioner", "Encounter", "Procedure", "Condition", "Observation", "Immunization",
+    "AllergyIntolerance", "InsurancePlan", "Coverage", "Medication", "Claim",
+]
+
+
+def _identity_keys(rows: DataFrame, json: str, keys: list[str]) -> DataFrame:
+    """(*keys, key) of every identifier with a value: tenant, resource type, identifier type, system and value."""
+    ids = bundle_ops.identifiers_of(rows, json, [*keys, "tenant_id", "resource_type"])
+    key = F.struct(F.trim("tenant_id").alias("t"), "resource_type", F.trim("type_code").alias("c"), F.trim("system").alias("s"), F.trim("value").alias("v"))
+    return ids.filter(F.trim("value") != "").select(*keys, key.alias("key"))
 
 
 def assign_ids(entries: DataFrame, resources: DataFrame) -> DataFrame:
     """Stored id of every entry: matched by identifier within tenant and type, else a new id.
 
     Patients use :func:`match_or_create_patients`; other types match any
-    identifier (tenant, type, system, value) of a stored resource of the same
+    identifier (tenant, its type, system, value) of a stored resource of the same
     type, and otherwise get a hash of their smallest identifier key, or of
     their bundle position when they carry no identifier.
     """
@@ -162,16 +170,13 @@ def assign_ids(entries: DataFrame, resources: DataFrame) -> DataFrame:
         *ENTRY_KEY, F.coalesce("stored_id", "new_id").alias("pid"), F.col("matched").alias("pmatched")
     )
     others = entries.filter(F.col("resource_type") != "Patient")
-    ids = bundle_ops.identifiers_of(others, "resource_json", [*ENTRY_KEY, "tenant_id", "resource_type"])
-    keys = ids.filter(F.trim("value") != "").select(
-        *ENTRY_KEY, F.struct(F.trim("tenant_id").alias("t"), "resource_type", F.trim("system").alias("s"), F.trim("value").alias("v")).alias("key")
-    )
-    stored = _stored_identifier_keys(resources.filter(F.col("resource_type") != "Patient"))
+    keys = _identity_keys(others, "resource_json", ENTRY_KEY)
+    stored = _identity_keys(resources.filter(F.col("resource_type").isin(*MATCHED_TYPES) & (F.col("resource_type") != "Patient")), "body", ["resource_id"])
     hits = keys.join(stored, "key").groupBy(*ENTRY_KEY).agg(F.min("resource_id").alias("stored_id"))
     smallest = keys.groupBy(*ENTRY_KEY).agg(F.min("key").alias("k"))
     out = entries.join(pmatch, ENTRY_KEY, "left").join(hits, ENTRY_KEY, "left").join(smallest, ENTRY_KEY, "left")
     new_id = F.when(
-        F.col("k").isNotNull(), stable_id(F.col("resource_type"), F.col("k.t"), F.col("k.s"), F.col("k.v"))
+        F.col("k").isNotNull(), stable_id(F.col("resource_type"), F.col("k.t"), F.col("k.c"), F.col("k.s"), F.col("k.v"))
     ).otherwise(stable_id(F.col("resource_type"), F.col("tenant_id"), F.col("bundle_id"), F.col("position")))
     is_patient = F.col("resource_type") == "Patient"
     return out.select(
@@ -198,10 +203,13 @@ _ID_MAP = "array<struct<temp_id:string,resource_type:string,resource_id:string>>
 
 
 def load_bundles(bundles: DataFrame, resources: DataFrame) -> DataFrame:
-    """Every incoming entry with its load outcome: matched, created or rejected.
+    """Every incoming entry with its load outcome: matched, rejected, held or created.
 
-    Rows carry the tier, the stored id, the validation errors and the
-    resource JSON with stored ids in place of temporary ones.  The id
+    An entry that matches a stored one is not validated.  One that leads to a rejected
+    entry of its bundle is held, so that no stored row refers to a rejected one.
+    Rows carry the tier, the stored id, the validation errors, the positions of the
+    rejected entries that a held one depends on (``causes``) and the resource JSON
+    with stored ids in place of temporary ones.  The id
     assignment is written once to the shared checkpoint folder, since both
     the id map and the entries read it.  Each entry only looks up the
     temporary ids it names (its own id and its references), through a join on
@@ -222,8 +230,9 @@ def load_bundles(bundles: DataFrame, resources: DataFrame) -> DataFrame:
     needed = wanted.join(id_map, ["bundle_id", "temp_id"]).groupBy(*ENTRY_KEY).agg(
         F.collect_list(F.struct("temp_id", "resource_type", "resource_id")).alias("id_map")
     )
-    joined = with_ids.join(needed, ENTRY_KEY, "left")
-    action = F.when(~F.col("valid"), F.lit("rejected")).when(F.col("matched"), F.lit("matched")).otherwise(F.lit("created"))
+    held = held_entries(with_ids, bundle_ops.rewrite_references(with_ids))
+    joined = with_ids.join(needed, ENTRY_KEY, "left").join(held, ENTRY_KEY, "left")
+    action = F.when(F.col("matched"), "matched").when(~F.col("valid"), "rejected").when(F.col("causes").isNotNull(), "held").otherwise("created")
     return joined.select(
         *ENTRY_KEY,
         "tenant_id",
@@ -233,6 +242,7 @@ def load_bundles(bundles: DataFrame, resources: DataFrame) -> DataFrame:
         "resource_id",
         action.alias("action"),
         "errors",
+        F.coalesce("causes", F.array().cast("array<int>")).alias("causes"),
         _rewrite_json(F.col("resource_json"), F.coalesce("id_map", F.array().cast(_ID_MAP))).alias("resource_json"),
     )
 
@@ -247,14 +257,20 @@ def store_rows(loaded: DataFrame, received_ts) -> DataFrame:
 
 
 def write_load(loaded: DataFrame, store_path: str, quarantine_path: str) -> None:
-    """Append created resources to the store and rejects (with errors) to quarantine."""
+    """Append created resources to the store, and rejected and held ones (with errors and causes) to quarantine."""
     store_rows(loaded, F.current_timestamp()).dropDuplicates(["resource_id"]).write.mode("append").parquet(store_path)
-    loaded.filter(F.col("action") == "rejected").write.mode("append").parquet(quarantine_path)
+    loaded.filter(F.col("action").isin("rejected", "held")).write.mode("append").parquet(quarantine_path)
+
+
+def settled(loaded: DataFrame) -> DataFrame:
+    """(bundle_id, position, resource_type, outcome, stored_id, causes) of loaded bundles' entries."""
+    outcome = F.when(F.col("action") == "created", "loaded").otherwise(F.col("action"))
+    return loaded.select(*ENTRY_KEY, "resource_type", outcome.alias("outcome"), F.when(F.col("action") == "matched", F.col("resource_id")).alias("stored_id"), "causes")
 
 
 def bundle_load_status(loaded: DataFrame) -> DataFrame:
     """Distinct loaded (matched or created) resource ids per bundle and type."""
-    ok = loaded.filter(F.col("action") != "rejected")
+    ok = loaded.filter(F.col("action").isin("matched", "created"))
     return ok.groupBy("bundle_id", "resource_type").agg(
         F.sort_array(F.collect_set("resource_id")).alias("resource_ids"),
         F.countDistinct("resource_id").alias("loaded_count"),
