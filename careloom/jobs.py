@@ -26,6 +26,7 @@ from careloom.operators import events as event_ops
 from careloom.operators import privacy as privacy_ops
 from careloom.operators import quality as quality_ops
 from careloom.operators import roster as roster_ops
+from careloom.operators import staged_claims as staged_ops
 from careloom.operators import vitals as vital_ops
 from careloom.plans import analytical
 from careloom.plans import bundles as bundle_plans
@@ -425,7 +426,7 @@ def load_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def settle_bundle_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the incoming bundles, writing new resources and quarantined entries, and tell what became of each entry."""
     run = scratch_path(spark, "settle_bundle_entries")
-    bundle_plans.load_bundles(_t(spark, tables_dir, "inbound_bundle"), _resources(spark, tables_dir)).write.parquet(f"{run}/entries")
+    bundle_plans.load_bundles(_t(spark, tables_dir, "inbound_bundle"), _resources(spark, tables_dir), bundle_plans.MATCHED_TYPES).write.parquet(f"{run}/entries")
     loaded = spark.read.parquet(f"{run}/entries")
     bundle_plans.write_load(loaded, f"{run}/store", f"{run}/quarantine")
     return bundle_plans.settled(loaded)
@@ -659,3 +660,21 @@ def x12_claim_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
 def practice_measure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality-measure rates of each practice."""
     return measure_ops.practice_measure_rates(flatten_measure(spark, tables_dir))
+
+
+# -- whole records of staged files ----------------------------------------------------
+
+
+def cclf_institutional_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole institutional claims of the shared-savings program."""
+    return staged_ops.institutional_claims(_t(spark, tables_dir, "cclf_stage"))
+
+
+def shared_savings_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current beneficiaries of the shared-savings program with their previous identifiers."""
+    return staged_ops.beneficiaries(_t(spark, tables_dir, "cclf_stage"), stage_crosswalk_file(spark, tables_dir))
+
+
+def ehr_notes_to_questionnaires(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Structured EHR notes, nested by encounter and category."""
+    return staged_ops.note_questionnaires(_t(spark, tables_dir, "ehr_stage"))

@@ -144,7 +144,7 @@ def write_bundles(bundles: DataFrame, path: str) -> None:
 # -- loading ---------------------------------------------------------------------
 
 
-# Types whose entries can match a stored resource by identifier.
+# Types that have identifiers of their own, by which they can match stored ones.
 MATCHED_TYPES = [
     "Organization", "Location", "Patient", "Practitioner", "Encounter", "Procedure", "Condition", "Observation", "Immunization",
     "AllergyIntolerance", "InsurancePlan", "Coverage", "Medication", "Claim",
@@ -158,7 +158,7 @@ def _identity_keys(rows: DataFrame, json: str, keys: list[str]) -> DataFrame:
     return ids.filter(F.trim("value") != "").select(*keys, key.alias("key"))
 
 
-def assign_ids(entries: DataFrame, resources: DataFrame) -> DataFrame:
+def assign_ids(entries: DataFrame, resources: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Stored id of every entry: matched by identifier within tenant and type, else a new id.
 
     Patients use :func:`match_or_create_patients`; other types match any
@@ -170,8 +170,9 @@ def assign_ids(entries: DataFrame, resources: DataFrame) -> DataFrame:
         *ENTRY_KEY, F.coalesce("stored_id", "new_id").alias("pid"), F.col("matched").alias("pmatched")
     )
     others = entries.filter(F.col("resource_type") != "Patient")
+    matching = resources.filter(F.col("resource_type").isin(*types)) if types else resources
     keys = _identity_keys(others, "resource_json", ENTRY_KEY)
-    stored = _identity_keys(resources.filter(F.col("resource_type").isin(*MATCHED_TYPES) & (F.col("resource_type") != "Patient")), "body", ["resource_id"])
+    stored = _identity_keys(matching.filter(F.col("resource_type") != "Patient"), "body", ["resource_id"])
     hits = keys.join(stored, "key").groupBy(*ENTRY_KEY).agg(F.min("resource_id").alias("stored_id"))
     smallest = keys.groupBy(*ENTRY_KEY).agg(F.min("key").alias("k"))
     out = entries.join(pmatch, ENTRY_KEY, "left").join(hits, ENTRY_KEY, "left").join(smallest, ENTRY_KEY, "left")
@@ -202,14 +203,15 @@ _TEMP_REF = r'"reference"\s*:\s*"(?:[A-Za-z]+/)?([^"]+)"'
 _ID_MAP = "array<struct<temp_id:string,resource_type:string,resource_id:string>>"
 
 
-def load_bundles(bundles: DataFrame, resources: DataFrame) -> DataFrame:
+def load_bundles(bundles: DataFrame, resources: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Every incoming entry with its load outcome: matched, rejected, held or created.
 
     An entry that matches a stored one is not validated.  One that leads to a rejected
     entry of its bundle is held, so that no stored row refers to a rejected one.
     Rows carry the tier, the stored id, the validation errors, the positions of the
     rejected entries that a held one depends on (``causes``) and the resource JSON
-    with stored ids in place of temporary ones.  The id
+    with stored ids in place of temporary ones.  ``types`` limits which resource
+    types can match a stored one.  The id
     assignment is written once to the shared checkpoint folder, since both
     the id map and the entries read it.  Each entry only looks up the
     temporary ids it names (its own id and its references), through a join on
@@ -218,7 +220,7 @@ def load_bundles(bundles: DataFrame, resources: DataFrame) -> DataFrame:
     checkpoint_dir(bundles.sparkSession)
     entries = bundle_ops.read_bundles(bundles)
     validated = bundle_ops.validate_entries(entries)
-    with_ids = assign_ids(validated, resources).checkpoint()
+    with_ids = assign_ids(validated, resources, types).checkpoint()
     id_map = (
         with_ids.filter(F.col("temp_id").isNotNull())
         .groupBy("bundle_id", "temp_id")

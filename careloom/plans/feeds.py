@@ -299,7 +299,7 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
     patient_rid = natural_id("Patient", F.col("tenant_id"), clean(h("member_id")), required=[clean(h("member_id"))])
     payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), clean(h("insurance_company_id")), required=[clean(h("insurance_company_id"))])
     facility_rid = natural_id("Organization", F.col("tenant_id"), F.lit("npi"), clean(h("rendering_facility_npi")), required=[clean(h("rendering_facility_npi"))])
-    coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean(h("member_id")), clean(h("insurance_company_id")))
+    coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean(h("member_id")), clean(h("insurance_company_id")), required=[clean(h("member_id")), clean(h("insurance_company_id"))])
     principal = clean_upper(h("principal_procedure_code"))
     procedure_rid = natural_id("Procedure", F.col("tenant_id"), F.col("claim_id"), principal)
     claim_body = F.struct(
@@ -435,12 +435,13 @@ def rx_claim_resources(rx: DataFrame) -> DataFrame:
     w = Window.partitionBy(*key).orderBy(n.isNull(), n, F.col("row_id"))
     lines = rx.withColumn("seq", F.row_number().over(w))
     patient_rid = _patient_ids()
-    med_rid = natural_id("Medication", F.col("tenant_id"), ndc)
+    drug = F.coalesce(ndc, clean("drug_ndc_desc"))  # drugs without a code are told apart by their names
+    med_rid = natural_id("Medication", F.col("tenant_id"), drug, required=[drug])
     req_rid = natural_id("MedicationRequest", F.col("tenant_id"), F.col("claim_id"), clean("prescription_number"), ndc)
     prac_rid = natural_id("Practitioner", F.col("tenant_id"), clean("render_prescriber_npi"), required=[clean("render_prescriber_npi")])
     claim_rid = natural_id("Claim", F.col("tenant_id"), F.lit("rx"), F.col("claim_id"))
     payer_rid = _payer_id()
-    coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean("member_id"), clean("insurance_company_id"))
+    coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean("member_id"), clean("insurance_company_id"), required=[clean("member_id"), clean("insurance_company_id")])
     med_body = F.struct(
         F.lit("Medication").alias("resourceType"), med_rid.alias("id"),
         b.concept(NDC, ndc, clean("drug_ndc_desc")).alias("code")
@@ -540,7 +541,7 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
     patient_rid = _patient_ids()
     payer_rid = _payer_id()
     prac_rid = natural_id("Practitioner", F.col("tenant_id"), clean("physician_npi"), required=[clean("physician_npi")])
-    coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean("member_id"), clean("insurance_company_id"))
+    coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean("member_id"), clean("insurance_company_id"), required=[clean("member_id"), clean("insurance_company_id")])
     d = roster_ops.standardize_demographics(latest.select("row_id", "member_gender", "member_race_code", "member_deceased_flag", "member_marital_status"))
     people = latest.join(d, "row_id")
     patient_body = F.struct(
@@ -633,9 +634,10 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
 def hl7_admission_resources(messages: DataFrame) -> DataFrame:
     """Patient, encounter and conditions of every HL7 admission message."""
     segs = message_ops.hl7_segments(messages)
-    enc = message_ops.hl7_admission_encounters(segs).join(messages.select("file_id", "tenant_id"), "file_id")
+    enc = message_ops.hl7_admission_encounters(segs).drop("patient_mrn").join(messages.select("file_id", "tenant_id"), "file_id")
+    enc = enc.join(_message_patient(segs), ["file_id", "message_index"], "left")
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"), required=[F.col("patient_mrn")])
+    patient_rid = _hl7_patient_id()
     enc_rid = natural_id("Encounter", F.col("tenant_id"), F.col("encounter_key"))
     prac_rid = natural_id("Practitioner", F.col("tenant_id"), F.col("attending_npi"), required=[F.col("attending_npi")])
     classes = F.create_map(F.lit("I"), F.lit("IMP"), F.lit("E"), F.lit("EMER"), F.lit("O"), F.lit("AMB"))
@@ -645,14 +647,11 @@ def hl7_admission_resources(messages: DataFrame) -> DataFrame:
         F.lit("in-progress").alias("status"),
         F.struct(F.coalesce(classes[F.col("patient_class")], F.col("patient_class")).alias("code")).alias("class"),
         b.reference("Patient", patient_rid).alias("subject"),
-        F.struct(F.date_format(F.col("admit_ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start")).alias("period"),
+        F.when(F.col("admit_ts").isNotNull(), F.struct(F.date_format(F.col("admit_ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start"))).alias("period"),
         b.compact(F.when(prac_rid.isNotNull(), F.struct(b.reference("Practitioner", prac_rid).alias("individual")))).alias("participant"),
         F.transform("diagnosis_codes", lambda c: F.struct(b.reference("Condition", natural_id("Condition", F.col("tenant_id"), F.col("encounter_key"), c)).alias("condition"))).alias("diagnosis"),
     )
-    patient_body = F.struct(
-        F.lit("Patient").alias("resourceType"), patient_rid.alias("id"),
-        F.array(b.identifier("MR", "urn:hl7:mrn", F.col("patient_mrn"))).alias("identifier"),
-    )
+    patient_body = _hl7_patient(patient_rid)
     prac_body = F.struct(F.lit("Practitioner").alias("resourceType"), prac_rid.alias("id"), F.array(b.identifier("NPI", NPI_SYSTEM, F.col("attending_npi"))).alias("identifier"))
     conds = enc.select("*", F.explode("diagnosis_codes").alias("code"))
     cond_rid = natural_id("Condition", F.col("tenant_id"), F.col("encounter_key"), F.col("code"))
@@ -694,6 +693,7 @@ def _message_patient(segments: DataFrame) -> DataFrame:
     name = message_ops.first_repetition(message_ops.field(5))
     person = F.struct(
         message_ops.component(message_ops.first_repetition(message_ops.field(3)), 1).alias("patient_mrn"),
+        clean(message_ops.component(message_ops.first_repetition(message_ops.field(3)), 4)).alias("authority"),
         message_ops.component(name, 1).alias("family"),
         message_ops.component(name, 2).alias("given"),
         parse_compact_date(F.substring(message_ops.field(7), 1, 8)).alias("birth_date"),
@@ -703,6 +703,11 @@ def _message_patient(segments: DataFrame) -> DataFrame:
     return first.select("file_id", "message_index", "p.*")
 
 
+def _hl7_patient_id():
+    """Id of a message's patient: a record number is unique only within its assigning authority."""
+    return natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("authority"), F.col("patient_mrn"), required=[F.col("patient_mrn")])
+
+
 def _hl7_patient(patient_rid):
     """Patient resource of an HL7 message row carrying the columns of :func:`_message_patient`."""
     blank = F.lit(None).cast("string")
@@ -710,7 +715,7 @@ def _hl7_patient(patient_rid):
     given = F.when(F.trim("given") != "", F.col("given")).otherwise(blank)
     return res.build_patient(
         patient_rid,
-        identifier=b.compact(b.identifier("MR", "urn:hl7:mrn", F.col("patient_mrn"))),
+        identifier=b.compact(b.identifier("MR", F.concat_ws(":", F.lit("urn:hl7:mrn"), "authority"), F.col("patient_mrn"))),
         name=b.compact(F.when(family.isNotNull() | given.isNotNull(), F.struct(family.alias("family"), b.compact(given).alias("given")))),
         gender=decode_status(F.col("sex"), HL7_GENDER),
         birthDate=F.date_format("birth_date", "yyyy-MM-dd"),
@@ -727,8 +732,8 @@ def hl7_result_resources(messages: DataFrame) -> DataFrame:
     placed = segs.filter(F.col("segment_type") == "OBX").select("file_id", "segment_index", "message_index")
     rows = results.join(placed, ["file_id", "segment_index"]).join(_message_patient(segs), ["file_id", "message_index"], "left").join(files, "file_id")
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"), required=[F.col("patient_mrn")])
-    order_rid = natural_id("ServiceRequest", F.col("tenant_id"), F.col("order_id"))
+    patient_rid = _hl7_patient_id()
+    order_rid = natural_id("ServiceRequest", F.col("tenant_id"), F.col("authority"), F.col("patient_mrn"), F.col("order_id"), required=[F.col("order_id")])
     obs_rid = natural_id("Observation", F.col("tenant_id"), F.col("file_id"), F.col("segment_index"))
     status = F.coalesce(decode_status(F.col("status"), RESULT_STATUS), F.lit("unknown"))
     observation = res.build_observation(
@@ -775,7 +780,7 @@ def hl7_vaccination_resources(messages: DataFrame) -> DataFrame:
         .join(messages.select("file_id", "tenant_id"), "file_id")
     )
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("message_index"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("mrn"), F.col("patient_mrn"), required=[F.col("patient_mrn")])
+    patient_rid = _hl7_patient_id()
     imm_rid = natural_id("Immunization", F.col("tenant_id"), F.col("file_id"), F.col("segment_index"))
     immunization = res.build_immunization(
         imm_rid,

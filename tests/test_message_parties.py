@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 from careloom.operators import message_parties
 from careloom.operators.messages import hl7_segments, x12_segments
+from careloom.plans import feeds
 
 
 def files(spark, kind, *bodies):
@@ -66,3 +68,13 @@ def test_parties_start_afresh_with_each_transaction(spark):
         "c3": (None, None, None, None, "unknown", None, None, None, None),
         "c4": ("M3", "Poe", None, None, "unknown", None, None, None, None),
     }
+
+
+def test_admissions_keep_patients_of_different_authorities_apart(spark):
+    visit = "PV1|1|I|||||1^A"
+    body = "\r".join([head("202401020000"), pid("1^^^NORTH", "A^B"), visit, head("202401020000"), pid("1^^^SOUTH", "C^D"), visit])
+    built = feeds.hl7_admission_resources(files(spark, "hl7", body)).collect()
+    patients = {r.resource_id for r in built if r.resource_type == "Patient"}
+    encounters = [json.loads(r.resource_json) for r in built if r.resource_type == "Encounter"]
+    assert len(patients) == 2 == len({e["subject"]["reference"] for e in encounters})
+    assert not any("period" in e for e in encounters)
