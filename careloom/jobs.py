@@ -30,7 +30,7 @@ from careloom.operators import staged_claims as staged_ops
 from careloom.operators import vitals as vital_ops
 from careloom.plans import analytical
 from careloom.plans import bundles as bundle_plans
-from careloom.plans import ehr_files, feeds, legacy, quality_program, shared_savings
+from careloom.plans import ehr_files, feeds, legacy, patient_merge, quality_program, shared_savings
 from careloom.operators.upsert import SnapshotTable
 from careloom.session import checkpoint_dir, scratch_path
 from careloom.sources import landing
@@ -678,3 +678,16 @@ def shared_savings_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFr
 def ehr_notes_to_questionnaires(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structured EHR notes, nested by encounter and category."""
     return staged_ops.note_questionnaires(_t(spark, tables_dir, "ehr_stage"))
+
+
+def gap_vitals_to_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations of landed care-gap vital files."""
+    return vital_ops.landed_vital_observations(stage_tilde_vital_file(spark, tables_dir))
+
+
+def merge_duplicate_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored patients merged into one record per person; the merged store is written too."""
+    resources = _resources(spark, tables_dir)
+    survivors = patient_merge.persons(resources).checkpoint()
+    patient_merge.merged_store(resources, survivors).write.parquet(scratch_path(spark, "merged-store"))
+    return patient_merge.merged_patients(resources, survivors)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions._util import explode_rows
+from careloom.functions.dates import parse_date
 from careloom.functions.keys import stable_id
 from careloom.functions.text import squash
 
@@ -28,6 +29,19 @@ VITAL_CODES = {
     "FLUID": "9108-2",
 }
 
+# Codes of vitals that a feed names without a standard code; a blood pressure is a panel.
+NAMED_CODES = {
+    "weight": VITAL_CODES["WT"],
+    "height": VITAL_CODES["HT"],
+    "bmi": VITAL_CODES["BMI"],
+    "temperature": VITAL_CODES["TEMP"],
+    "pulse": VITAL_CODES["PULSE"],
+    "respiration": VITAL_CODES["RR"],
+    "pulse ox": VITAL_CODES["O2"],
+    "fluid intake": VITAL_CODES["FLUID"],
+    "blood pressure": "85354-9",
+}
+
 LB_TO_KG = 0.45359237
 CM_PER_INCH = 2.54
 PINT_TO_L = 0.473
@@ -89,11 +103,32 @@ def vital_components(kind: Column, text: Column) -> Column:
 
 
 def standardize_vitals(vitals: DataFrame) -> DataFrame:
-    """One row per vital row and component with a numeric value and unit."""
+    """One row per vital row and component with a numeric value and unit.
+
+    A vital without a standard code is named after ``vitals_name``, or ``unknown``.
+    """
     once = vitals.dropDuplicates(["row_id"])
-    kind = F.upper(F.trim("standard_vital"))
-    comps = explode_rows(once, ["row_id"], vital_components(kind, F.col("vitals_value")), "c")
-    return comps.select("row_id", "c.component", "c.value", "c.unit")
+    kind = F.nullif(F.upper(F.trim("standard_vital")), F.lit(""))
+    name = F.lower(F.trim("vitals_name")) if "vitals_name" in vitals.columns else F.lit(None).cast("string")
+    codes = F.create_map(*[F.lit(x) for pair in NAMED_CODES.items() for x in pair])
+    comps = explode_rows(once.withColumn("_name", F.coalesce(codes[name], F.lit("unknown"))), ["row_id", "_name"], vital_components(kind, F.col("vitals_value")), "c")
+    return comps.select("row_id", F.coalesce("c.component", "_name").alias("component"), "c.value", "c.unit")
+
+
+def landed_vital_observations(rows: DataFrame) -> DataFrame:
+    """Components of landed vital rows, with the keys of their patient and encounter.
+
+    Rows without a patient or a vital code give nothing.
+    """
+    patient = F.concat_ws("-", F.coalesce("external_practice_id", F.lit("")), "external_patient_id")
+    told = rows.filter("external_patient_id IS NOT NULL AND vital_code IS NOT NULL").select(
+        "file_path", "line_number", F.get(F.split("file_path", "/"), 1).alias("tenant_id"), patient.alias("patient_key"),
+        F.concat_ws("-", patient, F.coalesce("date_performed", F.lit(""))).alias("encounter_key"), parse_date("date_performed").alias("performed_date"), "vital_code", "value",
+    )
+    keys = [c for c in told.columns if c != "value"]
+    found = explode_rows(told, keys, vital_components(F.upper(F.trim("vital_code")), F.col("value")), "c")
+    component = F.when(F.col("c.component") == SYSTOLIC, "systolic").when(F.col("c.component") == DIASTOLIC, "diastolic").otherwise(F.col("vital_code"))
+    return found.select("file_path", "line_number", component.alias("component"), "tenant_id", "patient_key", "encounter_key", "performed_date", "c.value", "c.unit")
 
 
 def code_vitals_by_name(vitals: DataFrame, value_set: DataFrame) -> DataFrame:
