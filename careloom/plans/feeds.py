@@ -558,6 +558,7 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
         b.concept("http://terminology.hl7.org/CodeSystem/v3-MaritalStatus", F.col("marital_status")).alias("maritalStatus"),
         F.array(F.struct(b.compact(clean("member_address_line_1")).alias("line"), clean("member_city").alias("city"), F.upper(clean("member_state")).alias("state"), F.substring(clean("member_zip"), 1, 5).alias("postalCode"))).alias("address"),
         b.compact(b.reference("Practitioner", prac_rid)).alias("generalPractitioner"),
+        b.reference("Organization", payer_rid).alias("managingOrganization"),  # the payer keeps the roster's records
     )
     # Payers and practitioners are chosen once per key (a fixed row among the
     # monthly copies) and joined to their members by id, so every member's
@@ -959,7 +960,7 @@ def hedis_diagnosis_resources(diagnoses: DataFrame) -> DataFrame:
     rows = diagnoses.withColumn("tenant_id", tenant).filter(F.col("member_id").isNotNull())
     patient_rid = natural_id("Patient", F.col("tenant_id"), clean("member_id"), required=[clean("member_id")])
     cond_rid = natural_id("Condition", F.col("tenant_id"), F.col("batch_id"), F.col("line_number"))
-    status = F.when(F.col("end_date").isNotNull() & (F.col("end_date") < F.current_date()), F.lit("resolved")).otherwise(F.lit("active"))
+    status = F.when(F.col("end_date").isNotNull(), F.lit("resolved")).otherwise(F.lit("active"))
     cond_body = F.struct(
         F.lit("Condition").alias("resourceType"), cond_rid.alias("id"),
         b.concept("http://terminology.hl7.org/CodeSystem/condition-clinical", status).alias("clinicalStatus"),
@@ -983,7 +984,7 @@ def surgical_history_resources(surgeries: DataFrame) -> DataFrame:
         F.lit("Procedure").alias("resourceType"), rid.alias("id"), F.lit("completed").alias("status"),
         b.concept(CPT, F.col("cpt_code"), F.col("reason")).alias("code"), b.reference("Patient", patient_rid).alias("subject"),
         F.date_format(parse_date("surgical_date"), "yyyy-MM-dd").alias("performedDateTime"),
-        b.compact(b.concept(None, None, F.col("reason"))).alias("reasonCode"),
+        b.compact(F.when(clean("reason").isNotNull(), F.struct(F.col("reason").alias("text")))).alias("reasonCode"),
     )
     bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("apuid"), F.col("patient_id"))
     return _rows(rows, "tenant_id", bundle, "Procedure", rid, body)

@@ -110,3 +110,16 @@ def test_parts_of_a_claim_meet(spark, sf):
     built = shared_savings.claims(staged).filter("not professional and claim_id is not null").select("claim_id", F.size("lines").alias("lines")).collect()
     assert {r.claim_id for r in built} == set(lines)
     assert all(r.lines >= lines[r.claim_id] for r in built)
+
+
+def test_roster_patients_can_be_loaded(spark, sf):
+    built = jobs.member_roster_to_resources(spark, sf).withColumn("position", F.monotonically_increasing_id())
+    checked = validate_entries(built).filter("resource_type = 'Patient'")
+    assert checked.filter("valid").count() == checked.count() > 0
+
+
+def test_surgeries_tell_their_reason(spark, odd):
+    surgeries = jobs.stage_surgical_history_file(spark, odd)
+    built = feeds.surgical_history_resources(surgeries)
+    reasons = {r[0] for r in built.select(F.get_json_object("resource_json", "$.reasonCode[0].text")).distinct().collect()}
+    assert reasons - {None} == {r.reason for r in surgeries.filter("patient_id IS NOT NULL AND trim(reason) <> ''").select("reason").distinct().collect()} != set()
