@@ -1,24 +1,27 @@
 """C-CDA documents: coded section entries and the clinical resources built from them.
 
-Documents are parsed with ``from_xml`` against a schema of just the parts
+A document is parsed once with ``from_xml``, against a schema of just the parts
 read (record target, author, custodian and each section's template, narrative
-and entries), then exploded to one row per entry.  Narrative references
-(``#id``) are resolved inside the same row by filtering the section's own
-narrative elements, so no join or shuffle is needed.
+and entries).  Its entries become one array in document order, with narrative
+references (``#id``) resolved against the section's own text, so neither job
+joins or shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions import builders as b
+from careloom.functions import resources as res
 from careloom.functions._util import explode_rows
 from careloom.functions.dates import parse_compact_date
-from careloom.functions.keys import stable_id
+from careloom.functions.keys import natural_id, stable_id
 
 _CODE = "struct<_code:string,_codeSystem:string,_nullFlavor:string,originalText:struct<reference:struct<_value:string>>,translation:array<struct<_code:string,_codeSystem:string>>>"
-_ENTRY = f"struct<observation:struct<code:{_CODE},effectiveTime:struct<_value:string>,value:struct<_value:string,_unit:string>>>"
-_SECTION = f"struct<templateId:struct<_root:string>,text:struct<content:array<struct<_ID:string,_VALUE:string>>>,entry:array<{_ENTRY}>>"
+_VALUE = "struct<_value:string,_unit:string,_code:string,_codeSystem:string,_displayName:string,_text:string>"
+_ENTRY = f"struct<observation:struct<code:{_CODE},effectiveTime:struct<_value:string>,value:{_VALUE}>>"
+_SECTION = f"struct<templateId:struct<_root:string>,text:struct<content:array<struct<_ID:string,_text:string>>>,entry:array<{_ENTRY}>>"
 CDA_SCHEMA = (
     "struct<recordTarget:struct<patientRole:struct<id:struct<_extension:string,_root:string>,"
     "patient:struct<name:struct<given:string,family:string>,administrativeGenderCode:struct<_code:string>,birthTime:struct<_value:string>>>>,"
@@ -43,142 +46,148 @@ def _blank_null(c):
     return F.when(F.trim(c) != "", c)
 
 
-def cda_section_entries(messages: DataFrame) -> DataFrame:
-    """One row per entry of C-CDA documents in document order, with code, narrative and date."""
-    docs = messages.filter(F.col("kind") == "ccda").select("file_id", "tenant_id", F.from_xml("body", CDA_SCHEMA).alias("d"))
-    sections = explode_rows(
-        docs,
-        [
-            "file_id",
-            "tenant_id",
-            F.col("d.recordTarget.patientRole.id._extension").alias("patient_mrn"),
-            _blank_null(F.col("d.author.assignedAuthor.id._extension")).alias("author_npi"),
-        ],
-        F.col("d.component.structuredBody.component"),
-        "c",
-        "spos",
-    )
-    entries = sections.select(
-        "file_id",
-        "tenant_id",
-        "patient_mrn",
-        "author_npi",
-        "spos",
-        F.col("c.section.templateId._root").alias("section_template"),
-        F.col("c.section.text.content").alias("narratives"),
-        F.posexplode("c.section.entry").alias("epos", "e"),
-    )
-    code = F.col("e.observation.code")
-    own = _blank_null(code["_code"])
-    first_translation = F.get(code["translation"], 0)
-    ref = F.regexp_replace(code["originalText"]["reference"]["_value"], "^#", "")
-    narrative = F.get(F.filter("narratives", lambda n: n["_ID"] == ref), 0)["_VALUE"]
-    ordered = entries.select(
-        "file_id",
-        "tenant_id",
-        F.struct("spos", "epos").alias("order"),
-        "section_template",
-        F.coalesce(own, first_translation["_code"]).alias("code"),
-        F.when(own.isNotNull(), code["_codeSystem"]).otherwise(first_translation["_codeSystem"]).alias("code_system"),
-        narrative.alias("narrative"),
-        parse_compact_date(F.substring(F.col("e.observation.effectiveTime._value"), 1, 8)).alias("effective"),
-        "patient_mrn",
-        "author_npi",
-    )
-    w = Window.partitionBy("file_id").orderBy("order")
-    return ordered.select(
+def _compact_day(c: Column) -> Column:
+    return parse_compact_date(F.substring(c, 1, 8))
+
+
+def _section_entries(component: Column) -> Column:
+    """Entries of one section, each with its code, narrative, date and value."""
+    section = component["section"]
+
+    def fields(entry: Column) -> Column:
+        observation = entry["observation"]
+        code, value = observation["code"], observation["value"]
+        own, translation = _blank_null(code["_code"]), F.get(code["translation"], F.lit(0))
+        target = F.regexp_replace(code["originalText"]["reference"]["_value"], "^#", "")
+        return F.struct(
+            section["templateId"]["_root"].alias("section_template"),
+            F.coalesce(own, translation["_code"]).alias("code"),
+            F.when(own.isNotNull(), code["_codeSystem"]).otherwise(translation["_codeSystem"]).alias("code_system"),
+            F.get(F.filter(section["text"]["content"], lambda n: n["_ID"] == target), F.lit(0))["_text"].alias("narrative"),
+            _compact_day(observation["effectiveTime"]["_value"]).alias("effective"),
+            _blank_null(value["_value"]).alias("quantity"),
+            _blank_null(value["_unit"]).alias("unit"),
+            _blank_null(value["_code"]).alias("value_code"),
+            _blank_null(value["_codeSystem"]).alias("value_system"),
+            F.coalesce(_blank_null(value["_displayName"]), _blank_null(value["_text"])).alias("value_text"),
+        )
+
+    return F.transform(section["entry"], fields)
+
+
+def _documents(messages: DataFrame) -> DataFrame:
+    """One row per C-CDA document: its people, its custodian and all its entries in document order."""
+    parsed = messages.filter(F.col("kind") == "ccda").select("file_id", "tenant_id", F.from_xml("body", CDA_SCHEMA, {"valueTag": "_text"}).alias("d"))
+    role, author = F.col("d.recordTarget.patientRole"), F.col("d.author.assignedAuthor")
+    return parsed.select(
         "file_id",
-        F.row_number().over(w).cast("int").alias("entry_index"),
-        "section_template",
-        "code",
-        "code_system",
-        "narrative",
-        "effective",
-        "patient_mrn",
-        "author_npi",
         "tenant_id",
+        role["id"]["_extension"].alias("patient_mrn"),
+        role["id"]["_root"].alias("mrn_system"),
+        role["patient"].alias("person"),
+        _blank_null(author["id"]["_extension"]).alias("author_npi"),
+        _blank_null(author["assignedPerson"]["name"]["given"]).alias("author_given"),
+        _blank_null(author["assignedPerson"]["name"]["family"]).alias("author_family"),
+        _blank_null(F.col("d.custodian.assignedCustodian.representedCustodianOrganization.name")).alias("custodian"),
+        F.flatten(F.array_compact(F.transform("d.component.structuredBody.component", _section_entries))).alias("entries"),
     )
 
 
+def cda_section_entries(messages: DataFrame) -> DataFrame:
+    """One row per entry of C-CDA documents in document order, with code, narrative and date."""
+    rows = explode_rows(_documents(messages), ["file_id", "tenant_id", "patient_mrn", "author_npi"], F.col("entries"), "e", "position")
+    read = [F.col(f"e.{name}") for name in ["section_template", "code", "code_system", "narrative", "effective"]]
+    return rows.select("file_id", (F.col("position") + 1).alias("entry_index"), *read, "patient_mrn", "author_npi", "tenant_id")
+
+
+def _clinical_bodies() -> dict[str, Column]:
+    """Resource of each clinical type, from an entry ``e`` and its document's ids."""
+    e, rid = F.col("r.e"), F.col("r.resource_id")
+    code = b.concept(e["code_system"], e["code"], text=e["narrative"])
+    patient, author = b.reference("Patient", F.col("patient_id")), b.reference("Practitioner", F.col("practitioner_id"))
+    day = F.date_format(e["effective"], "yyyy-MM-dd")
+    number = e["quantity"].try_cast("double")
+    return {
+        "Condition": res.build_condition(rid, code=code, subject=patient, onsetDateTime=day, recorder=author),
+        "MedicationStatement": res.build_medication_statement(
+            rid, status="unknown", medicationCodeableConcept=code, subject=patient, effectiveDateTime=day
+        ),
+        "AllergyIntolerance": res.build_allergy_intolerance(rid, code=code, patient=patient, onsetDateTime=day, recorder=author),
+        "Immunization": res.build_immunization(rid, status="completed", vaccineCode=code, patient=patient, occurrenceDateTime=day),
+        "Procedure": res.build_procedure(rid, status="completed", code=code, subject=patient, performedDateTime=day),
+        "Observation": res.build_observation(
+            rid,
+            status="final",
+            code=code,
+            subject=patient,
+            effectiveDateTime=day,
+            performer=b.compact(author),
+            valueQuantity=F.when(number.isNotNull(), F.struct(number.alias("value"), e["unit"].alias("unit"))),
+            valueCodeableConcept=b.concept(e["value_system"], e["value_code"], text=e["value_text"]),
+            valueString=F.when(e["value_code"].isNull(), F.coalesce(F.when(number.isNull(), e["quantity"]), e["value_text"])),
+        ),
+    }
+
+
+def _party_bodies() -> dict[str, Column]:
+    """Patient, author and custodian of a document."""
+    name, gender = F.col("person.name"), F.col("person.administrativeGenderCode._code")
+    return {
+        "Patient": res.build_patient(
+            F.col("patient_id"),
+            identifier=b.compact(b.identifier("MR", F.col("mrn_system"), F.col("patient_mrn"))),
+            name=F.array(F.struct(name["family"].alias("family"), b.compact(name["given"]).alias("given"))),
+            gender=F.when(gender == "M", "male").when(gender == "F", "female").otherwise("unknown"),
+            birthDate=F.date_format(_compact_day(F.col("person.birthTime._value")), "yyyy-MM-dd"),
+            managingOrganization=b.reference("Organization", F.col("organization_id")),
+        ),
+        "Practitioner": res.build_practitioner(
+            F.col("practitioner_id"),
+            identifier=F.array(b.identifier("NPI", "http://hl7.org/fhir/sid/us-npi", F.col("author_npi"))),
+            name=F.array(F.struct(F.col("author_family").alias("family"), F.array("author_given").alias("given"))),
+        ),
+        "Organization": res.build_organization(F.col("organization_id"), name=F.col("custodian")),
+    }
+
+
 def cda_to_resources(messages: DataFrame) -> DataFrame:
-    """Deduplicated resources of C-CDA documents: a patient, a practitioner with an NPI and
-    full name, an organization, and one clinical resource per coded entry.
+    """Resources of C-CDA documents: the patient, the author where an NPI and a full name are
+    given, the custodian, and one clinical resource per coded entry.
 
-    Uncoded entries are skipped; within a document the same (type, code, system)
-    yields one resource (first occurrence wins).
+    Entries without a code are skipped.  Entries of a document that agree in all that is read
+    of them are one resource; those that differ in date, value or narrative stay apart.  The
+    same entry in a later document of the patient has the same id.  A patient without a record
+    number is a person of their own in each document; a body that is no document gives nothing.
     """
-    docs = messages.filter(F.col("kind") == "ccda").select("file_id", "tenant_id", F.from_xml("body", CDA_SCHEMA).alias("d"))
-    pt = F.col("d.recordTarget.patientRole")
-    patient_id = stable_id(F.lit("Patient"), F.col("tenant_id"), pt["id"]["_root"], pt["id"]["_extension"])
-    gender = F.col("d.recordTarget.patientRole.patient.administrativeGenderCode._code")
-    patient = docs.select(
-        "file_id",
-        F.lit("Patient").alias("resource_type"),
-        patient_id.alias("resource_id"),
-        F.to_json(
-            F.struct(
-                F.lit("Patient").alias("resourceType"),
-                patient_id.alias("id"),
-                F.array(F.struct(F.lit("MR").alias("type"), pt["id"]["_root"].alias("system"), pt["id"]["_extension"].alias("value"))).alias("identifier"),
-                F.array(F.struct(pt["patient"]["name"]["family"].alias("family"), F.array(pt["patient"]["name"]["given"]).alias("given"))).alias("name"),
-                F.when(gender == "M", "male").when(gender == "F", "female").otherwise("unknown").alias("gender"),
-                F.date_format(parse_compact_date(F.substring(pt["patient"]["birthTime"]["_value"], 1, 8)), "yyyy-MM-dd").alias("birthDate"),
-            )
-        ).alias("resource_json"),
-    )
-    author = F.col("d.author.assignedAuthor")
-    npi = _blank_null(author["id"]["_extension"])
-    aname = author["assignedPerson"]["name"]
-    prac_id = stable_id(F.lit("Practitioner"), F.col("tenant_id"), npi)
-    practitioner = docs.filter(npi.isNotNull() & _blank_null(aname["given"]).isNotNull() & _blank_null(aname["family"]).isNotNull()).select(
-        "file_id",
-        F.lit("Practitioner").alias("resource_type"),
-        prac_id.alias("resource_id"),
-        F.to_json(
-            F.struct(
-                F.lit("Practitioner").alias("resourceType"),
-                prac_id.alias("id"),
-                F.array(F.struct(F.lit("NPI").alias("type"), npi.alias("value"))).alias("identifier"),
-                F.array(F.struct(aname["family"].alias("family"), F.array(aname["given"]).alias("given"))).alias("name"),
-            )
-        ).alias("resource_json"),
+    c = F.col
+    full_author = F.when(c("author_given").isNotNull() & c("author_family").isNotNull(), c("author_npi"))
+    by_number = natural_id("Patient", c("tenant_id"), c("mrn_system"), c("patient_mrn"), required=["patient_mrn"])
+    by_document = F.when(c("person").isNotNull(), stable_id(F.lit("Patient"), c("tenant_id"), c("file_id")))
+    docs = _documents(messages).select(
+        "*",
+        F.coalesce(by_number, by_document).alias("patient_id"),
+        natural_id("Practitioner", c("tenant_id"), full_author, required=[full_author]).alias("practitioner_id"),
+        natural_id("Organization", c("tenant_id"), c("custodian"), required=["custodian"]).alias("organization_id"),
     )
-    org_name = _blank_null(F.col("d.custodian.assignedCustodian.representedCustodianOrganization.name"))
-    org_id = stable_id(F.lit("Organization"), F.col("tenant_id"), org_name)
-    organization = docs.filter(org_name.isNotNull()).select(
-        "file_id",
-        F.lit("Organization").alias("resource_type"),
-        org_id.alias("resource_id"),
-        F.to_json(F.struct(F.lit("Organization").alias("resourceType"), org_id.alias("id"), org_name.alias("name"))).alias("resource_json"),
-    )
-    entries = cda_section_entries(messages).filter(F.col("code").isNotNull())
-    rtype = F.create_map(*[x for k, v in SECTION_RESOURCES.items() for x in (F.lit(k), F.lit(v))])[F.col("section_template")]
-    typed = entries.withColumn("resource_type", F.coalesce(rtype, F.lit("Observation")))
-    first = typed.groupBy("file_id", "tenant_id", "patient_mrn", "resource_type", "code", "code_system").agg(
-        F.min_by(F.struct("entry_index", "narrative", "effective"), "entry_index").alias("f")
-    )
-    subject_id = stable_id(F.lit("Patient"), F.col("tenant_id"), F.lit("2.16.840.1.113883.19.5"), F.col("patient_mrn"))
-    rid = stable_id(F.col("resource_type"), F.col("tenant_id"), F.col("file_id"), F.col("code_system"), F.col("code"))
-    concept = F.struct(F.array(F.struct(F.col("code_system").alias("system"), F.col("code").alias("code"))).alias("coding"), F.col("f.narrative").alias("text"))
-    ref_field = F.when(F.col("resource_type").isin("AllergyIntolerance", "Immunization"), F.lit("patient")).otherwise(F.lit("subject"))
-    clinical = first.select(
-        "file_id",
-        "resource_type",
-        rid.alias("resource_id"),
-        F.to_json(
-            F.struct(
-                F.col("resource_type").alias("resourceType"),
-                rid.alias("id"),
-                concept.alias("code"),
-                F.struct(F.concat(F.lit("Patient/"), subject_id).alias("reference")).alias("subject_or_patient"),
-                F.date_format(F.col("f.effective"), "yyyy-MM-dd").alias("date"),
-            )
-        ).alias("raw"),
-        ref_field.alias("ref_field"),
-    ).select(
-        "file_id",
-        "resource_type",
-        "resource_id",
-        F.expr("replace(raw, '\"subject_or_patient\"', concat('\"', ref_field, '\"'))").alias("resource_json"),
-    )
-    return patient.unionByName(practitioner).unionByName(organization).unionByName(clinical)
+    of_section = F.create_map(*[F.lit(x) for pair in SECTION_RESOURCES.items() for x in pair])
+
+    def keyed(e: Column) -> Column:
+        kind = F.coalesce(of_section[e["section_template"]], F.lit("Observation"))
+        content = F.to_json(e.dropFields("section_template"))
+        key = stable_id(kind, c("tenant_id"), c("patient_id"), c("practitioner_id"), content)
+        return F.struct(key.alias("resource_id"), kind.alias("resource_type"), e.alias("e"))
+
+    coded = F.filter("entries", lambda e: e["code"].isNotNull())
+    clinical = docs.withColumn("clinical", F.array_sort(F.transform(coded, keyed)))
+    # Equal entries are neighbours in the order of their ids, so the first of each run stays.
+    first = F.filter("clinical", lambda r, i: (i == 0) | (r["resource_id"] != F.get(c("clinical"), i - 1)["resource_id"]))
+    no_entry = F.lit(None).cast(clinical.schema["clinical"].dataType.elementType["e"].dataType)
+    parties = [
+        F.when(c(key).isNotNull(), F.struct(c(key).alias("resource_id"), F.lit(kind).alias("resource_type"), no_entry.alias("e")))
+        for kind, key in [("Patient", "patient_id"), ("Practitioner", "practitioner_id"), ("Organization", "organization_id")]
+    ]
+    everything = F.concat(F.array_compact(F.array(*parties)), F.coalesce(first, F.array()))
+    rows = explode_rows(clinical, [x for x in clinical.columns if x not in ("entries", "clinical")], everything, "r")
+    bodies = {**_party_bodies(), **_clinical_bodies()}
+    body = F.coalesce(*[F.when(c("r.resource_type") == kind, b.resource_json(made)) for kind, made in bodies.items()])
+    return rows.select("file_id", "r.resource_type", "r.resource_id", body.alias("resource_json"))
