@@ -45,6 +45,7 @@ MEMBER_SYSTEM = "urn:src:member"
 MBI_SYSTEM = "urn:src:mb"
 CLAIM_SYSTEM = "urn:src:claim"
 PAYER_SYSTEM = "urn:src:payer"
+PLACE_OF_SERVICE = "https://www.cms.gov/Medicare/Coding/place-of-service-codes"
 
 
 def _rows(df: DataFrame, tenant, bundle, rtype: str, rid, resource) -> DataFrame:
@@ -174,8 +175,9 @@ def _payer_id(tenant="tenant_id", payer="insurance_company_id"):
 
 
 def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> DataFrame:
-    """Patient, payer and facility organizations, coverage, conditions, procedure,
-    claim and claim response of every staged medical claim; one bundle per claim.
+    """Patient, payer and facility organizations, practitioners, coverage, encounter,
+    conditions, procedure, claim and claim response of every staged medical claim; one
+    bundle per claim.  The claim's items, conditions and procedure name its encounter.
 
     Replayed lines collapse first; then each claim's lines are grouped once,
     and numbering, diagnosis sequencing, line pointers, items and the header
@@ -197,6 +199,8 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
             "_n": line_order(F.col("line_number")),
             "_units": to_double("service_units"),
             "_charges": to_decimal("service_line_charges"),
+            "_admitted": parse_date("admission_date"),
+            "_discharged": parse_date("discharge_date"),
         }
     )
     service_start, service_end = F.col("_start"), F.col("_end")
@@ -243,6 +247,13 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
         adjudication.alias("adjudication"),
         service_start.alias("start"),
         F.coalesce(service_end, service_start).alias("end"),
+        F.struct(
+            F.col("_admitted").alias("admitted"),
+            F.col("_discharged").alias("discharged"),
+            service_end.alias("served_until"),
+            clean("place_of_service").alias("place"),
+            F.array(clean("attending_npi"), clean("referring_npi")).alias("npis"),
+        ).alias("stay"),
         F.struct(*[F.col(c) for c in header_cols]).alias("h"),
     )
     grouped = lines.groupBy(*key).agg(F.collect_list(line).alias("lines"))
@@ -262,7 +273,18 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
         F.array_min(F.transform("lines", lambda x: x["start"])).alias("first_service"),
         F.array_max(F.transform("lines", lambda x: x["end"])).alias("last_service"),
         F.array_min(F.transform("lines", lambda x: F.struct(x["rank"].alias("rank"), x["h"].alias("h"))))["h"].alias("h"),
+        F.array_min(F.transform("lines", lambda x: x["stay"]["admitted"])).alias("admitted"),
+        F.array_max(F.transform("lines", lambda x: x["stay"]["discharged"])).alias("discharged"),
+        F.array_max(F.transform("lines", lambda x: x["stay"]["served_until"])).alias("served_until"),
+        F.array_sort(F.array_distinct(F.array_compact(F.transform("lines", lambda x: x["stay"]["place"])))).alias("places"),
+        F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.transform("lines", lambda x: x["stay"]["npis"]))))).alias("npis"),
     )
+    encounter_rid = F.col("_encounter_id")
+    stage = stage.withColumn("_encounter_id", natural_id("Encounter", F.col("tenant_id"), F.lit("claim"), F.col("claim_id")))
+    encounter = b.reference("Encounter", encounter_rid)
+
+    def practitioner_id(npi):
+        return natural_id("Practitioner", F.col("tenant_id"), npi, required=[npi])
 
     def pointers(x):
         present = F.filter(x["slots"], lambda c: c.isNotNull())
@@ -279,6 +301,7 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
             x["unit_price"].alias("unitPrice"),
             x["net"].alias("net"),
             pointers(x).alias("diagnosisSequence"),
+            F.array(encounter).alias("encounter"),
         )
 
     claim = stage.select(
@@ -286,6 +309,12 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
         "first_service",
         "last_service",
         "h",
+        "admitted",
+        "discharged",
+        "served_until",
+        "places",
+        "npis",
+        "_encounter_id",
         F.transform("_lines", item).alias("items"),
         F.transform("_lines", lambda x, i: F.struct((i + 1).alias("itemSequence"), x["adjudication"].alias("adjudication"))).alias("adjudications"),
         F.transform("_codes", lambda c, i: F.struct((i + 1).cast("int").alias("sequence"), c.alias("diagnosis_code"))).alias("dx"),
@@ -294,12 +323,22 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
         "dx", lambda x: F.struct(x["sequence"].alias("sequence"), b.concept(ICD10, x["diagnosis_code"]).alias("diagnosisCodeableConcept"))
     )
     h = _h
-    cs, ce = complete_period(parse_date(h("claim_start_date")), parse_date(h("claim_end_date")))
+    member, payer, facility = [clean(h(c)) for c in ["member_id", "insurance_company_id", "rendering_facility_npi"]]
+    starts, ends = complete_period(parse_date(h("claim_start_date")), parse_date(h("claim_end_date")))
+    # Ids and dates that several resources, and every condition, name are made once, in their own projection.
+    claim = claim.withColumns(
+        {
+            "_patient_id": natural_id("Patient", F.col("tenant_id"), member, required=[member]),
+            "_payer_id": natural_id("Organization", F.col("tenant_id"), F.lit("payer"), payer, required=[payer]),
+            "_facility_id": natural_id("Organization", F.col("tenant_id"), F.lit("npi"), facility, required=[facility]),
+            "_coverage_id": natural_id("Coverage", F.col("tenant_id"), member, payer, required=[member, payer]),
+            "_starts": starts,
+            "_ends": ends,
+        }
+    )
+    cs, ce = F.col("_starts"), F.col("_ends")
     kind = claim_ops.claim_kind(h("claim_type"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), clean(h("member_id")), required=[clean(h("member_id"))])
-    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), clean(h("insurance_company_id")), required=[clean(h("insurance_company_id"))])
-    facility_rid = natural_id("Organization", F.col("tenant_id"), F.lit("npi"), clean(h("rendering_facility_npi")), required=[clean(h("rendering_facility_npi"))])
-    coverage_rid = natural_id("Coverage", F.col("tenant_id"), clean(h("member_id")), clean(h("insurance_company_id")), required=[clean(h("member_id")), clean(h("insurance_company_id"))])
+    patient_rid, payer_rid, facility_rid, coverage_rid = [F.col(c) for c in ["_patient_id", "_payer_id", "_facility_id", "_coverage_id"]]
     principal = clean_upper(h("principal_procedure_code"))
     procedure_rid = natural_id("Procedure", F.col("tenant_id"), F.col("claim_id"), principal)
     claim_body = F.struct(
@@ -361,6 +400,7 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
         gender.alias("gender"),
         F.date_format(parse_date(h("member_dob")), "yyyy-MM-dd").alias("birthDate"),
         b.compact(F.when(clean(h("member_zip")).isNotNull(), F.struct(clean(h("member_zip")).alias("postalCode")))).alias("address"),
+        b.reference("Organization", payer_rid).alias("managingOrganization"),  # the payer keeps the member's records
     )
     payer_body = F.struct(
         F.lit("Organization").alias("resourceType"),
@@ -391,8 +431,31 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
         F.lit("completed").alias("status"),
         b.concept(ICD10, principal).alias("code"),
         b.reference("Patient", patient_rid).alias("subject"),
+        encounter.alias("encounter"),
         b.period(cs, ce).alias("performedPeriod"),
     )
+    # A stay's own dates go before those of its services.
+    since, until = complete_period(F.coalesce("admitted", "first_service"), F.coalesce("discharged", "served_until"))
+    setting = F.when(F.col("admitted").isNotNull(), "IMP").otherwise("AMB")
+    places = F.transform("places", lambda place: b.concept(PLACE_OF_SERVICE, place))
+    participants = F.transform("npis", lambda npi: F.struct(b.reference("Practitioner", practitioner_id(npi)).alias("individual")))
+    encounter_body = res.build_encounter(
+        encounter_rid,
+        identifier=F.array(b.identifier("VN", CLAIM_SYSTEM, F.col("claim_id"))),
+        status="finished",
+        type=F.when(F.size("places") > 0, places),
+        subject=b.reference("Patient", patient_rid),
+        participant=F.when(F.size("npis") > 0, participants),
+        period=b.period(since, until),
+        serviceProvider=b.reference("Organization", facility_rid),
+        **{"class": b.coding("http://terminology.hl7.org/CodeSystem/v3-ActCode", setting)},
+    )
+
+    def practitioner(npi):
+        rid = practitioner_id(npi)
+        body = res.build_practitioner(rid, identifier=F.array(b.identifier("NPI", NPI_SYSTEM, npi)))
+        return F.struct(F.lit("Practitioner").alias("resource_type"), rid.alias("resource_id"), b.resource_json(body).alias("resource_json"))
+
     # One condition per claim diagnosis, on the claim's patient.
     def condition(x):
         rid = natural_id("Condition", F.col("tenant_id"), F.col("claim_id"), x["diagnosis_code"])
@@ -402,6 +465,7 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
             b.concept("http://terminology.hl7.org/CodeSystem/condition-clinical", F.lit("active")).alias("clinicalStatus"),
             b.concept(ICD10, x["diagnosis_code"]).alias("code"),
             b.reference("Patient", patient_rid).alias("subject"),
+            encounter.alias("encounter"),
         )
         return F.struct(F.lit("Condition").alias("resource_type"), rid.alias("resource_id"), b.resource_json(body).alias("resource_json"))
 
@@ -417,8 +481,12 @@ def medical_claim_resources(claims: DataFrame, as_bundles: bool = False) -> Data
             ("Organization", facility_rid, facility_body),
             ("Coverage", coverage_rid, coverage_body),
             ("Procedure", procedure_rid, procedure_body, principal.isNotNull()),
+            ("Encounter", encounter_rid, encounter_body),
         ],
-        extra=F.transform(F.coalesce("dx", F.array().cast("array<struct<sequence:int,diagnosis_code:string>>")), condition),
+        extra=F.concat(
+            F.transform(F.coalesce("dx", F.array().cast("array<struct<sequence:int,diagnosis_code:string>>")), condition),
+            F.transform("npis", practitioner),
+        ),
         as_bundles=as_bundles,
     )
 

@@ -123,3 +123,26 @@ def test_surgeries_tell_their_reason(spark, odd):
     built = feeds.surgical_history_resources(surgeries)
     reasons = {r[0] for r in built.select(F.get_json_object("resource_json", "$.reasonCode[0].text")).distinct().collect()}
     assert reasons - {None} == {r.reason for r in surgeries.filter("patient_id IS NOT NULL AND trim(reason) <> ''").select("reason").distinct().collect()} != set()
+
+
+def test_claim_bundles_hold_the_encounter(spark, odd):
+    resources = feeds.medical_claim_resources(read_table(spark, odd, "medical_claim_stage")).collect()
+    bodies = [(r.tenant_id, json.loads(r.resource_json)) for r in resources]
+    found = {}
+    for tenant, body in bodies:
+        if body["resourceType"] == "Encounter":
+            npis = [p["individual"]["reference"] for p in body.get("participant", [])]
+            period = body.get("period", {})
+            found[tenant, body["identifier"][0]["value"]] = (
+                period.get("start"), period.get("end"), [t["coding"][0]["code"] for t in body.get("type", [])], len(npis),
+            )
+        if body["resourceType"] == "Claim":
+            assert all(len(item["encounter"]) == 1 for item in body["item"])
+    expected = {
+        (r.tenant_id, r.claim_id): (r.start_date and str(r.start_date), r.end_date and str(r.end_date), r.places_of_service, len(r.practitioner_npis))
+        for r in jobs.medical_claim_encounters(spark, odd).collect()
+    }
+    assert found == expected and any(count for *_, count in found.values())
+    built = spark.createDataFrame(resources).withColumn("position", F.lit(1))
+    rejected = validate_entries(built).filter("not valid and resource_type in ('Encounter', 'Practitioner')")
+    assert {r.resource_type: r.errors for r in rejected.collect()} == {}
