@@ -52,20 +52,17 @@ def _by_segment(**values: Column) -> Column:
     return found
 
 
-def hl7_allergies_coverages_contacts(segments: DataFrame) -> DataFrame:
-    """One row per AL1, IN1 or NK1 segment of any message, with the record number of the message's patient."""
-    patients = _per_message(segments, "PID", {"patient_mrn": clean(component(first_repetition(field(3)), 1))})
-    side = segments.filter(F.col("segment_type").isin(*SIDE_SEGMENTS)).join(patients, MESSAGE_KEY, "left")
+def side_segments(segments: DataFrame) -> DataFrame:
+    """What the AL1, IN1 and NK1 segments of any message tell, one row per segment."""
     kind = clean_upper(field(2))
     category = F.when(kind.isNotNull(), F.coalesce(*[F.when(kind == code, name) for code, name in ALLERGY_CATEGORIES.items()], F.lit("biologic")))
     severity = clean_upper(field(4))
     criticality = F.when(severity.startswith("S"), "high").when(severity.startswith("M"), "low").otherwise("unable-to-assess")
     full_name = clean(F.concat_ws(" ", clean(component(field(2), 2)), clean(component(field(2), 1))))
-    return side.select(
-        "file_id",
+    return segments.filter(F.col("segment_type").isin(*SIDE_SEGMENTS)).select(
+        *MESSAGE_KEY,
         "segment_index",
         _by_segment(**{s: F.lit(name) for s, name in SIDE_SEGMENTS.items()}).alias("resource_type"),
-        "patient_mrn",
         clean(component(field(3), 1)).alias("code"),
         _by_segment(AL1=clean(component(field(3), 2)), IN1=clean(field(4)), NK1=full_name).alias("text"),
         _by_segment(AL1=category, IN1=clean(field(2))).alias("category"),
@@ -74,6 +71,14 @@ def hl7_allergies_coverages_contacts(segments: DataFrame) -> DataFrame:
     )
 
 
+def hl7_allergies_coverages_contacts(segments: DataFrame) -> DataFrame:
+    """One row per AL1, IN1 or NK1 segment of any message, with the record number of the message's patient."""
+    patients = _per_message(segments, "PID", {"patient_mrn": clean(component(first_repetition(field(3)), 1))})
+    return side_segments(segments).join(patients, MESSAGE_KEY, "left").select(
+        "file_id", "segment_index", "resource_type", "patient_mrn", "code", "text", "category", "criticality", "reaction"
+    )
+
+
 def x12_claim_parties(segments: DataFrame) -> DataFrame:
     """Subscriber, payer and billing provider of each claim: the nearest before it in its transaction.
 

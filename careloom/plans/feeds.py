@@ -26,6 +26,7 @@ from careloom.functions.numbers import line_order, to_decimal, to_double, to_int
 from careloom.functions.text import clean, clean_upper
 from careloom.operators import claims as claim_ops
 from careloom.operators.bundles import validate_entries
+from careloom.operators import message_parties as party_ops
 from careloom.operators import messages as message_ops
 from careloom.operators import quality as quality_ops
 from careloom.operators import roster as roster_ops
@@ -701,7 +702,8 @@ def member_roster_resources(roster: DataFrame) -> DataFrame:
 
 
 def hl7_admission_resources(messages: DataFrame) -> DataFrame:
-    """Patient, encounter and conditions of every HL7 admission message."""
+    """Patient, encounter and conditions of every HL7 admission message, with the patient's
+    allergies, coverages and related persons."""
     segs = message_ops.hl7_segments(messages)
     enc = message_ops.hl7_admission_encounters(segs).drop("patient_mrn").join(messages.select("file_id", "tenant_id"), "file_id")
     enc = enc.join(_message_patient(segs), ["file_id", "message_index"], "left")
@@ -733,6 +735,7 @@ def hl7_admission_resources(messages: DataFrame) -> DataFrame:
         _rows(enc, "tenant_id", bundle, "Patient", patient_rid, patient_body),
         _rows(enc, "tenant_id", bundle, "Practitioner", prac_rid, prac_body),
         _rows(conds, "tenant_id", bundle, "Condition", cond_rid, cond_body),
+        _side_resources(segs.filter(F.col("message_type") == "ADT^A01"), messages),
     ]
     result = out[0]
     for df in out[1:]:
@@ -791,10 +794,73 @@ def _hl7_patient(patient_rid):
     )
 
 
+def _side_resources(segments: DataFrame, messages: DataFrame, with_patient: bool = False) -> DataFrame:
+    """Allergies, coverages with their payers, and related persons that messages carry beside
+    their main content, linked to the message's patient and in the message's bundle.
+
+    Equal segments of a message are one resource.  Without a patient's record number there is
+    nobody to link to, so such a message gives none.  ``with_patient`` adds the patient, for
+    messages whose main content may be missing.
+    """
+    told = ["resource_type", "code", "text", "category", "criticality", "reaction"]
+    side = party_ops.side_segments(segments).select("file_id", "message_index", *told).distinct()
+    rows = side.join(_message_patient(segments), ["file_id", "message_index"]).join(messages.select("file_id", "tenant_id"), "file_id")
+    rows = rows.withColumn("_patient_id", _hl7_patient_id()).filter(F.col("_patient_id").isNotNull())
+    # A payer that a message names in several ways keeps one name.
+    payer_names = Window.partitionBy("file_id", "message_index", "resource_type", "code")
+    rows = rows.withColumns({"_id": stable_id("tenant_id", "_patient_id", *told), "_payer_name": F.min("text").over(payer_names)})
+    c = F.col
+    is_a = {kind: c("resource_type") == kind for kind in party_ops.SIDE_SEGMENTS.values()}
+    patient, rid = b.reference("Patient", c("_patient_id")), c("_id")
+    payer_rid = natural_id("Organization", c("tenant_id"), F.lit("payer"), c("code"), required=["code"])
+    worded = F.when(F.coalesce("code", "text").isNotNull(), F.struct(b.compact(b.coding(None, c("code"))).alias("coding"), c("text").alias("text")))
+    allergy = res.build_allergy_intolerance(
+        rid,
+        category=b.compact(c("category")),
+        criticality=c("criticality"),
+        code=worded,
+        patient=patient,
+        reaction=b.compact(F.when(c("reaction").isNotNull(), F.struct(F.array(F.struct(c("reaction").alias("text"))).alias("manifestation")))),
+    )
+    plan = F.struct(b.concept("http://terminology.hl7.org/CodeSystem/coverage-class", F.lit("plan")).alias("type"), c("category").alias("value"))
+    coverage = res.build_coverage(
+        rid,
+        status="active",
+        beneficiary=patient,
+        payor=b.compact(b.reference("Organization", payer_rid)),
+        **{"class": b.compact(F.when(c("category").isNotNull(), plan))},
+    ).withField("kind", F.lit("insurance"))
+    payer = res.build_organization(
+        payer_rid,
+        identifier=b.compact(b.identifier("RI", PAYER_SYSTEM, c("code"))),
+        type=F.array(b.concept(ORG_TYPE_SYSTEM, F.lit("pay"))),
+        name=c("_payer_name"),
+    )
+    contact = res.build_related_person(
+        rid,
+        patient=patient,
+        relationship=b.compact(b.concept("http://terminology.hl7.org/CodeSystem/v2-0063", c("code"))),
+        name=b.compact(F.when(c("text").isNotNull(), F.struct(c("text").alias("text")))),
+    )
+    first_of_payer = F.row_number().over(payer_names.orderBy("_id")) == 1
+    first_of_message = F.row_number().over(Window.partitionBy("file_id", "message_index").orderBy("_id")) == 1
+    rows = rows.withColumns({"_names_payer": first_of_payer, "_names_patient": first_of_message})
+    specs = [
+        ("AllergyIntolerance", rid, allergy, is_a["AllergyIntolerance"]),
+        ("Coverage", rid, coverage, is_a["Coverage"]),
+        ("Organization", payer_rid, payer, is_a["Coverage"] & c("_names_payer")),
+        ("RelatedPerson", rid, contact, is_a["RelatedPerson"]),
+    ]
+    if with_patient:
+        specs.append(("Patient", c("_patient_id"), _hl7_patient(c("_patient_id")), c("_names_patient")))
+    return _many_rows(rows, "tenant_id", stable_id(F.lit("Bundle"), c("tenant_id"), c("file_id"), c("message_index")), specs)
+
+
 def hl7_result_resources(messages: DataFrame) -> DataFrame:
     """Service requests (one per order) and observations (one per result) of HL7 result
     messages; each observation is based on the order it follows and belongs to the
-    message's patient.  One bundle per message."""
+    message's patient, as do its allergies, coverages and related persons.  One bundle per
+    message."""
     segs = message_ops.hl7_segments(messages)
     files = messages.select("file_id", "tenant_id")
     results = message_ops.hl7_results(segs)
@@ -833,12 +899,13 @@ def hl7_result_resources(messages: DataFrame) -> DataFrame:
         "tenant_id",
         bundle,
         [("Observation", obs_rid, observation), ("ServiceRequest", order_rid, order), ("Patient", patient_rid, patient)],
-    ).transform(distinct_resources)
+    ).unionByName(_side_resources(segs.filter(F.col("message_type") == "ORU^R01"), messages, with_patient=True)).transform(distinct_resources)
 
 
 def hl7_vaccination_resources(messages: DataFrame) -> DataFrame:
     """One immunization per administered vaccine of HL7 vaccination messages, with its
-    patient; one bundle per message."""
+    patient and the patient's allergies, coverages and related persons; one bundle per
+    message."""
     segs = message_ops.hl7_segments(messages)
     vax = message_ops.hl7_vaccinations(segs)
     placed = segs.filter(F.col("segment_type") == "RXA").select("file_id", "segment_index", "message_index")
@@ -866,7 +933,7 @@ def hl7_vaccination_resources(messages: DataFrame) -> DataFrame:
     patient = _hl7_patient(patient_rid)
     return _many_rows(
         rows, "tenant_id", bundle, [("Immunization", imm_rid, immunization), ("Patient", patient_rid, patient)]
-    ).transform(distinct_resources)
+    ).unionByName(_side_resources(segs.filter(F.col("message_type") == "VXU^V04"), messages, with_patient=True)).transform(distinct_resources)
 
 
 def decode_status(c, vocabulary: dict):

@@ -146,3 +146,27 @@ def test_claim_bundles_hold_the_encounter(spark, odd):
     built = spark.createDataFrame(resources).withColumn("position", F.lit(1))
     rejected = validate_entries(built).filter("not valid and resource_type in ('Encounter', 'Practitioner')")
     assert {r.resource_type: r.errors for r in rejected.collect()} == {}
+
+
+def test_message_bundles_hold_allergies_coverages_and_contacts(spark):
+    lines = [  # made up for the test
+        "MSH|^~\\&|APP|CLINIC|||202401020304||ADT^A01|1|P|2.5",
+        "PID|1||55^^^AUTH||LOW^Ann||19800102|F",
+        "AL1|1|DA|^Latex|SV|hives",
+        "AL1|2|DA|^Latex|SV|hives",
+        "IN1|1|PL1|PAY1|North Plan",
+        "IN1|2|PL2|PAY1|North Plan Ltd",
+        "NK1|1|LOW^Bo|FTH",
+        "PV1|1|I",
+    ]
+    bodies = {"whole": lines, "nobody": [line.replace("55^^^AUTH", "") for line in lines]}
+    messages = spark.createDataFrame([(k, "t", "hl7", "\r".join(v), k) for k, v in bodies.items()], "file_id string, tenant_id string, kind string, body string, file_name string")
+    made = {}
+    for r in feeds.hl7_admission_resources(messages).collect():
+        made.setdefault(r.resource_type, []).append(json.loads(r.resource_json))
+    patient = {"reference": f"Patient/{made['Patient'][0]['id']}"}
+    (allergy,), (payer,), (contact,) = made["AllergyIntolerance"], made["Organization"], made["RelatedPerson"]
+    assert (allergy["criticality"], allergy["category"], allergy["code"]["text"], allergy["patient"]) == ("high", ["medication"], "Latex", patient)
+    assert sorted(c["class"][0]["value"] for c in made["Coverage"]) == ["PL1", "PL2"]
+    assert all(c["payor"] == [{"reference": f"Organization/{payer['id']}"}] and c["beneficiary"] == patient for c in made["Coverage"])
+    assert (contact["name"][0]["text"], contact["relationship"][0]["coding"][0]["code"], contact["patient"]) == ("Bo LOW", "FTH", patient)
