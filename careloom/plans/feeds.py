@@ -1004,15 +1004,14 @@ def practice_roster_resources(staged: DataFrame) -> DataFrame:
 
 
 def x12_claim_resources(messages: DataFrame) -> DataFrame:
-    """Patient, payer, claim with lines and diagnoses for every 837 claim."""
+    """Every 837 claim with its lines and diagnoses, its patient, coverage, payer and billing
+    provider; one bundle per claim.  A claim without service lines is kept."""
     segs = message_ops.x12_segments(messages)
     lines = message_ops.x12_claim_lines(segs)
     dx = message_ops.x12_claim_diagnoses(segs)
     files = messages.select("file_id", "tenant_id")
     key = ["file_id", "claim_id"]
     items = lines.groupBy(*key).agg(
-        F.first("subscriber_id").alias("subscriber_id"),
-        F.first("payer_id").alias("payer_id"),
         F.min("service_start").alias("start"),
         F.max(F.coalesce("service_end", "service_start")).alias("end"),
         F.transform(
@@ -1033,30 +1032,64 @@ def x12_claim_resources(messages: DataFrame) -> DataFrame:
             lambda x: F.struct(x["sequence"].alias("sequence"), b.concept(ICD10, x["diagnosis_code"]).alias("diagnosisCodeableConcept")),
         ).alias("diagnosis")
     )
-    claims = items.join(diags, key, "left").join(files, "file_id")
-    bundle = stable_id(F.lit("Bundle"), F.col("tenant_id"), F.col("file_id"), F.col("claim_id"))
-    patient_rid = natural_id("Patient", F.col("tenant_id"), F.lit("subscriber"), F.col("subscriber_id"), required=[F.col("subscriber_id")])
-    payer_rid = natural_id("Organization", F.col("tenant_id"), F.lit("payer"), F.col("payer_id"), required=[F.col("payer_id")])
-    claim_rid = natural_id("Claim", F.col("tenant_id"), F.lit("837"), F.col("claim_id"))
-    claim_body = F.struct(
-        F.lit("Claim").alias("resourceType"), claim_rid.alias("id"),
-        F.array(b.identifier("RI", CLAIM_SYSTEM, F.col("claim_id"))).alias("identifier"),
-        F.lit("active").alias("status"), b.concept(CLAIM_TYPE_SYSTEM, F.lit("professional")).alias("type"), F.lit("claim").alias("use"),
-        b.reference("Patient", patient_rid).alias("patient"), b.reference("Organization", payer_rid).alias("insurer"),
-        b.period(F.col("start"), F.col("end")).alias("billablePeriod"),
-        F.col("diagnosis").alias("diagnosis"), F.col("items").alias("item"),
+    parties = party_ops.x12_claim_parties(segs).filter(F.col("claim_id").isNotNull())
+    claims = parties.join(items, key, "left").join(diags, key, "left").join(files, "file_id")
+    c = F.col
+    bundle = stable_id(F.lit("Bundle"), c("tenant_id"), c("file_id"), c("claim_id"))
+    patient_rid = natural_id("Patient", c("tenant_id"), F.lit("subscriber"), c("subscriber_id"), required=["subscriber_id"])
+    payer_rid = natural_id("Organization", c("tenant_id"), F.lit("payer"), c("payer_id"), required=["payer_id"])
+    billing_rid = natural_id("Organization", c("tenant_id"), F.lit("npi"), c("billing_npi"), required=["billing_npi"])
+    coverage_rid = natural_id("Coverage", c("tenant_id"), c("subscriber_id"), c("payer_id"), required=["subscriber_id", "payer_id"])
+    claim_rid = natural_id("Claim", c("tenant_id"), F.lit("837"), c("claim_id"))
+    patient, payer = b.reference("Patient", patient_rid), b.reference("Organization", payer_rid)
+    cover = F.struct(F.lit(1).alias("sequence"), F.lit(True).alias("focal"), b.reference("Coverage", coverage_rid).alias("coverage"))
+    claim_body = res.build_claim(
+        claim_rid,
+        identifier=F.array(b.identifier("RI", CLAIM_SYSTEM, c("claim_id"))),
+        status="active",
+        type=b.concept(CLAIM_TYPE_SYSTEM, F.lit("professional")),
+        use="claim",
+        patient=patient,
+        billablePeriod=b.period("start", "end"),
+        insurer=payer,
+        provider=b.reference("Organization", billing_rid),
+        diagnosis=c("diagnosis"),
+        insurance=b.compact(F.when(coverage_rid.isNotNull(), cover)),
+        item=c("items"),
+    )
+    named = F.coalesce("subscriber_last_name", "subscriber_first_name").isNotNull()
+    patient_body = res.build_patient(
+        patient_rid,
+        identifier=F.array(b.identifier("MB", MBI_SYSTEM, c("subscriber_id"))),
+        name=b.compact(F.when(named, F.struct(c("subscriber_last_name").alias("family"), b.compact(c("subscriber_first_name")).alias("given")))),
+        gender=c("gender"),
+        birthDate=F.date_format("birth_date", "yyyy-MM-dd"),
+        managingOrganization=payer,  # the payer keeps the subscriber's records
     )
-    patient_body = F.struct(F.lit("Patient").alias("resourceType"), patient_rid.alias("id"), F.array(b.identifier("MB", MBI_SYSTEM, F.col("subscriber_id"))).alias("identifier"))
-    payer_body = F.struct(
-        F.lit("Organization").alias("resourceType"), payer_rid.alias("id"), F.array(b.identifier("RI", PAYER_SYSTEM, F.col("payer_id"))).alias("identifier"),
-        F.array(b.concept("http://terminology.hl7.org/CodeSystem/organization-type", F.lit("pay"))).alias("type"),
+    coverage_body = res.build_coverage(
+        coverage_rid,
+        identifier=F.array(b.identifier("MB", MBI_SYSTEM, c("subscriber_id"))),
+        status="active",
+        subscriberId=c("subscriber_id"),
+        beneficiary=patient,
+        payor=b.compact(payer),
+    ).withField("kind", F.lit("insurance"))
+
+    def organization(rid, identifier, kind: str, name: str):
+        return res.build_organization(rid, identifier=F.array(identifier), type=F.array(b.concept(ORG_TYPE_SYSTEM, F.lit(kind))), name=c(name))
+
+    return _many_rows(
+        claims,
+        "tenant_id",
+        bundle,
+        [
+            ("Claim", claim_rid, claim_body),
+            ("Patient", patient_rid, patient_body),
+            ("Coverage", coverage_rid, coverage_body),
+            ("Organization", payer_rid, organization(payer_rid, b.identifier("RI", PAYER_SYSTEM, c("payer_id")), "pay", "payer_name")),
+            ("Organization", billing_rid, organization(billing_rid, b.identifier("NPI", NPI_SYSTEM, c("billing_npi")), "prov", "billing_name")),
+        ],
     )
-    out = [
-        _rows(claims, "tenant_id", bundle, "Claim", claim_rid, claim_body),
-        _rows(claims, "tenant_id", bundle, "Patient", patient_rid, patient_body),
-        _rows(claims, "tenant_id", bundle, "Organization", payer_rid, payer_body),
-    ]
-    return out[0].unionByName(out[1]).unionByName(out[2])
 
 
 # -- landed program files -------------------------------------------------------------

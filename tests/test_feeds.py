@@ -170,3 +170,24 @@ def test_message_bundles_hold_allergies_coverages_and_contacts(spark):
     assert sorted(c["class"][0]["value"] for c in made["Coverage"]) == ["PL1", "PL2"]
     assert all(c["payor"] == [{"reference": f"Organization/{payer['id']}"}] and c["beneficiary"] == patient for c in made["Coverage"])
     assert (contact["name"][0]["text"], contact["relationship"][0]["coding"][0]["code"], contact["patient"]) == ("Bo LOW", "FTH", patient)
+
+
+def test_x12_bundles_hold_the_parties_of_each_claim(spark, odd):
+    made = {}
+    for r in jobs.x12_claims_to_resources(spark, odd).collect():
+        made.setdefault(r.bundle_id, {})[f"{r.resource_type}/{r.resource_id}"] = json.loads(r.resource_json)
+    told = []
+    for bundle in made.values():
+        (claim,) = [x for x in bundle.values() if x["resourceType"] == "Claim"]
+        patient, payer, billing = [bundle[claim[k]["reference"]] if k in claim else {} for k in ["patient", "insurer", "provider"]]
+        told.append((
+            claim["identifier"][0]["value"], *[x["identifier"][0]["value"] if x else None for x in (patient, payer, billing)],
+            patient.get("name", [{}])[0].get("family"), patient.get("birthDate"), payer.get("name"), billing.get("name"),
+        ))
+        if patient and payer:
+            assert bundle[claim["insurance"][0]["coverage"]["reference"]]["beneficiary"] == claim["patient"]
+    expected = [
+        (r.claim_id, r.subscriber_id, r.payer_id, r.billing_npi, r.subscriber_last_name, r.birth_date and str(r.birth_date), r.payer_name, r.billing_name)
+        for r in jobs.x12_claim_parties(spark, odd).collect()
+    ]
+    assert sorted(told, key=repr) == sorted(expected, key=repr) != []
