@@ -120,9 +120,12 @@ def require_batch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_ops.require_batch_keys(_t(spark, tables_dir, "beneficiary_stage"))
 
 
-def validate_roster_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Field-rule errors of the staged roster."""
-    return quality_ops.validate_fields(_t(spark, tables_dir, "beneficiary_stage"))
+def validate_roster_fields(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Field-rule errors of the staged roster; counts per batch and the failed rows are written to ``report_dir``."""
+    roster = _t(spark, tables_dir, "beneficiary_stage")
+    errors = quality_ops.validate_fields(roster)
+    quality_ops.write_validation(roster, errors, report_dir or scratch_path(spark, "roster-validation"))
+    return errors
 
 
 # -- privacy ------------------------------------------------------------------
@@ -319,29 +322,38 @@ def route_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.route_files(_t(spark, tables_dir, "landing_line"))
 
 
-def stage_crosswalk_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _staged(spark: SparkSession, tables_dir: str, layout: str, staging_root: str | None) -> DataFrame:
+    """Rows of one layout of landed files, appended to its staging table with audit columns.
+
+    Lines that the table holds already are not added again.  Without ``staging_root`` the
+    table is a new one in the checkpoint folder.
+    """
+    return landing_streams.stage_layout(_t(spark, tables_dir, "landing_line"), layout, staging_root or scratch_path(spark, "staging"))
+
+
+def stage_crosswalk_file(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
     """Parsed identifier-crosswalk rows."""
-    return landing.stage_crosswalk(_t(spark, tables_dir, "landing_line"))
+    return _staged(spark, tables_dir, "cclf/zc9", staging_root)
 
 
-def stage_hedis_diagnosis_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_hedis_diagnosis_file(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
     """Parsed quality-program diagnosis rows."""
-    return landing.stage_hedis_diagnosis(_t(spark, tables_dir, "landing_line"))
+    return _staged(spark, tables_dir, "ncqa_hedis/diag", staging_root)
 
 
-def stage_surgical_history_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_surgical_history_file(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
     """Parsed surgical-history rows."""
-    return landing.stage_surgical_history(_t(spark, tables_dir, "landing_line"))
+    return _staged(spark, tables_dir, "ecw/surgical_history", staging_root)
 
 
-def stage_tilde_vital_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_tilde_vital_file(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
     """Parsed tilde-quoted vital rows."""
-    return landing.stage_tilde_vital(_t(spark, tables_dir, "landing_line"))
+    return _staged(spark, tables_dir, "gap/vital", staging_root)
 
 
-def stage_practice_roster_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_practice_roster_file(spark: SparkSession, tables_dir: str, staging_root: str | None = None) -> DataFrame:
     """Parsed practice-roster rows with the control-count check."""
-    return landing.stage_practice_roster(_t(spark, tables_dir, "landing_line"))
+    return _staged(spark, tables_dir, "roster/practice_roster", staging_root)
 
 
 def ingest_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,9 +384,12 @@ def type_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle_ops.type_identifiers(_entries(spark, tables_dir))
 
 
-def validate_bundle_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Required-field errors of every incoming entry."""
-    return bundle_ops.validate_bundle_resources(_entries(spark, tables_dir))
+def validate_bundle_resources(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Required-field errors of every incoming entry; rejected entries are written whole to ``quarantine_dir``."""
+    entries = _entries(spark, tables_dir)
+    _, rejected = bundle_ops.quarantine(bundle_ops.validate_entries(entries))
+    rejected.write.mode("append").parquet(quarantine_dir or scratch_path(spark, "quarantine"))
+    return bundle_ops.validate_bundle_resources(entries)
 
 
 def rewrite_references(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,9 +428,11 @@ def normalize_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_ops.normalize_resources(_resources(spark, tables_dir))
 
 
-def assemble_patient_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bundle per stored patient with its resources."""
-    return bundle_plans.assemble_patient_bundles(_resources(spark, tables_dir))
+def assemble_patient_bundles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One bundle per stored patient with its resources; each is also written as a line of JSON to ``out_dir``."""
+    bundles = bundle_plans.assemble_patient_bundles(_resources(spark, tables_dir))
+    bundle_plans.write_bundles(bundles, out_dir or scratch_path(spark, "patient-bundles"))
+    return bundles
 
 
 def load_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,11 +449,11 @@ def settle_bundle_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle_plans.settled(loaded)
 
 
-def bundle_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loaded resource ids per bundle and type, appended to a status table."""
+def bundle_load_status(spark: SparkSession, tables_dir: str, status_table: str | None = None) -> DataFrame:
+    """Loaded resource ids per bundle and type, appended to ``status_table`` (a new table when not given)."""
     loaded = bundle_plans.load_bundles(_t(spark, tables_dir, "inbound_bundle"), _resources(spark, tables_dir))
     status = bundle_plans.bundle_load_status(loaded).withColumn("loaded_ts", F.current_timestamp())
-    path = scratch_path(spark, "bundle_load_status")
+    path = status_table or scratch_path(spark, "bundle_load_status")
     status.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -672,7 +689,7 @@ def cclf_institutional_claims(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def shared_savings_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current beneficiaries of the shared-savings program with their previous identifiers."""
-    return staged_ops.beneficiaries(_t(spark, tables_dir, "cclf_stage"), stage_crosswalk_file(spark, tables_dir))
+    return staged_ops.beneficiaries(_t(spark, tables_dir, "cclf_stage"), landing.stage_crosswalk(_t(spark, tables_dir, "landing_line")))
 
 
 def ehr_notes_to_questionnaires(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -682,7 +699,7 @@ def ehr_notes_to_questionnaires(spark: SparkSession, tables_dir: str) -> DataFra
 
 def gap_vitals_to_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations of landed care-gap vital files."""
-    return vital_ops.landed_vital_observations(stage_tilde_vital_file(spark, tables_dir))
+    return vital_ops.landed_vital_observations(landing.stage_tilde_vital(_t(spark, tables_dir, "landing_line")))
 
 
 def merge_duplicate_patients(spark: SparkSession, tables_dir: str) -> DataFrame:

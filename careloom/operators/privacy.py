@@ -244,4 +244,4 @@ def deidentify_roster(roster: DataFrame, char_map: dict[str, str] | None = None,
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines (one object per row)."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)

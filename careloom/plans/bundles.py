@@ -137,8 +137,8 @@ def assemble_patient_bundles(resources: DataFrame) -> DataFrame:
 
 
 def write_bundles(bundles: DataFrame, path: str) -> None:
-    """Write one bundle per NDJSON line."""
-    bundles.select(F.col("bundle_json").alias("value")).write.mode("overwrite").text(path)
+    """Write one bundle per NDJSON line, into a folder that must not exist yet."""
+    bundles.select(F.col("bundle_json").alias("value")).write.text(path)
 
 
 # -- loading ---------------------------------------------------------------------
