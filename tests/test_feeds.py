@@ -191,3 +191,13 @@ def test_x12_bundles_hold_the_parties_of_each_claim(spark, odd):
         for r in jobs.x12_claim_parties(spark, odd).collect()
     ]
     assert sorted(told, key=repr) == sorted(expected, key=repr) != []
+
+
+def test_ids_of_loaded_claims_are_not_broadcast(spark, sf):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = jobs.claims_to_analytical_end_to_end(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
