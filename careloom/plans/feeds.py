@@ -133,8 +133,13 @@ def _bundle_of_row(built: DataFrame) -> DataFrame:
 
 def distinct_resources(resources: DataFrame) -> DataFrame:
     """One row per (bundle, type, id); when copies differ, the smallest JSON text
-    is kept, so the result does not depend on how the rows were partitioned."""
-    return resources.groupBy("bundle_id", "resource_type", "resource_id").agg(
+    is kept, so the result does not depend on how the rows were partitioned.
+
+    The rows are dealt out by their key first.  Otherwise every task that builds
+    resources would also sort all their JSON, many times the size of its input.
+    """
+    key = ["bundle_id", "resource_type", "resource_id"]
+    return resources.repartition(*key).groupBy(*key).agg(
         F.min("tenant_id").alias("tenant_id"), F.min("resource_json").alias("resource_json")
     ).select(*RESOURCE_COLUMNS)
 

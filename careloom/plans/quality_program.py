@@ -148,7 +148,8 @@ def quality_program_resources(staged: DataFrame, diagnoses: DataFrame) -> DataFr
     people = members(staged)
     landed = feeds.hedis_diagnosis_resources(diagnoses)
     # A diagnosis file knows only the number of a member, so a staged patient comes first.
-    others = landed.join(people.select("resource_id"), "resource_id", "left_anti").select(*people.columns)
+    # Members are as many as their files hold, so their ids are merged, never sent to every task.
+    others = landed.join(people.select("resource_id").hint("merge"), "resource_id", "left_anti").select(*people.columns)
     built = [enrolments(staged), visits(staged), labs(staged), pharmacy(staged), others]
     for rows in built:
         people = people.unionByName(rows)

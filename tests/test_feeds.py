@@ -201,3 +201,17 @@ def test_ids_of_loaded_claims_are_not_broadcast(spark, sf):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_resources_are_sorted_only_after_they_are_dealt_out(spark):
+    row = ("t", "b", "Patient", "p", '{"id":"p"}')
+    rows = spark.createDataFrame([row, row, ("t", "b", "Patient", "p", '{"id":"p","x":1}'), ("t", None, "Patient", "p", None)], "tenant_id string, bundle_id string, resource_type string, resource_id string, resource_json string")
+    once = feeds.distinct_resources(rows)
+    below = once._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert "Sort" not in below and "Aggregate" not in below
+    assert sorted(map(tuple, once.collect()), key=repr) == [("t", "b", "Patient", "p", '{"id":"p","x":1}'), ("t", None, "Patient", "p", None)]
+
+
+def test_member_ids_are_not_broadcast(spark, sf):
+    plan = jobs.quality_program_feeds_to_resources(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
