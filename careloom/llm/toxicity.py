@@ -8,8 +8,9 @@ character language model.  The restored words are then scored like plain ones.
 What counts as toxic is learned from labelled documents: word beginnings and
 whole words that toxic documents hold far more often than others, each with a
 log-odds weight.  A document's evidence is the sum over its distinct words, and
-a logistic curve turns it into a score.  At most ``MAX_TRAINING_ROWS`` labels
-are used, picked by a hash of the id; rows with crc32(id) mod 5 = 0 are held out.
+a logistic curve turns it into a score.  All labelled documents are learned from,
+except those held out (crc32(id) mod 5 = 0); copies share the votes of one text.
+Spark counts the words; only the weights of the telling ones reach the driver.
 
 Defined results: NULL and empty texts have no evidence and the lowest score;
 repeated and contradicting labels of an id count as toxic if one is; without any
@@ -21,22 +22,27 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.llm.text import map_rows, utf8
+from careloom.llm.text import map_rows
 from careloom.session import scratch_path
 from careloom.sources.tables import read_table
 
 HELD_OUT = 5
-MAX_TRAINING_ROWS = 20_000
-
-# A feature needs this many toxic documents, this rate against others, and this
+# Votes of a text without copies; whole numbers, so that sums do not depend on their order.
+VOTES = 1_000_000
+# Keys that a task or a cache holds at once.
+MOST_KEYS = 300_000
+# Size of the bitmap that tells documents without a label.
+CELLS = 1 << 26
+
+# A feature needs the votes of this many toxic documents, this rate against others, and this
 # G-test value besides 2 ln(candidates), which chance alone reaches about once.
 LEAST_DOCUMENTS, LEAST_RATIO, LEAST_G = 3, 5.0, 8.0
 # Lengths of the word beginnings that are features besides whole words.
@@ -51,13 +57,14 @@ SEPARATORS = " .-_*"
 # Log10 costs: reading a sign as a letter or shortening a drawn-out one, and ending a word at a separator.
 CHANGE_COST, BREAK_COST = 0.3, 1.5
 
-SKETCHED = "toxic int, text binary, sketch long"
 COUNTS = "key string, n long"
 
 _EDGE = re.compile(r"^[^\w$@!|+€]+|[^\w]+$")
 _SET_APART = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]){3,}[^\W_](?!\S)")
 _ODD = re.compile(r"[^\W\d_][\d$@!|+€.\-_*]|[\d$@!|+€][^\W\d_]|(.)\1\1")
 _LETTERS = re.compile(r"[^\W\d_]+")
+# Scripts of thousands of signs are not spelled with letters, so they say nothing about spelling.
+_SIGNS = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -158,52 +165,119 @@ class Reader:
             words = (bare,) if bare.isalpha() else tuple(_LETTERS.findall(bare))
             if self.model and _ODD.search(bare) and not bare.isdigit():
                 words += tuple(restore(bare, self.model))
-            if len(self.seen) > 300_000:
+            if len(self.seen) > MOST_KEYS:
                 self.seen.clear()
             self.seen[token] = words
         return words
 
     def words(self, text: str) -> set[str]:
-        text = text.lower()
-        out = {w for t in set(text.split()) for w in self.token(t)}
-        if self.model:
+        text, seen = text.lower(), self.seen
+        tokens = set(text.split())
+        out = {w for t in tokens for w in seen.get(t) or self.token(t)}
+        # Letters set apart begin with one that stands alone or before a separator.
+        if self.model and any(len(t) == 1 or t[1] in SEPARATORS for t in tokens):
             # A run of equal letters is a drawn-out letter, whatever its length.
             for run in _SET_APART.findall(text):
                 out.update(restore(run[0] if len(set(run[::2])) == 1 else run, self.model))
         return out
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """(toxic, text) of at most ``most`` labelled documents that are not held out, written once."""
-    spark = documents.sparkSession
-    chosen = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
-    chosen = chosen.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    path = scratch_path(spark, "toxicity-training")
-    # Bounded by ``most`` ids, so it is sent to the documents rather than the other way round.
-    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", utf8(F.col("text")).alias("text"))
-    # Copies and near copies would make their chance words look like evidence, so one of them speaks for all.
-    alike = map_rows(found, _sketched, SKETCHED).groupBy("sketch").agg(F.max(F.struct("toxic", "text")).alias("row"))
-    alike.select("row.*").write.parquet(path)
-    return spark.read.parquet(path)
+def sketch(text: Column) -> Column:
+    """The smallest hash of all three-word shingles, which near copies mostly share."""
+
+    @F.pandas_udf("long")
+    def smallest(texts: pd.Series) -> pd.Series:
+        split = (text.encode().split() for text in texts)
+        return pd.Series([min(zlib.crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))) for words in split], dtype="int64")
+
+    return smallest(text)
+
 
+def probably_in(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """``documents`` without most of those whose id is not in ``known``, by a bitmap of fixed size."""
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)) + 1
+    bucket, at = F.bitmap_bucket_number(cell).alias("bucket"), F.bitmap_bit_position(cell)
+    bitmaps = known.groupBy(bucket).agg(F.bitmap_construct_agg(at).alias("bits"))
+    placed = documents.select("*", bucket, at.alias("at")).join(F.broadcast(bitmaps), "bucket")
+    return placed.filter("conv(hex(substring(bits, cast(at div 8 AS int) + 1, 1)), 16, 10) & shiftleft(1, cast(at % 8 AS int)) != 0").select(documents.columns)
 
-def _sketched(arriving: Iterator[tuple]) -> Iterator[tuple]:
-    """Add the smallest hash of all three-word shingles, which near copies mostly share."""
-    for toxic, text in arriving:
-        words = text.split()
-        yield toxic, text, min((zlib.crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))), default=0)
 
+def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(toxic, votes, text) of all labelled documents that are not held out.
 
-def _counts(rows: DataFrame, of) -> dict:
-    """Sum Counters that ``of`` makes of a (toxic, text) row, over all rows."""
+    Copies and near copies would make their chance words look like evidence, so
+    those with the same label share the votes of one text.
+    """
+    spark = documents.sparkSession
+    known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
+    known = known.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
+    # Labels grow with the documents, so both are dealt by id; texts without a label stay where they are.
+    found = probably_in(documents.select(F.col("doc_id").cast(known.schema["doc_id"].dataType), "text"), known).join(known.hint("shuffle_hash"), "doc_id").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
+    path, copies_path = scratch_path(spark, "toxicity-training"), scratch_path(spark, "toxicity-copies")
+    found.withColumn("sketch", sketch(F.col("text"))).write.parquet(path)
+    rows = spark.read.parquet(path)
+    # Stored, so that Spark knows how few they are when it joins them.
+    rows.groupBy("toxic", "sketch").agg(F.count("*").alias("copies")).filter("copies > 1").write.parquet(copies_path)
+    votes = F.greatest(F.lit(1), F.floor(VOTES / F.coalesce("copies", F.lit(1)))).cast("long")
+    return rows.join(spark.read.parquet(copies_path), ["toxic", "sketch"], "left").select("toxic", votes.alias("votes"), "text")
+
+
+def _counts(rows: DataFrame, keys: Callable[[Iterator[tuple]], Iterator[tuple[Iterable[str], int]]]) -> DataFrame:
+    """(key, n): sums over the keys that ``keys`` makes of rows, each with the number it counts."""
 
     def count(arriving: Iterator[tuple]) -> Iterator[tuple]:
-        found: Counter = Counter()
-        for toxic, text in arriving:
-            found.update(of(toxic, text.decode()))
+        found: defaultdict[str, int] = defaultdict(int)
+        for some, n in keys(arriving):
+            for key in some:
+                found[key] += n
+            if len(found) > MOST_KEYS:
+                yield from found.items()
+                found.clear()
         yield from found.items()
 
-    return map_rows(rows.select("toxic", "text"), count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
+    return map_rows(rows, count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def character_model(rows: DataFrame) -> CharacterModel:
+    """Letter trigrams of the words in all texts."""
+
+    def words(arriving: Iterator[tuple]) -> Iterator[tuple]:
+        for _, votes, text in arriving:
+            yield {t for t in text.lower().split() if t.isalpha() and not _SIGNS.search(t)}, votes
+
+    def trigrams(arriving: Iterator[tuple]) -> Iterator[tuple]:
+        for word, n in arriving:
+            yield trigrams_of(word), n
+
+    return CharacterModel({r["key"]: r["n"] / VOTES for r in _counts(_counts(rows, words), trigrams).collect()})
+
+
+def feature_counts(rows: DataFrame, model: CharacterModel | None) -> DataFrame:
+    """(key, n): votes of the texts that hold each feature."""
+
+    def found(arriving: Iterator[tuple]) -> Iterator[tuple]:
+        reader = Reader(model)
+        for _, votes, text in arriving:
+            yield {f for w in reader.words(text) for f in features(w)}, votes
+
+    return _counts(rows, found)
+
+
+def feature_weights(rows: DataFrame, model: CharacterModel, toxic: float, others: float) -> dict[str, float]:
+    """Log-odds of the features that toxic documents hold far more often than others."""
+    spark = rows.sparkSession
+    inside = feature_counts(rows.filter("toxic"), model).filter(F.col("n") >= LEAST_DOCUMENTS * VOTES)
+    outside = feature_counts(rows.filter("NOT toxic"), None).withColumnRenamed("n", "elsewhere")
+    path = scratch_path(spark, "toxicity-features")
+    inside.join(outside, "key", "left").select("key", (F.col("n") / VOTES).alias("a"), (F.coalesce("elsewhere", F.lit(0)) / VOTES).alias("b")).write.parquet(path)
+    found = spark.read.parquet(path)
+
+    a, b = F.col("a"), F.col("b")
+    expected = (a + b) * (toxic / (toxic + others))
+    g = 2 * (a * F.log(a / expected) + F.when(b > 0, b * F.log(b / (a + b - expected))).otherwise(0.0))
+    ratio = (a + 0.5) / (toxic + 1) / ((b + 0.5) / (others + 1))
+    telling = found.filter((ratio >= LEAST_RATIO) & (g >= LEAST_G + 2 * math.log(found.count() + 1)))
+    return {r["key"]: r["weight"] for r in telling.select("key", F.log(ratio).alias("weight")).collect()}
 
 
 class Scorer:
@@ -211,11 +285,13 @@ class Scorer:
 
     def __init__(self, weights: dict[str, float], model: CharacterModel, curve: tuple[float, float]):
         self.weights, self.model, self.curve = weights, model, curve
+        # Most words begin like no feature and need no closer look.
+        self.starts = {f.removesuffix("$")[: BEGINNINGS[0]] for f in weights}
 
     def evidence(self, words: set[str]) -> float:
         """Log-scaled sum of each word's largest weight."""
-        get = self.weights.get
-        return math.log1p(sum(max(get(f, 0.0) for f in features(w)) for w in words))
+        get, starts = self.weights.get, self.starts
+        return math.log1p(sum(max(get(f, 0.0) for f in features(w)) for w in words if w[: BEGINNINGS[0]] in starts))
 
     def score(self, evidence: float) -> float:
         """Probability of a toxic label."""
@@ -223,36 +299,21 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, at + slope * evidence))))
 
 
-def train(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_ROWS) -> Scorer | None:
-    """Fit a scorer (None without toxic labels)."""
-    rows = training_rows(documents, labels, most)
-    sizes = {r["is_toxic"]: r["count"] for r in rows.groupBy((F.col("toxic") > 0).alias("is_toxic")).count().collect()}
-    toxic, others = sizes.get(True, 0), sizes.get(False, 0)
-    if not toxic:
+def train(documents: DataFrame, labels: DataFrame) -> Scorer | None:
+    """Fit a scorer to all labels that are not held out (None without toxic ones)."""
+    rows = training_rows(documents, labels)
+    sizes = {r["toxic"]: r["votes"] / VOTES for r in rows.groupBy("toxic").agg(F.sum("votes").alias("votes")).collect()}
+    if not sizes.get(True):
         return None
-    grams = _counts(rows, lambda _, text: Counter(g for t in set(text.lower().split()) if t.isalpha() for g in trigrams_of(t)))
-    model = CharacterModel({r["key"]: r["n"] for r in grams.collect()})
-
-    # Only what enough toxic documents hold can be evidence; the bound on rows bounds it too.
-    held = _counts(rows.filter("toxic > 0"), lambda _, text: {f: 1 for w in Reader(model).words(text) for f in features(w)})
-    inside = {r["key"]: r["n"] for r in held.filter(F.col("n") >= LEAST_DOCUMENTS).collect()}
-
-    def elsewhere(_, text: str) -> dict[str, int]:
-        return {f: 1 for w in Reader(None).words(text) for f in features(w) if f in inside}
-
-    outside = {r["key"]: r["n"] for r in _counts(rows.filter("toxic <= 0"), elsewhere).collect()}
-    weights, least_g = {}, LEAST_G + 2 * math.log(len(inside) + 1)
-    for feature, a in inside.items():
-        b = outside.get(feature, 0)
-        expected = (a + b) * toxic / (toxic + others)
-        g = 2 * (a * math.log(a / expected) + (b * math.log(b / (a + b - expected)) if b else 0.0))
-        ratio = (a + 0.5) / (toxic + 1) / ((b + 0.5) / (others + 1))
-        if ratio >= LEAST_RATIO and g >= least_g:
-            weights[feature] = math.log(ratio)
-
-    scorer = Scorer(weights, model, (0.0, 1.0))
-    seen = _counts(rows, lambda toxic, text: {f"{int(toxic > 0)} {scorer.evidence(Reader(model).words(text)):.2f}": 1}).collect()
-    points = np.array([[*map(float, r["key"].split()), r["n"]] for r in seen])
+    model = character_model(rows)
+    scorer = Scorer(feature_weights(rows, model, sizes[True], sizes.get(False, 0.0)), model, (0.0, 1.0))
+
+    def evidence(arriving: Iterator[tuple]) -> Iterator[tuple]:
+        reader = Reader(model)
+        for toxic, votes, text in arriving:
+            yield [f"{int(toxic)} {scorer.evidence(reader.words(text)):.2f}"], votes
+
+    points = np.array([[*map(float, r["key"].split()), r["n"] / VOTES] for r in _counts(rows, evidence).collect()])
     scorer.curve = logistic_curve(points[:, 1], points[:, 0], points[:, 2])
     return scorer
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from careloom.llm import toxicity
 
@@ -64,3 +65,12 @@ def test_without_toxic_labels_nothing_goes(corpus):
     documents, labels = corpus
     assert toxicity.without_toxic(documents, labels.filter("toxic = 0")).count() == documents.count()
     assert toxicity.without_toxic(documents.limit(0), labels).count() == 0
+
+
+def test_every_label_counts_and_copies_share_their_votes(spark):
+    labels = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
+    texts = labels.select("doc_id", F.when(F.col("doc_id") < 29_000, F.concat(F.lit("w x y"), F.col("doc_id"))).otherwise("the same text").alias("text"))
+    rows = toxicity.training_rows(texts, labels)
+    assert rows.count() == labels.filter(~toxicity.is_held_out(F.col("doc_id"))).count() > 20_000
+    same = rows.filter("text = 'the same text'").groupBy("toxic").agg(F.sum("votes").alias("votes")).collect()
+    assert [round(r.votes / toxicity.VOTES, 2) for r in same] == [1, 1]
