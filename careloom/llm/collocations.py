@@ -14,7 +14,8 @@ names two cells, and a cell keeps the number of the scan that set it first.  Phr
 that share cells with others may be counted needlessly or begin early, but never
 change their begin, so their counts are exact too.  Counts themselves are a stored
 table that every scan adds to; phrases that end their cycle below the threshold leave
-it.  Phrases go by 64-bit hashes until the frequent ones get their words back.
+it.  Phrases go by 64-bit hashes until the frequent ones get their words back.  A batch
+sends its counts as sorted, compressed arrays, one for each part of the table.
 
 Defined results: a NULL or empty text has no words; a NULL language is ``und``;
 repeated rows count as often as they occur; NULL ids do not matter; texts may be of
@@ -50,6 +51,7 @@ SHARDS = 3
 CELLS = 1 << 23
 BITMAP_BITS = 32_768  # of Spark's bitmap functions
 BATCH_TOKENS = 1_000_000
+PART_TOKENS = 2_000_000  # words in the texts for each part of the count table
 
 # Punctuation and line breaks end a piece; a tab is a space.
 BREAK = b"\n"
@@ -57,6 +59,8 @@ SEPARATORS = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d\t", BREAK * 10 + b" ")
 GAP, END = 0, 1  # numbers of the empty word and of a piece's end
 NEXT_WORD = np.uint64(0x9E3779B97F4A7C15)
 
+COUNTS = "part int, length int, keys binary, until binary, counts binary"
+
 
 def read_batches(documents: DataFrame, shards: int = SHARDS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Store the words of all texts as numbers, in batches dealt into shards."""
@@ -130,23 +134,68 @@ def _map_columns(df: DataFrame, columns: Callable[..., Iterator[list]], schema:
     return df.mapInArrow(task, schema)
 
 
-def scan(shard: DataFrame, cells, number: int, shards: int) -> DataFrame:
-    """(length, key, until, count) of the phrases that scan ``number`` has to count, one row a batch."""
+def packed_counts(keys: np.ndarray, until: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Counts of phrases in the order of their keys, which are stored as distances."""
+    return packed(np.diff(keys, prepend=np.uint64(0))), packed(until.astype(np.int16)), packed(counts.astype(np.int64))
+
+
+def unpacked_counts(keys: bytes, until: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.cumsum(unpacked(keys, np.uint64), dtype=np.uint64), unpacked(until, np.int16), unpacked(counts, np.int64)
+
+
+def scan(shard: DataFrame, cells, number: int, shards: int, parts: int) -> DataFrame:
+    """Counts of the phrases that scan ``number`` has to count, for each batch, length and part of the count table."""
+    edges = np.array([part * 2**64 // parts for part in range(1, parts)], np.uint64)
+
+    def dealt(length: int, *columns: np.ndarray) -> Iterator[tuple]:
+        ends = [0, *np.searchsorted(columns[0], edges).tolist(), len(columns[0])]
+        for part, (start, end) in enumerate(zip(ends, ends[1:])):
+            if start < end:
+                yield part, length, *packed_counts(*(column[start:end] for column in columns))
+
+    def counted(arriving: Iterator[tuple]) -> Iterator[tuple]:
+        for tokens, hashes in arriving:
+            tokens, hashes = unpacked(tokens, np.int32), unpacked(hashes, np.uint64)
+            if number <= shards:
+                order = np.argsort(hashes[2:]) + 2
+                yield from dealt(1, hashes[order], np.full(len(order), shards), np.bincount(tokens, minlength=len(hashes))[order])
+            for length, _, keys, since in phrases_of(tokens, hashes, cells.value):
+                due = since.astype(np.int16) + shards >= number
+                distinct, first, counts = np.unique(keys[due], return_index=True, return_counts=True)
+                yield from dealt(length, distinct, since[due][first].astype(np.int16) + shards, counts)
+
+    return map_rows(shard.select("tokens", "hashes"), counted, COUNTS, batch_rows=1000)
 
-    def counted(tokens: bytes, hashes: bytes) -> Iterator[list]:
-        tokens, hashes = unpacked(tokens, np.int32), unpacked(hashes, np.uint64)
 
-        def rows(length: int, keys: np.ndarray, until: np.ndarray, counts: np.ndarray) -> list:
-            return [np.full(len(keys), length, np.int8), keys.view(np.int64), until.astype(np.int16), counts.astype(np.int64)]
+def add_counts(counts: DataFrame, number: int, min_count: int, parts: int) -> DataFrame:
+    """Sum up the counts of each part after scan ``number``, without phrases that ended their cycle below the threshold."""
 
-        if number <= shards:
-            yield rows(1, hashes[2:], np.full(len(hashes) - 2, shards), np.bincount(tokens, minlength=len(hashes))[2:])
-        for length, _, keys, since in phrases_of(tokens, hashes, cells.value):
-            due = since.astype(np.int16) + shards >= number
-            distinct, first, counts = np.unique(keys[due], return_index=True, return_counts=True)
-            yield rows(length, distinct, since[due][first].astype(np.int16) + shards, counts)
+    def added(arriving: Iterator[tuple]) -> Iterator[tuple]:
+        same = defaultdict(list)
+        for part, length, *columns in arriving:
+            same[part, length].append(columns)
+        for of, found in same.items():
+            keys, until, count = map(np.concatenate, zip(*(unpacked_counts(*columns) for columns in found)))
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            until, count = np.maximum.reduceat(until[order], first), np.add.reduceat(count[order], first)
+            kept = (count >= min_count) | (until > number)
+            if kept.any():
+                yield *of, *packed_counts(keys[first][kept], until[kept], count[kept])
 
-    return _map_columns(shard.select("tokens", "hashes"), counted, "length byte, key long, until short, count long")
+    return map_rows(counts.repartitionById(parts, F.col("part")), added, COUNTS, batch_rows=1)
+
+
+def frequent_of(counts: DataFrame, min_count: int) -> DataFrame:
+    """(length, key, count) of the phrases that have reached the threshold."""
+
+    def rows(length: int, *columns: bytes) -> Iterator[list]:
+        keys, _, count = unpacked_counts(*columns)
+        often = count >= min_count
+        yield [np.full(often.sum(), length, np.int8), keys[often].view(np.int64), count[often]]
+
+    return _map_columns(counts.select("length", "keys", "until", "counts"), rows, "length byte, key long, count long")
 
 
 def set_cells(frequent: DataFrame, cells: np.ndarray, number: int) -> bool:
@@ -171,41 +220,56 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
     spark = documents.sparkSession
     batches = read_batches(documents, shards, batch_tokens)
     table = np.zeros((max_words + 1, cells), np.uint8)
+    sizes = batches.select(F.inline(F.arrays_zip("langs", "sizes"))).groupBy(F.col("langs").alias("lang")).agg(F.sum("sizes").alias("n"))
+    parts = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // PART_TOKENS
     counts, number, last = None, 0, shards
     while number < last:
         number += 1
         sent = spark.sparkContext.broadcast(table)
-        found = scan(batches.filter(F.col("shard") == number % shards), sent, number, shards)
-        # A batch has counted its phrases already, so they go straight to their partitions.
-        summed = (counts.unionByName(found) if counts else found).repartition("key").groupBy("length", "key")
+        found = scan(batches.filter(F.col("shard") == number % shards), sent, number, shards, parts)
         path = scratch_path(spark, f"phrase-counts-{number}")
-        summed.agg(F.max("until").alias("until"), F.sum("count").alias("count")).filter((F.col("count") >= min_count) | (F.col("until") > number)).write.parquet(path)
-        counts = spark.read.parquet(path)
+        add_counts(counts.unionByName(found) if counts else found, number, min_count, parts).write.parquet(path)
+        counts = spark.read.schema(COUNTS).parquet(path)
         sent.destroy()
-        if set_cells(counts.filter(F.col("count") >= min_count), table, number):
+        if set_cells(frequent_of(counts, min_count), table, number):
             last = number + shards
-
-    sent = spark.sparkContext.broadcast(table)
-
-    def described(tokens: bytes, hashes: bytes, lang_of: bytes, words: bytes, langs: list[str]) -> Iterator[list]:
-        tokens, hashes, lang_of = unpacked(tokens, np.int32), unpacked(hashes, np.uint64), unpacked(lang_of, np.int32)
-        words = np.array(zstandard.decompress(words).split(BREAK), object)
-        known = np.flatnonzero(reached_in(sent.value[1], hashes[2:])) + 2
-        yield [np.full(len(known), 1, np.int8), hashes[known].view(np.int64), [langs[n] for n in lang_of[known]], words[known]]
-        for length, at, keys, _ in phrases_of(tokens, hashes, sent.value):
-            keys, first = np.unique(keys, return_index=True)
-            often = reached_in(sent.value[length], keys) > 0
-            at = at[first[often]]
-            phrases = list(map(b" ".join, zip(*(words[tokens[at + n]] for n in range(length)))))
-            yield [np.full(len(at), length, np.int8), keys[often].view(np.int64), [langs[n] for n in lang_of[tokens[at]]], phrases]
-
-    named = _map_columns(batches.select("tokens", "hashes", "lang_of", "words", "langs"), described, "length byte, key long, lang string, phrase binary")
-    phrases = named.distinct().join(counts.filter(F.col("count") >= min_count), ["length", "key"]).select("lang", F.col("phrase").cast("string"), "length", "count")
-    sizes = batches.select(F.inline(F.arrays_zip("langs", "sizes"))).groupBy(F.col("langs").alias("lang")).agg(F.sum("sizes").alias("n"))
-    path = scratch_path(spark, "phrases")
-    phrases.write.parquet(path)
-    sent.destroy()
-    return spark.read.parquet(path), sizes
+    return named(batches, frequent_of(counts, min_count), table, shards), sizes
+
+
+def named(batches: DataFrame, frequent: DataFrame, table: np.ndarray, shards: int) -> DataFrame:
+    """(lang, phrase, length, count) of the frequent phrases, with their words from the first shard that has them."""
+    spark = batches.sparkSession
+    path = scratch_path(spark, "phrases-frequent")
+    frequent.write.parquet(path)
+    frequent = missing = spark.read.parquet(path)
+    found = None
+    for shard in range(shards):
+        wanted = np.zeros_like(table)
+        set_cells(missing, wanted, 1)
+        sent = spark.sparkContext.broadcast((table, wanted))
+
+        def described(tokens: bytes, hashes: bytes, lang_of: bytes, words: bytes, langs: list[str], sent=sent) -> Iterator[list]:
+            tokens, hashes, lang_of = unpacked(tokens, np.int32), unpacked(hashes, np.uint64), unpacked(lang_of, np.int32)
+            words = np.array(zstandard.decompress(words).split(BREAK), object)
+            cells, wanted = sent.value
+            known = np.flatnonzero(reached_in(wanted[1], hashes[2:])) + 2
+            yield [np.full(len(known), 1, np.int8), hashes[known].view(np.int64), [langs[n] for n in lang_of[known]], words[known]]
+            for length, at, keys, _ in phrases_of(tokens, hashes, cells):
+                keys, first = np.unique(keys, return_index=True)
+                often = reached_in(wanted[length], keys) > 0
+                at = at[first[often]]
+                phrases = list(map(b" ".join, zip(*(words[tokens[at + n]] for n in range(length)))))
+                yield [np.full(len(at), length, np.int8), keys[often].view(np.int64), [langs[n] for n in lang_of[tokens[at]]], phrases]
+
+        texts = batches.filter(F.col("shard") == shard).select("tokens", "hashes", "lang_of", "words", "langs")
+        phrases = _map_columns(texts, described, "length byte, key long, lang string, phrase binary").distinct().join(missing, ["length", "key"])
+        path = scratch_path(spark, f"phrases-{shard}")
+        phrases.select("lang", F.col("phrase").cast("string"), "length", "key", "count").write.parquet(path)
+        sent.destroy()
+        more = spark.read.parquet(path)
+        found = found.unionByName(more) if found else more
+        missing = frequent.join(found, ["length", "key"], "left_anti")
+    return found.drop("key")
 
 
 def score_cuts(phrases: DataFrame) -> DataFrame:
