@@ -201,13 +201,14 @@ def frequent_of(counts: DataFrame, min_count: int) -> DataFrame:
 def set_cells(frequent: DataFrame, cells: np.ndarray, number: int) -> bool:
     """Enter the phrases that scan ``number`` brought to the threshold; False if there are none.
 
-    Spark gathers them as bitmaps, so the size of what arrives is that of the table.
+    Spark gathers them as bitmaps, so what arrives is at most a bit for each cell of the
+    table.  All of it is fetched at once; one partition after another would take a job each.
     """
     mask = F.lit(cells.shape[1] - 1)
     named = F.array(F.col("key").bitwiseAND(mask) + 1, F.shiftrightunsigned("key", 32).bitwiseAND(mask) + 1)
     bits = frequent.select("length", F.explode(named).alias("cell")).groupBy("length", F.bitmap_bucket_number("cell").alias("bucket"))
     new = False
-    for length, bucket, bitmap in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell"))).toLocalIterator():
+    for length, bucket, bitmap in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell"))).collect():
         part = cells[length, (bucket - 1) * BITMAP_BITS :][:BITMAP_BITS]
         fresh = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")[: len(part)].astype(bool) & (part == 0)
         part[fresh] = number

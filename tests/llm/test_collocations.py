@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from careloom.llm.collocations import collocations
+from careloom.llm.collocations import collocations, set_cells
 
 
 def plain(rows, min_count, top):
@@ -57,3 +58,25 @@ def test_equals_plain_counts(spark, options):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_cells_are_fetched_in_few_jobs_from_many_partitions(spark):
+    names = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    cells = np.zeros((4, 1 << 17), np.uint8)
+    keys = [n << 32 | 3 * n for n in range(0, 1 << 17, 1000)]
+    frequent = spark.createDataFrame([(1 + n % 3, key) for n, key in enumerate(keys)], "length byte, key long")
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "fetch-cells")
+        assert set_cells(frequent, cells, 5)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("fetch-cells")) < 10
+    expected = np.zeros_like(cells)
+    for n, key in enumerate(keys):
+        expected[1 + n % 3, [key % (1 << 17), (key >> 32) % (1 << 17)]] = 5
+    assert (cells == expected).all()
