op2_substring_dedup: sort only strings that agree around their anchor

Symptom: removing repeated strings takes 1048 CPU seconds a GB, most of them in Python.
Evidence: the stage that sorts suffixes takes 379 of about 590 task seconds on 0.51 GB; most snippets in it share a 16-byte anchor with others and nothing more.
Fix: before sorting, snippets are cut to the strings that agree with another snippet for half their length on one side of the anchor; no equal strings are lost by that. Suffixes are also sorted by one comparison each instead of two.
Effect: at 0.6 GB of input CPU 2156 -> 994 s, shuffle 3.13 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.38 GB, longest task 95 -> 21 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 21130 -> 6572 s, shuffle 44.83 -> 45.38 GB, spill 0.00 -> 0.00 GB, read 25.75 -> 25.86 GB, longest task 99 -> 44 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 0.6 GB of input CPU 643 -> 694 s, shuffle 0.99 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.66 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -5,7 +5,11 @@ with the smallest hash in them, which depends on nothing outside the string.  Th
 strings of one anchor lie side by side and form a snippet.  Equal snippets are
 merged and counted first, so copies cost no more than one.
 
-Snippets that share an anchor are sorted in two stages.  Suffixes smaller than
+An anchor is short, and most texts that share one go on differently.  A string holds
+its anchor and at least half of its other bytes on one side of it, so snippets that
+agree with no other one that far, before or after the anchor, are left out.
+
+The other snippets of an anchor are sorted in two stages.  Suffixes smaller than
 their successors are sorted directly; a scan over the buckets of first bytes, from
 the smallest up, puts the others in place.  Neighbours in the suffix order with a
 common prefix of ``length`` bytes are repeats, and so is all of a merged snippet.
@@ -19,7 +23,10 @@ result; other columns do not matter.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -37,7 +44,7 @@ GROUP_SNIPPETS = 20_000
 # Snippet bytes sorted together.
 SORTED_BYTES = 2_000_000
 
-OCCURRENCES = "anchor long, digest long, id long, hash long, start int, strings int"
+OCCURRENCES = "anchor long, digest long, id long, hash long, start int, strings int, ahead int"
 RANGES = "anchor long, digest long, begins array<int>, ends array<int>"
 
 
@@ -70,18 +77,40 @@ def snippets_of(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, i
 
 
 def occurrences(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Every snippet of every text (row, text): its anchor, digest, place and number of strings."""
+    """Every snippet of every text (row, text): its anchor, digest, place, number of strings and bytes ahead of the anchor."""
 
     def rows(arriving: Iterator[tuple]) -> Iterator[tuple]:
         for doc, text_hash, text in arriving:
             for anchor, start, strings in snippets_of(text, length):
                 key = xxhash.xxh3_64_intdigest(text[anchor : anchor + PIECE])
                 digest = xxhash.xxh3_64_intdigest(text[start : start + strings + length - 1], anchor - start)
-                yield _signed(key), _signed(digest), doc, text_hash, start, strings
+                yield _signed(key), _signed(digest), doc, text_hash, start, strings, anchor - start
 
     return map_rows(texts.select("id", "hash", "text"), rows, OCCURRENCES)
 
 
+def candidates(snippets: list[tuple], length: int = LENGTH) -> Iterator[tuple]:
+    """What an anchor's snippets may have in common, each cut to its strings that agree with another one up to half their length.
+
+    Takes (anchor, digest, copies, strings, bytes ahead of the anchor, snippet), gives
+    (anchor, digest, copies, first string, number of strings, their bytes).
+    """
+    reach = (length - PIECE) // 2
+    turns, before, after = [], [], []
+    for *_, strings, ahead, text in snippets:
+        # Strings before the turn hold ``reach`` bytes ahead of the anchor, the others as many behind it.
+        turn = min(max(ahead - reach + 1, 0), strings)
+        turns.append(turn)
+        before.append(text[ahead - reach : ahead] if turn > 0 else None)
+        after.append(text[ahead + PIECE : ahead + PIECE + reach] if turn < strings else None)
+    seen_before, seen_after = Counter(before), Counter(after)
+    for (anchor, digest, copies, strings, _, text), turn, one_side, other_side in zip(snippets, turns, before, after):
+        first = 0 if seen_before[one_side] > 1 else turn
+        last = strings if seen_after[other_side] > 1 else turn
+        if first < last:
+            yield anchor, digest, copies, first, last - first, text[first : last + length - 1]
+
+
 def suffix_order(data: bytes, starts: np.ndarray, strings: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
     """Order of the strings that start in [start, start + strings) of each snippet, by their first ``length`` bytes."""
     text = np.frombuffer(data, np.uint8)
@@ -99,8 +128,8 @@ def suffix_order(data: bytes, starts: np.ndarray, strings: np.ndarray, stops: np
     needed = np.cumsum(needed)[:-1] > 0
     direct = direct[needed[direct]]
     stop = np.repeat(stops, np.diff(np.concatenate([[0], stops])))[direct]
-    keyed = sorted((data[p:end], p) for p, end in zip(direct.tolist(), np.minimum(direct + length, stop).tolist()))
-    sorted_direct = np.array([p for _, p in keyed], np.int64)
+    suffixes = [data[p:end] for p, end in zip(direct.tolist(), np.minimum(direct + length, stop).tolist())]
+    sorted_direct = direct[sorted(range(len(direct)), key=suffixes.__getitem__)]
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     out = []
     follows = needed & ~smaller
@@ -137,9 +166,9 @@ def repeated_strings(snippets: list[bytes], strings: list[int], length: int = LE
     return [repeated[a : a + n] for a, n in zip(starts.tolist(), strings)]
 
 
-def covered(repeated: np.ndarray, length: int) -> tuple[list[int], list[int]]:
-    """Byte ranges that the repeated strings cover, one per run of starts."""
-    edge = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]])))
+def covered(repeated: np.ndarray, length: int, first: int = 0) -> tuple[list[int], list[int]]:
+    """Byte ranges that the repeated strings cover, one per run of starts; the first string starts at ``first``."""
+    edge = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]))) + first
     return edge[::2].tolist(), (edge[1::2] + length - 1).tolist()
 
 
@@ -151,7 +180,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, group_snippets: int
     path = scratch_path(spark, "repeated-anchors")
     found.join(shared, "anchor", "left_semi").write.parquet(path)
     found = spark.read.parquet(path)
-    place = F.min(F.struct("id", "hash", "start", "strings")).alias("place")
+    place = F.min(F.struct("id", "hash", "start", "strings", "ahead")).alias("place")
     distinct = found.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies"), place)
     sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("snippets"))
     path = scratch_path(spark, "distinct-snippets")
@@ -163,26 +192,27 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, group_snippets: int
     )
     cut = F.expr(f"substring(text, start + 1, strings + {length - 1})")
     mixed = distinct.filter("snippets > 1").join(texts, ["id", "hash"])
-    mixed = mixed.select("anchor", "digest", "copies", "snippets", "strings", cut.alias("snippet"))
+    mixed = mixed.select("anchor", "digest", "copies", "snippets", "strings", "ahead", cut.alias("snippet"))
 
     def ranges(arriving: Iterator[tuple]) -> Iterator[tuple]:
-        group, held, last = [], 0, None
+        group, held = [], 0
 
         def sort_group() -> Iterator[tuple]:
-            for (anchor, digest, copies, *_), hits in zip(group, repeated_strings([g[4] for g in group], [g[3] for g in group], length)):
+            for (anchor, digest, copies, first, *_), hits in zip(group, repeated_strings([g[5] for g in group], [g[4] for g in group], length)):
                 if copies == 1 and hits.any():
-                    yield anchor, digest, *covered(hits, length)
+                    yield anchor, digest, *covered(hits, length, first)
 
-        for row in arriving:
-            if row[0] != last and held > SORTED_BYTES:
+        for _, snippets in groupby(arriving, itemgetter(0)):
+            if held > SORTED_BYTES:
                 yield from sort_group()
                 group, held = [], 0
-            group.append(row)
-            held, last = held + len(row[4]), row[0]
+            for found in candidates(list(snippets), length):
+                group.append(found)
+                held += len(found[5])
         if group:
             yield from sort_group()
 
-    sortable = mixed.filter(F.col("snippets") <= group_snippets).select("anchor", "digest", "copies", "strings", "snippet")
+    sortable = mixed.filter(F.col("snippets") <= group_snippets).select("anchor", "digest", "copies", "strings", "ahead", "snippet")
     sorted_ranges = map_rows(sortable.repartition("anchor").sortWithinPartitions("anchor"), ranges, RANGES)
 
     each = mixed.filter(F.col("snippets") > group_snippets).withColumn("at", F.explode(F.expr("sequence(0, strings - 1)")))

@@ -45,6 +45,19 @@ def test_what_is_left_equals_a_plain_count(spark, group_snippets):
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(expected)
 
 
+def test_only_strings_that_agree_around_their_anchor_are_sorted():
+    rng = random.Random(5)
+    text = lambda n: bytes(rng.choices(b"abcdefgh", k=n))
+    anchor, before, other = b"sixteen letters.", text(92), text(92)
+    # (anchor, digest, copies, strings, bytes ahead of the anchor, snippet)
+    apart = [(1, n, 1, 101, 100, text(100) + anchor + text(184)) for n in range(3)]
+    assert list(substring_dedup.candidates(apart)) == []
+    alike = [(1, n, 1, 101, 100, text(8) + before + anchor + text(184)) for n in (3, 4)]
+    alike += [(1, n, 1, 101, 100, text(100) + anchor + other + text(92)) for n in (5, 6)]
+    found = [(digest, first, strings, len(data)) for _, digest, _, first, strings, data in substring_dedup.candidates(apart + alike)]
+    assert found == [(3, 0, 9, 208), (4, 0, 9, 208), (5, 9, 92, 291), (6, 9, 92, 291)]
+
+
 def test_suffixes_come_in_order():
     rng = random.Random(1)
     data = bytes(rng.choices(b"aab", k=3000)) + b"\xff\x00"
